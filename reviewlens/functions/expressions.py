@@ -91,7 +91,7 @@ def real_day(text) -> Column:
     """True when text is a real yyyy-MM-dd date."""
     text = col_(text)
     return F.coalesce(text.rlike(r"^\d{4}-\d{2}-\d{2}$")
-                      & F.try_to_date(text, F.lit("yyyy-MM-dd")).isNotNull(), F.lit(False))
+                      & F.try_to_date(text, "yyyy-MM-dd").isNotNull(), F.lit(False))
 
 
 def sample_order(seed: int, *keys) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.params import RunParams
-from reviewlens.plans import followup, lifecycle, relisting, reports
+from reviewlens.plans import followup, funnels, lifecycle, logs, relisting, reports, snapshots
 from reviewlens.sources.tables import load_inputs
 
 DEFAULT = RunParams()
@@ -125,3 +125,170 @@ def followup_trail_all_anchors(spark: SparkSession, data_dir: str,
                                params: RunParams = DEFAULT) -> DataFrame:
     _, anchors, seq = _anchors_and_log(spark, data_dir, params)
     return followup.followup_trail(anchors, seq, params, sampled=False)
+
+
+def funnel_by_category(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    return funnels.funnel_by_category(_lifecycle(spark, data_dir, params)[1])
+
+
+def daily_funnel(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    return funnels.daily_funnel(_lifecycle(spark, data_dir, params)[1])
+
+
+def attempts_histogram(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    return funnels.attempts_histogram(_lifecycle(spark, data_dir, params)[1])
+
+
+def recovery_days_distribution(spark: SparkSession, data_dir: str,
+                               params: RunParams = DEFAULT) -> DataFrame:
+    return funnels.recovery_days_distribution(_lifecycle(spark, data_dir, params)[1])
+
+
+def resubmission_by_merchant_type(spark: SparkSession, data_dir: str,
+                                  params: RunParams = DEFAULT) -> DataFrame:
+    inp, life = _lifecycle(spark, data_dir, params)
+    return funnels.resubmission_by_merchant_type(life, inp.mall_profile, params)
+
+
+def shop_rejection_leaderboard(spark: SparkSession, data_dir: str,
+                               params: RunParams = DEFAULT) -> DataFrame:
+    return funnels.shop_rejection_leaderboard(_lifecycle(spark, data_dir, params)[1])
+
+
+def sales_by_review_path(spark: SparkSession, data_dir: str,
+                         params: RunParams = DEFAULT) -> DataFrame:
+    inp, life = _lifecycle(spark, data_dir, params)
+    return funnels.sales_by_review_path(life, inp.goods_sales, params)
+
+
+def shop_review_funnel(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    inp, life = _lifecycle(spark, data_dir, params)
+    return funnels.shop_review_funnel(life, inp.mall_profile, inp.goods_sales, params)
+
+
+def category_familiarity_funnel(spark: SparkSession, data_dir: str,
+                                params: RunParams = DEFAULT) -> DataFrame:
+    inp, life = _lifecycle(spark, data_dir, params)
+    return funnels.category_familiarity_funnel(life, inp.goods_catalog, params)
+
+
+def category_gap_by_day(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    inp, life = _lifecycle(spark, data_dir, params)
+    return funnels.category_gap_by_day(life, inp.goods_catalog, params)
+
+
+def lifecycle_quality_report(spark: SparkSession, data_dir: str,
+                             params: RunParams = DEFAULT) -> DataFrame:
+    return funnels.lifecycle_quality_report(_lifecycle(spark, data_dir, params)[1])
+
+
+def seeded_rejection_sample_by_category(spark: SparkSession, data_dir: str,
+                                        params: RunParams = DEFAULT) -> DataFrame:
+    return funnels.seeded_rejection_sample_by_category(_lifecycle(spark, data_dir, params)[1],
+                                                       params)
+
+
+def merchant_segments(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    inp = load_inputs(spark, data_dir)
+    return funnels.merchant_segments(inp.submissions, inp.mall_profile, params)
+
+
+def review_latency_by_channel(spark: SparkSession, data_dir: str,
+                              params: RunParams = DEFAULT) -> DataFrame:
+    return logs.review_latency_by_channel(load_inputs(spark, data_dir).submissions, params)
+
+
+def pending_backlog_daily(spark: SparkSession, data_dir: str,
+                          params: RunParams = DEFAULT) -> DataFrame:
+    return logs.pending_backlog_daily(load_inputs(spark, data_dir).submissions, params)
+
+
+def product_shop_transfers(spark: SparkSession, data_dir: str,
+                           params: RunParams = DEFAULT) -> DataFrame:
+    return logs.product_shop_transfers(load_inputs(spark, data_dir).submissions)
+
+
+def time_to_resubmit(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    return logs.time_to_resubmit(_sequenced(load_inputs(spark, data_dir), params))
+
+
+def status_transition_counts(spark: SparkSession, data_dir: str,
+                             params: RunParams = DEFAULT) -> DataFrame:
+    return logs.status_transition_counts(_sequenced(load_inputs(spark, data_dir), params))
+
+
+def exclusion_impact(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    inp = load_inputs(spark, data_dir)
+    return logs.exclusion_impact(inp.submissions, inp.mall_flags, params)
+
+
+def shop_submission_totals(spark: SparkSession, data_dir: str,
+                           params: RunParams = DEFAULT) -> DataFrame:
+    return logs.shop_submission_totals(load_inputs(spark, data_dir).submissions)
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    return logs.late_arrival_report(load_inputs(spark, data_dir).submissions)
+
+
+def duplicate_delivery_report(spark: SparkSession, data_dir: str,
+                              params: RunParams = DEFAULT) -> DataFrame:
+    return logs.duplicate_delivery_report(load_inputs(spark, data_dir).submissions)
+
+
+def shop_daily_submissions(spark: SparkSession, data_dir: str,
+                           params: RunParams = DEFAULT) -> DataFrame:
+    return logs.shop_daily_submissions(load_inputs(spark, data_dir).submissions)
+
+
+def hourly_submission_profile(spark: SparkSession, data_dir: str,
+                              params: RunParams = DEFAULT) -> DataFrame:
+    return logs.hourly_submission_profile(load_inputs(spark, data_dir).submissions, params)
+
+
+def duplicate_listings_by_shop(spark: SparkSession, data_dir: str,
+                               params: RunParams = DEFAULT) -> DataFrame:
+    return logs.duplicate_listings_by_shop(_sequenced(load_inputs(spark, data_dir), params))
+
+
+def resubmission_changes(spark: SparkSession, data_dir: str,
+                         params: RunParams = DEFAULT) -> DataFrame:
+    inp = load_inputs(spark, data_dir)
+    life = lifecycle.lifecycle_from_inputs(inp.submissions, inp.mall_flags, params)
+    return logs.resubmission_changes(_sequenced(inp, params), life)
+
+
+def rejected_after_approval(spark: SparkSession, data_dir: str,
+                            params: RunParams = DEFAULT) -> DataFrame:
+    inp = load_inputs(spark, data_dir)
+    life = lifecycle.lifecycle_from_inputs(inp.submissions, inp.mall_flags, params)
+    return logs.rejected_after_approval(_sequenced(inp, params), life)
+
+
+def catalog_on_sale_by_shop(spark: SparkSession, data_dir: str,
+                            params: RunParams = DEFAULT) -> DataFrame:
+    return snapshots.catalog_on_sale_by_shop(load_inputs(spark, data_dir).goods_catalog)
+
+
+def snapshot_duplicate_report(spark: SparkSession, data_dir: str,
+                              params: RunParams = DEFAULT) -> DataFrame:
+    inp = load_inputs(spark, data_dir)
+    return snapshots.snapshot_duplicate_report(inp.mall_flags, inp.mall_profile,
+                                               inp.goods_sales, inp.goods_catalog)
+
+
+def shop_flag_changes(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    return snapshots.shop_flag_changes(load_inputs(spark, data_dir).mall_flags)
+
+
+def stage_sequenced_submissions(spark: SparkSession, data_dir: str,
+                                params: RunParams = DEFAULT) -> DataFrame:
+    """Store the run's sequenced log under a name carrying the run date and read it back.
+
+    Any leftover table of the same run date is replaced, so a rerun after a
+    stop gives the same table.  The table lives under spark.checkpoint.dir;
+    use plans.report_run.ReportRun to stage, report and drop in one go.
+    """
+    from reviewlens.sources.tables import StagedTable
+    staged = StagedTable(spark, "sequenced_submissions", params.run_tag)
+    return staged.stage(_sequenced(load_inputs(spark, data_dir), params))

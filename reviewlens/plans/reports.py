@@ -51,22 +51,16 @@ def with_sold(df: DataFrame, goods_sales: DataFrame, params: RunParams) -> DataF
                            "sold")
 
 
-def funnel_metrics():
-    """The counts, rates and recovery means of the review funnel."""
-    rejected = F.col("fst_check_status") == 3
-    recovered = rejected & (F.col("lst_check_status") == 2)
-    return [
-        F.count("goods_id").alias("goods_cnt"),
-        count_if(F.col("sold")).alias("sold_cnt"),
-        count_if(rejected).alias("first_rejected_cnt"),
-        count_if(F.col("fst_check_status") == 2).alias("first_approved_cnt"),
-        count_if(rejected & (F.col("scnd_check_status") == 2)).alias("second_approved_cnt"),
-        count_if(recovered).alias("recovered_cnt"),
-        count_if(rejected & F.col("lst_check_status").isin(1, 3)).alias("failed_cnt"),
-        F.avg(F.when(recovered, F.col("lst_checked_time") - F.col("fst_sbmt_time")))
-         .alias("avg_recovery_seconds"),
-        F.avg(F.when(recovered, F.col("cnt"))).alias("avg_recovery_attempts"),
-    ]
+def label_shops(per_shop: DataFrame, mall_profile: DataFrame, params: RunParams) -> DataFrame:
+    """Add merchant_type to rows already aggregated per shop.
+
+    Joining the label after aggregating means a shop that holds a large share
+    of all products adds a handful of rows to the join, not millions.
+    """
+    news = new_merchants(mall_profile, params).withColumn("_new", F.lit(True))
+    joined = per_shop.join(news, "mall_id", "left")
+    return joined.withColumn("merchant_type",
+                             F.when(F.col("_new"), F.lit(NEW)).otherwise(F.lit(OLD))).drop("_new")
 
 
 def review_funnel_report(lifecycle: DataFrame, mall_profile: DataFrame,
@@ -77,12 +71,32 @@ def review_funnel_report(lifecycle: DataFrame, mall_profile: DataFrame,
     first_rejected_cnt: second approved, recovered, failed.  A zero
     denominator gives NULL.  "Recovered" uses the last attempt in the period,
     so later edits lengthen avg_recovery_seconds.
+
+    Products are reduced to additive counts per (shop, channel) before the
+    merchant label is joined, and the cube then sums those counts.
     """
-    base = lifecycle.where(is_eligible()).select(
-        "mall_id", "goods_id", F.col("fst_channel").alias("channel"), "fst_check_status",
-        "scnd_check_status", "lst_check_status", "fst_sbmt_time", "lst_checked_time", "cnt")
-    base = with_sold(with_merchant_type(base, mall_profile, params), goods_sales, params)
-    cube = cube_labeled(base, ["merchant_type", "channel"], funnel_metrics())
+    rejected = F.col("fst_check_status") == 3
+    recovered = rejected & (F.col("lst_check_status") == 2)
+    rec_secs = F.when(recovered, F.col("lst_checked_time") - F.col("fst_sbmt_time"))
+    rec_cnt = F.when(recovered, F.col("cnt"))
+    base = with_sold(lifecycle.where(is_eligible()).withColumnRenamed("fst_channel", "channel"),
+                     goods_sales, params)
+    per_shop = base.groupBy("mall_id", "channel").agg(
+        F.count("goods_id").alias("goods_cnt"),
+        count_if(F.col("sold")).alias("sold_cnt"),
+        count_if(rejected).alias("first_rejected_cnt"),
+        count_if(F.col("fst_check_status") == 2).alias("first_approved_cnt"),
+        count_if(rejected & (F.col("scnd_check_status") == 2)).alias("second_approved_cnt"),
+        count_if(recovered).alias("recovered_cnt"),
+        count_if(rejected & F.col("lst_check_status").isin(1, 3)).alias("failed_cnt"),
+        F.sum(rec_secs).alias("_sec_sum"), F.count(rec_secs).alias("_sec_n"),
+        F.sum(rec_cnt).alias("_att_sum"), F.count(rec_cnt).alias("_att_n"))
+    labelled = label_shops(per_shop, mall_profile, params)
+    counts = ["goods_cnt", "sold_cnt", "first_rejected_cnt", "first_approved_cnt",
+              "second_approved_cnt", "recovered_cnt", "failed_cnt",
+              "_sec_sum", "_sec_n", "_att_sum", "_att_n"]
+    cube = cube_labeled(labelled, ["merchant_type", "channel"],
+                        [F.sum(c).cast("bigint").alias(c) for c in counts])
     return cube.select(
         "merchant_type", "channel",
         "goods_cnt", "sold_cnt", safe_ratio("sold_cnt", "goods_cnt").alias("sold_rate"),
@@ -95,7 +109,8 @@ def review_funnel_report(lifecycle: DataFrame, mall_profile: DataFrame,
         "recovered_cnt",
         safe_ratio("recovered_cnt", "first_rejected_cnt").alias("recovered_rate"),
         "failed_cnt", safe_ratio("failed_cnt", "first_rejected_cnt").alias("failed_rate"),
-        "avg_recovery_seconds", "avg_recovery_attempts",
+        safe_ratio("_sec_sum", "_sec_n").alias("avg_recovery_seconds"),
+        safe_ratio("_att_sum", "_att_n").alias("avg_recovery_attempts"),
     ).orderBy("merchant_type", F.col("goods_cnt").desc(), "channel")
 
 
