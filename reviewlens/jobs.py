@@ -292,3 +292,77 @@ def stage_sequenced_submissions(spark: SparkSession, data_dir: str,
     from reviewlens.sources.tables import StagedTable
     staged = StagedTable(spark, "sequenced_submissions", params.run_tag)
     return staged.stage(_sequenced(load_inputs(spark, data_dir), params))
+
+
+def _job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A stable folder for a job's stored output under the shared checkpoint folder."""
+    import hashlib
+
+    from reviewlens.sources.tables import scratch_root
+    tag = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return f"{scratch_root(spark)}/reviewlens/{job}/{tag}"
+
+
+def ingest_submission_log(spark: SparkSession, data_dir: str,
+                          params: RunParams = DEFAULT) -> DataFrame:
+    """Load the raw log, write the clean day-partitioned table and the quarantine;
+    return the clean table as written."""
+    from reviewlens.sources import ingest
+    from reviewlens.sources.tables import table_path
+    base = _job_dir(spark, "ingest", data_dir)
+    return ingest.ingest_submission_log(spark, table_path(data_dir, "submissions"),
+                                        f"{base}/clean", f"{base}/quarantine")
+
+
+def quarantine_submissions(spark: SparkSession, data_dir: str,
+                           params: RunParams = DEFAULT) -> DataFrame:
+    """Rows the ingest sets aside, with the first rule each breaks."""
+    from reviewlens.sources import ingest
+    return ingest.quarantine_rows(load_inputs(spark, data_dir).submissions)
+
+
+def lifecycle_daily_upsert(spark: SparkSession, data_dir: str,
+                           params: RunParams = DEFAULT) -> DataFrame:
+    """Merge every period day, in order, into the stored lifecycle table and return it.
+
+    Days merged by an earlier, stopped run are skipped; the rest are merged."""
+    from reviewlens.plans.upsert import LifecycleStore
+    inp = load_inputs(spark, data_dir)
+    store = LifecycleStore(spark, _job_dir(spark, "lifecycle_upsert", data_dir) + "/" +
+                           params.run_tag, inp.mall_flags, params)
+    store.merge_days(inp.submissions, params.period_days())
+    return store.lifecycle()
+
+
+def approx_distinct_shops_by_day(spark: SparkSession, data_dir: str,
+                                 params: RunParams = DEFAULT) -> DataFrame:
+    from reviewlens.plans import approx
+    return approx.approx_distinct_shops_by_day(load_inputs(spark, data_dir).submissions)
+
+
+def approx_review_latency_quantiles(spark: SparkSession, data_dir: str,
+                                    params: RunParams = DEFAULT) -> DataFrame:
+    from reviewlens.plans import approx
+    return approx.approx_review_latency_quantiles(load_inputs(spark, data_dir).submissions)
+
+
+def approx_top_titles(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    from reviewlens.plans import approx
+    return approx.approx_top_titles(load_inputs(spark, data_dir).submissions, params)
+
+
+def approx_distinct_titles_by_category(spark: SparkSession, data_dir: str,
+                                       params: RunParams = DEFAULT) -> DataFrame:
+    from reviewlens.plans import approx
+    return approx.approx_distinct_titles_by_category(load_inputs(spark, data_dir).submissions)
+
+
+def shop_groups_by_product_transfer(spark: SparkSession, data_dir: str,
+                                    params: RunParams = DEFAULT) -> DataFrame:
+    from reviewlens.plans import groups
+    return groups.shop_groups_by_product_transfer(load_inputs(spark, data_dir).submissions)
+
+
+def title_shop_clusters(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    from reviewlens.plans import groups
+    return groups.title_shop_clusters(_lifecycle(spark, data_dir, params)[1])
