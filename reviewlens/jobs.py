@@ -366,3 +366,67 @@ def shop_groups_by_product_transfer(spark: SparkSession, data_dir: str,
 def title_shop_clusters(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     from reviewlens.plans import groups
     return groups.title_shop_clusters(_lifecycle(spark, data_dir, params)[1])
+
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    """Fresh output and checkpoint folders for one run of a streaming job."""
+    from reviewlens.sources.tables import scratch_root, unique_name
+    base = f"{scratch_root(spark)}/reviewlens/{job}/{unique_name('run')}"
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def _stream_to_end(spark: SparkSession, data_dir: str, job: str, start, columns):
+    from reviewlens.sources.tables import table_path
+    from reviewlens.streaming import jobs as sj
+    out, ckpt = _stream_dirs(spark, job)
+    stream = sj.landed_log(spark, table_path(data_dir, "submissions"))
+    sj.run_available(start(stream, out, ckpt))
+    from reviewlens.sources.tables import path_exists
+    if not path_exists(spark, out):
+        return None, out
+    return spark.read.parquet(out).select(*columns), out
+
+
+def stream_dedup_submissions(spark: SparkSession, data_dir: str,
+                             params: RunParams = DEFAULT) -> DataFrame:
+    """Run the dedup stream over everything landed; return the output table."""
+    from reviewlens import schemas
+    from reviewlens.streaming import jobs as sj
+    cols = [f.name for f in schemas.SUBMISSIONS.fields]
+    df, _ = _stream_to_end(spark, data_dir, "stream_dedup", sj.start_dedup, cols)
+    return df if df is not None else spark.createDataFrame([], schemas.SUBMISSIONS)
+
+
+def stream_product_lifecycle(spark: SparkSession, data_dir: str,
+                             params: RunParams = DEFAULT) -> DataFrame:
+    from reviewlens.streaming import jobs as sj
+    cols = ["goods_id", "attempts", "fst_mall_id", "fst_check_status", "fst_sbmt_time",
+            "lst_mall_id", "lst_check_status", "lst_checked_time"]
+    df, _ = _stream_to_end(spark, data_dir, "stream_lifecycle", sj.start_product_lifecycle, cols)
+    return df
+
+
+def stream_hourly_review_counts(spark: SparkSession, data_dir: str,
+                                params: RunParams = DEFAULT) -> DataFrame:
+    from reviewlens.streaming import jobs as sj
+    cols = ["window_start", "channel", "status", "reviews"]
+    df, _ = _stream_to_end(spark, data_dir, "stream_hourly", sj.start_hourly_review_counts, cols)
+    return df
+
+
+def stream_shop_rejection_alerts(spark: SparkSession, data_dir: str,
+                                 params: RunParams = DEFAULT) -> DataFrame:
+    from reviewlens.streaming import jobs as sj
+    cols = ["mall_id", "day", "rejected"]
+    df, _ = _stream_to_end(spark, data_dir, "stream_alerts", sj.start_shop_rejection_alerts, cols)
+    if df is None:
+        return spark.createDataFrame([], "mall_id bigint, day string, rejected bigint")
+    return df
+
+
+def stream_pending_backlog(spark: SparkSession, data_dir: str,
+                           params: RunParams = DEFAULT) -> DataFrame:
+    from reviewlens.streaming import jobs as sj
+    cols = ["channel", "open_cnt", "oldest_sbmt_time"]
+    df, _ = _stream_to_end(spark, data_dir, "stream_backlog", sj.start_pending_backlog, cols)
+    return df
