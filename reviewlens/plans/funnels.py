@@ -32,10 +32,22 @@ from reviewlens.plans.reports import (
 )
 from reviewlens.sources.tables import scan_snapshot
 
-REJ = F.col("fst_check_status") == 3
-RECOVERED = REJ & (F.col("lst_check_status") == 2)
-FAILED = REJ & F.col("lst_check_status").isin(1, 3)
-ABANDONED = REJ & (F.col("cnt") == 1)
+
+
+def _rej():
+    return F.col("fst_check_status") == 3
+
+
+def _recovered():
+    return _rej() & (F.col("lst_check_status") == 2)
+
+
+def _failed():
+    return _rej() & F.col("lst_check_status").isin(1, 3)
+
+
+def _abandoned():
+    return _rej() & (F.col("cnt") == 1)
 
 
 def eligible(lifecycle: DataFrame) -> DataFrame:
@@ -46,10 +58,10 @@ def funnel_by_category(lifecycle: DataFrame) -> DataFrame:
     """Funnel per first category and channel; a NULL category is its own group."""
     out = eligible(lifecycle).groupBy(F.col("fst_cate_id").alias("cate_id"), "channel").agg(
         F.count(F.lit(1)).alias("goods_cnt"),
-        count_if(REJ).alias("first_rejected_cnt"),
-        count_if(RECOVERED).alias("recovered_cnt"),
-        count_if(FAILED).alias("failed_cnt"),
-        count_if(ABANDONED).alias("abandoned_cnt"))
+        count_if(_rej()).alias("first_rejected_cnt"),
+        count_if(_recovered()).alias("recovered_cnt"),
+        count_if(_failed()).alias("failed_cnt"),
+        count_if(_abandoned()).alias("abandoned_cnt"))
     return out.withColumn("first_rejected_rate", safe_ratio("first_rejected_cnt", "goods_cnt")) \
               .withColumn("recovered_rate", safe_ratio("recovered_cnt", "first_rejected_cnt"))
 
@@ -60,26 +72,26 @@ def daily_funnel(lifecycle: DataFrame) -> DataFrame:
     return rollup_labeled(base, ["day"], "channel", [
         F.count(F.lit(1)).alias("goods_cnt"),
         count_if(F.col("fst_check_status") == 2).alias("first_approved_cnt"),
-        count_if(REJ).alias("first_rejected_cnt"),
-        count_if(RECOVERED).alias("recovered_cnt"),
-        count_if(FAILED).alias("failed_cnt"),
-        count_if(ABANDONED).alias("abandoned_cnt"),
+        count_if(_rej()).alias("first_rejected_cnt"),
+        count_if(_recovered()).alias("recovered_cnt"),
+        count_if(_failed()).alias("failed_cnt"),
+        count_if(_abandoned()).alias("abandoned_cnt"),
     ]).orderBy("day", "channel")
 
 
 def attempts_histogram(lifecycle: DataFrame) -> DataFrame:
     """First-time rejected products by attempt count, with recoveries."""
-    rec_secs = F.when(RECOVERED, F.col("lst_checked_time") - F.col("fst_sbmt_time"))
+    rec_secs = F.when(_recovered(), F.col("lst_checked_time") - F.col("fst_sbmt_time"))
     return lifecycle.where(is_rejected()).groupBy(
         F.col("fst_channel").alias("channel"), F.col("cnt").alias("attempts")).agg(
         F.count(F.lit(1)).alias("products"),
-        count_if(RECOVERED).alias("recovered"),
+        count_if(_recovered()).alias("recovered"),
         F.avg(rec_secs).alias("avg_recovery_seconds")).orderBy("channel", "attempts")
 
 
 def recovery_days_distribution(lifecycle: DataFrame) -> DataFrame:
     """Recovered products by whole days from first submission to last review."""
-    rec = lifecycle.where(is_rejected() & RECOVERED & F.col("fst_sbmt_time").isNotNull()
+    rec = lifecycle.where(is_rejected() & _recovered() & F.col("fst_sbmt_time").isNotNull()
                           & F.col("lst_checked_time").isNotNull())
     days = F.floor((F.col("lst_checked_time") - F.col("fst_sbmt_time")) / 86400).cast("bigint")
     return rec.groupBy(F.col("fst_channel").alias("channel"), days.alias("days")).agg(
@@ -105,8 +117,8 @@ def resubmission_by_merchant_type(lifecycle: DataFrame, mall_profile: DataFrame,
 def shop_rejection_leaderboard(lifecycle: DataFrame, top: int = 100) -> DataFrame:
     """The `top` shops by first-time rejected products, ranked."""
     per_shop = eligible(lifecycle).where(F.col("mall_id").isNotNull()).groupBy("mall_id").agg(
-        F.count(F.lit(1)).alias("goods_cnt"), count_if(REJ).alias("first_rejected_cnt"),
-        count_if(FAILED).alias("failed_cnt"))
+        F.count(F.lit(1)).alias("goods_cnt"), count_if(_rej()).alias("first_rejected_cnt"),
+        count_if(_failed()).alias("failed_cnt"))
     order = [F.col("first_rejected_cnt").desc(), F.col("goods_cnt").desc(), F.col("mall_id").asc()]
     best = per_shop.orderBy(*order).limit(top)
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
@@ -121,7 +133,7 @@ def sales_by_review_path(lifecycle: DataFrame, goods_sales: DataFrame,
     orders = scan_snapshot(goods_sales, params.run_date).groupBy("goods_id") \
         .agg(F.max("ordr_crt_ordr_cnt_std").alias("_orders"))
     path = (F.when(F.col("fst_check_status") == 2, "FIRST_APPROVED")
-             .when(RECOVERED, "RECOVERED").when(FAILED, "FAILED").otherwise("OTHER"))
+             .when(_recovered(), "RECOVERED").when(_failed(), "FAILED").otherwise("OTHER"))
     base = eligible(lifecycle).select("goods_id", "channel", path.alias("path")) \
         .join(orders, "goods_id", "left") \
         .withColumn("_orders", F.coalesce(F.col("_orders"), F.lit(0)))
@@ -139,11 +151,11 @@ def shop_review_funnel(lifecycle: DataFrame, mall_profile: DataFrame, goods_sale
     base = eligible(lifecycle).where(F.col("mall_id").isNotNull())
     base = flag_membership(base, sold_products(goods_sales, params),
                            [("goods_id", "goods_id")], "sold")
-    rec_secs = F.when(RECOVERED, F.col("lst_checked_time") - F.col("fst_sbmt_time"))
+    rec_secs = F.when(_recovered(), F.col("lst_checked_time") - F.col("fst_sbmt_time"))
     per_shop = base.groupBy("mall_id").agg(
         F.count(F.lit(1)).alias("goods_cnt"), count_if(F.col("sold")).alias("sold_cnt"),
-        count_if(REJ).alias("first_rejected_cnt"), count_if(RECOVERED).alias("recovered_cnt"),
-        count_if(FAILED).alias("failed_cnt"), count_if(ABANDONED).alias("abandoned_cnt"),
+        count_if(_rej()).alias("first_rejected_cnt"), count_if(_recovered()).alias("recovered_cnt"),
+        count_if(_failed()).alias("failed_cnt"), count_if(_abandoned()).alias("abandoned_cnt"),
         F.avg(rec_secs).alias("avg_recovery_seconds"))
     return label_shops(per_shop, mall_profile, params).select(
         "mall_id", "merchant_type", "goods_cnt", "sold_cnt", "first_rejected_cnt",
@@ -155,8 +167,8 @@ def category_familiarity_funnel(lifecycle: DataFrame, goods_catalog: DataFrame,
     """Funnel split by whether the shop had the first category on sale on catalog_day."""
     base = with_familiarity(eligible(lifecycle), goods_catalog, params.catalog_day)
     return base.groupBy("channel", "familiar").agg(
-        F.count(F.lit(1)).alias("goods_cnt"), count_if(REJ).alias("first_rejected_cnt"),
-        count_if(FAILED).alias("failed_cnt")) \
+        F.count(F.lit(1)).alias("goods_cnt"), count_if(_rej()).alias("first_rejected_cnt"),
+        count_if(_failed()).alias("failed_cnt")) \
         .withColumn("first_rejected_rate", safe_ratio("first_rejected_cnt", "goods_cnt")) \
         .orderBy("channel", "familiar")
 

@@ -160,13 +160,16 @@ def exclusion_impact(submissions: DataFrame, mall_flags: DataFrame,
 def shop_submission_totals(submissions: DataFrame) -> DataFrame:
     """Per-shop totals over the whole log, with even work under a very large shop.
 
-    Rows are first reduced per (shop, product), which spreads a heavy shop
-    over many tasks; the per-shop step then combines one partial row per
-    product, and Spark's partial aggregation merges those before the shuffle.
-    Distinct categories are counted the same way over (shop, category).
+    The log is hash-partitioned once by (shop, product), which spreads a heavy
+    shop over every task; repeated deliveries are dropped and rows reduced
+    per (shop, product) inside that partitioning, with no further shuffle.
+    The per-shop step then combines one partial row per product, merged
+    map-side before its small shuffle.  Distinct categories are counted over
+    distinct (shop, category) pairs, which copies cannot change.
     """
-    log = distinct_submissions(submissions)
-    per_goods = log.groupBy("mall_id", "goods_id").agg(
+    by_goods = submissions.repartition("mall_id", "goods_id") \
+        .dropDuplicates(["mall_id", "goods_id", "submission_id"])
+    per_goods = by_goods.groupBy("mall_id", "goods_id").agg(
         F.count(F.lit(1)).alias("n"), count_if(F.col("check_status") == 2).alias("a"),
         count_if(F.col("check_status") == 3).alias("r"),
         F.min("pt").alias("lo"), F.max("pt").alias("hi"))
@@ -174,10 +177,10 @@ def shop_submission_totals(submissions: DataFrame) -> DataFrame:
         F.sum("n").alias("submissions"), F.count(F.lit(1)).alias("products"),
         F.sum("a").alias("approved"), F.sum("r").alias("rejected"),
         F.min("lo").alias("first_day"), F.max("hi").alias("last_day"))
-    cats = log.where(F.col("cate_id").isNotNull()).select("mall_id", "cate_id").distinct() \
-        .groupBy("mall_id").agg(F.count(F.lit(1)).alias("categories"))
-    out = per_shop.join(cats, per_shop["mall_id"].eqNullSafe(cats["mall_id"]), "left") \
-        .drop(cats["mall_id"])
+    cats = submissions.where(F.col("cate_id").isNotNull()).select("mall_id", "cate_id") \
+        .distinct().groupBy(F.col("mall_id").alias("c_mall_id")) \
+        .agg(F.count(F.lit(1)).alias("categories"))
+    out = per_shop.join(cats, per_shop["mall_id"].eqNullSafe(cats["c_mall_id"]), "left")
     return out.select("mall_id", F.col("submissions").cast("bigint"), "products",
                       F.col("approved").cast("bigint"), F.col("rejected").cast("bigint"),
                       F.coalesce("categories", F.lit(0)).alias("categories"),
