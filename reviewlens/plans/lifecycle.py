@@ -75,42 +75,52 @@ def sequenced_submissions(submissions: DataFrame, mall_flags: DataFrame, params:
     return seq
 
 
+def _collapse(rows: DataFrame, channel: Column) -> DataFrame:
+    """One aggregate per lifecycle column, so Catalyst drops the ones a report
+    never reads, and with them the scanned columns they need."""
+    rn = F.col("rn")
+    first = {
+        "fst_channel": channel,
+        "fst_is_shop": F.col("is_shop"),
+        "fst_check_status": F.col("check_status"),
+        "fst_sbmt_time": F.col("sbmt_time"),
+        "fst_pt": F.col("pt"),
+        "fst_checked_time": F.col("checked_time"),
+        "fst_cate_id": F.col("cate_id"),
+        "fst_goods_name": F.col("goods_name"),
+    }
+    aggs = [F.min_by(c, rn).alias(name) for name, c in first.items()]
+    aggs += [F.max(F.when(rn == 2, F.col("check_status"))).alias("scnd_check_status"),
+             F.max_by("check_status", rn).alias("lst_check_status"),
+             F.max_by("checked_time", rn).alias("lst_checked_time"),
+             F.max(rn).alias("cnt")]
+    return rows.groupBy("mall_id", "goods_id").agg(*aggs)
+
+
 def product_lifecycle(sequenced: DataFrame) -> DataFrame:
     """One row per (mall_id, goods_id): first, second and last review state.
 
     First values come from the lowest rn and stay NULL when NULL there; cnt
     is the highest rn, which counts the product's attempts under every shop.
-    The aggregate runs on the goods_id partitioning of the ranking, so it
-    adds no shuffle.
+    On a freshly ranked log the aggregate runs on the goods_id partitioning
+    of the ranking, so it adds no shuffle.
     """
-    first = F.min_by(F.struct(
-        F.col("channel").alias("fst_channel"),
-        F.col("is_shop").alias("fst_is_shop"),
-        F.col("check_status").alias("fst_check_status"),
-        F.col("sbmt_time").alias("fst_sbmt_time"),
-        F.col("pt").alias("fst_pt"),
-        F.col("checked_time").alias("fst_checked_time"),
-        F.col("cate_id").alias("fst_cate_id"),
-        F.col("goods_name").alias("fst_goods_name"),
-    ), F.col("rn")).alias("_fst")
-    last = F.max_by(F.struct(
-        F.col("check_status").alias("lst_check_status"),
-        F.col("checked_time").alias("lst_checked_time"),
-    ), F.col("rn")).alias("_lst")
-    second = F.max(F.when(F.col("rn") == 2, F.col("check_status"))).alias("scnd_check_status")
-    agg = sequenced.groupBy("mall_id", "goods_id").agg(
-        first, second, last, F.max("rn").alias("cnt"))
-    return agg.select("mall_id", "goods_id", "_fst.*", "scnd_check_status", "_lst.*", "cnt") \
-              .select(*LIFECYCLE_COLUMNS)
+    return _collapse(sequenced, F.col("channel")).select(*LIFECYCLE_COLUMNS)
 
 
 def lifecycle_from_inputs(submissions: DataFrame, mall_flags: DataFrame,
                           params: RunParams) -> DataFrame:
     """product_lifecycle of the sequenced log, with the shop exclusion applied
     to the collapsed rows.  mall_id is a grouping key, so the rows equal
-    collapsing the excluded log."""
-    seq = sequenced_submissions(submissions, mall_flags, params, exclude=False)
-    life = product_lifecycle(seq)
+    collapsing the excluded log, and far fewer rows meet the exclusion join.
+
+    The first channel is taken as the first source code and decoded after
+    the aggregate, which keeps the aggregate on numbers when a report needs
+    no text column.
+    """
+    log = scan_partition_range(submissions, params.start_day, params.end_day)
+    collapsed = _collapse(rank_attempts(log), F.col("src"))
+    life = collapsed.withColumn("fst_channel", channel_of("fst_channel")).select(*LIFECYCLE_COLUMNS)
     return exclude_keys(life, excluded_shops(mall_flags, params.run_date), ["mall_id"])
 
 
