@@ -294,13 +294,15 @@ def stage_sequenced_submissions(spark: SparkSession, data_dir: str,
     return staged.stage(_sequenced(load_inputs(spark, data_dir), params))
 
 
-def _job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """A stable folder for a job's stored output under the shared checkpoint folder."""
-    import hashlib
+def _job_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one call's stored output under the shared checkpoint folder.
 
-    from reviewlens.sources.tables import scratch_root
-    tag = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:10]
-    return f"{scratch_root(spark)}/reviewlens/{job}/{tag}"
+    The stores themselves resume from whatever folder they are given; a job
+    run from here always starts from nothing, so its result never depends on
+    an earlier call.
+    """
+    from reviewlens.sources.tables import scratch_root, unique_name
+    return f"{scratch_root(spark)}/reviewlens/{job}/{unique_name('run')}"
 
 
 def ingest_submission_log(spark: SparkSession, data_dir: str,
@@ -309,7 +311,7 @@ def ingest_submission_log(spark: SparkSession, data_dir: str,
     return the clean table as written."""
     from reviewlens.sources import ingest
     from reviewlens.sources.tables import table_path
-    base = _job_dir(spark, "ingest", data_dir)
+    base = _job_dir(spark, "ingest")
     return ingest.ingest_submission_log(spark, table_path(data_dir, "submissions"),
                                         f"{base}/clean", f"{base}/quarantine")
 
@@ -325,11 +327,12 @@ def lifecycle_daily_upsert(spark: SparkSession, data_dir: str,
                            params: RunParams = DEFAULT) -> DataFrame:
     """Merge every period day, in order, into the stored lifecycle table and return it.
 
-    Days merged by an earlier, stopped run are skipped; the rest are merged."""
+    Each day is merged into a fresh store; LifecycleStore resumes a stopped
+    run when given the same folder again."""
     from reviewlens.plans.upsert import LifecycleStore
     inp = load_inputs(spark, data_dir)
-    store = LifecycleStore(spark, _job_dir(spark, "lifecycle_upsert", data_dir) + "/" +
-                           params.run_tag, inp.mall_flags, params)
+    store = LifecycleStore(spark, _job_dir(spark, "lifecycle_upsert"), inp.mall_flags, params,
+                           buckets=16)
     store.merge_days(inp.submissions, params.period_days())
     return store.lifecycle()
 

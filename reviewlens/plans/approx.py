@@ -57,8 +57,15 @@ def approx_top_titles(submissions: DataFrame, params: RunParams, top: int = 100)
 
 
 def approx_distinct_titles_by_category(submissions: DataFrame) -> DataFrame:
-    """Estimated distinct titles and exact distinct submissions per category."""
-    rows = submissions.where(F.col("goods_name").isNotNull() & F.col("cate_id").isNotNull())
+    """Estimated distinct titles and exact distinct submissions per category.
+
+    Copies of a submission are identical, so after dropping them a row count
+    is the exact distinct count.  Mixing the sketch with a DISTINCT aggregate
+    instead would make Spark expand every row per distinct value and build
+    one sketch per (category, submission).
+    """
+    rows = distinct_submissions(submissions) \
+        .where(F.col("goods_name").isNotNull() & F.col("cate_id").isNotNull())
     return rows.groupBy("cate_id").agg(
         F.approx_count_distinct("goods_name", DISTINCT_RSD).alias("titles"),
-        F.count_distinct("submission_id").alias("submissions")).orderBy("cate_id")
+        F.count(F.lit(1)).alias("submissions")).orderBy("cate_id")

@@ -44,14 +44,16 @@ def attempt_order() -> list[Column]:
             F.col("pt").asc()]
 
 
-def rank_attempts(log: DataFrame) -> DataFrame:
+def rank_attempts(log: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Drop repeated deliveries and number each product's attempts from 1.
 
     Copies of a submission sort next to each other within the product, so a
     lag over the same window drops them; both windows share one shuffle by
-    goods_id and one sort.  The earliest landed copy is kept.
+    goods_id and one sort.  The earliest landed copy is kept.  extra_keys
+    must be functions of goods_id (such as a storage bucket); they let the
+    window reuse a partitioning by those keys.
     """
-    w = Window.partitionBy("goods_id").orderBy(*attempt_order())
+    w = Window.partitionBy(*extra_keys, "goods_id").orderBy(*attempt_order())
     fresh = (log.withColumn("_prev", F.lag("submission_id").over(w))
                 .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("submission_id")))
                 .drop("_prev"))
@@ -75,7 +77,7 @@ def sequenced_submissions(submissions: DataFrame, mall_flags: DataFrame, params:
     return seq
 
 
-def _collapse(rows: DataFrame, channel: Column) -> DataFrame:
+def collapse_attempts(rows: DataFrame, channel: Column, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """One aggregate per lifecycle column, so Catalyst drops the ones a report
     never reads, and with them the scanned columns they need."""
     rn = F.col("rn")
@@ -94,7 +96,7 @@ def _collapse(rows: DataFrame, channel: Column) -> DataFrame:
              F.max_by("check_status", rn).alias("lst_check_status"),
              F.max_by("checked_time", rn).alias("lst_checked_time"),
              F.max(rn).alias("cnt")]
-    return rows.groupBy("mall_id", "goods_id").agg(*aggs)
+    return rows.groupBy(*extra_keys, "mall_id", "goods_id").agg(*aggs)
 
 
 def product_lifecycle(sequenced: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ def product_lifecycle(sequenced: DataFrame) -> DataFrame:
     On a freshly ranked log the aggregate runs on the goods_id partitioning
     of the ranking, so it adds no shuffle.
     """
-    return _collapse(sequenced, F.col("channel")).select(*LIFECYCLE_COLUMNS)
+    return collapse_attempts(sequenced, F.col("channel")).select(*LIFECYCLE_COLUMNS)
 
 
 def lifecycle_from_inputs(submissions: DataFrame, mall_flags: DataFrame,
@@ -119,7 +121,7 @@ def lifecycle_from_inputs(submissions: DataFrame, mall_flags: DataFrame,
     no text column.
     """
     log = scan_partition_range(submissions, params.start_day, params.end_day)
-    collapsed = _collapse(rank_attempts(log), F.col("src"))
+    collapsed = collapse_attempts(rank_attempts(log), F.col("src"))
     life = collapsed.withColumn("fst_channel", channel_of("fst_channel")).select(*LIFECYCLE_COLUMNS)
     return exclude_keys(life, excluded_shops(mall_flags, params.run_date), ["mall_id"])
 

@@ -24,19 +24,13 @@ from reviewlens.operators.joins import exclude_keys
 from reviewlens.params import RunParams
 from reviewlens.plans.lifecycle import (
     LIFECYCLE_COLUMNS,
+    collapse_attempts,
     excluded_shops,
-    product_lifecycle,
     rank_attempts,
 )
 from reviewlens.functions.expressions import channel_of
-from reviewlens.sources.ingest import one_per_submission
 from reviewlens.sources.tables import ensure_checkpoint_dir, path_exists
 
-SEQ_FOR_LIFECYCLE = ["submission_id", "pt", "rn", "mall_id", "goods_id", "goods_name",
-                     "cate_id", "channel", "check_status", "is_shop", "create_time",
-                     "sbmt_time", "checked_time"]
-
-
 class LifecycleStore:
     """Buckets of (log rows, lifecycle rows) under state_dir, keyed by goods_id."""
 
@@ -70,24 +64,32 @@ class LifecycleStore:
         return sorted(r.pt for r in rows)
 
     def merge_day(self, day_rows: DataFrame, day: str) -> None:
-        """Merge one landed day (the raw rows whose pt is day)."""
+        """Merge one landed day (the raw rows whose pt is day).
+
+        The touched buckets' stored rows and the day's rows are partitioned
+        once by bucket; deduplication, ranking and collapsing all reuse that
+        partitioning, and each bucket is written as one file.
+        """
         ensure_checkpoint_dir(self.spark)
-        new = one_per_submission(day_rows.select(*[f.name for f in schemas.SUBMISSIONS.fields])) \
-            .withColumn("bucket", self._bucket())
-        touched = new.select("bucket").distinct()
+        cols = [f.name for f in schemas.SUBMISSIONS.fields]
+        new = day_rows.select(*cols).withColumn("bucket", self._bucket())
         rows = new
         if path_exists(self.spark, self.log_path):
+            touched = new.select("bucket").distinct()
             stored = self.spark.read.schema(_log_schema()).parquet(self.log_path) \
                 .join(touched, "bucket", "left_semi")
             rows = stored.unionByName(new)
+        by_bucket = rows.repartition(self.buckets, "bucket")
+        # Ranking drops repeated deliveries (copies sort next to each other).
         # Cut lineage to the stored files before overwriting them.
-        merged = one_per_submission(rows).checkpoint(eager=True)
-        ranked = rank_attempts(merged.drop("bucket")).withColumn("channel", channel_of("src"))
-        life = product_lifecycle(ranked.select(*SEQ_FOR_LIFECYCLE))
+        ranked = rank_attempts(by_bucket, ("bucket",)).checkpoint(eager=True)
+        merged = ranked.select(*cols, "bucket")
+        life = collapse_attempts(ranked, F.col("src"), ("bucket",))
+        life = life.withColumn("fst_channel", channel_of("fst_channel"))
         life = exclude_keys(life, excluded_shops(self.mall_flags, self.params.run_date),
-                            ["mall_id"]).withColumn("bucket", self._bucket())
+                            ["mall_id"])
         self._overwrite(merged, self.log_path)
-        self._overwrite(life, self.lifecycle_path)
+        self._overwrite(life.select(*LIFECYCLE_COLUMNS, "bucket"), self.lifecycle_path)
         self.spark.createDataFrame([(day,)], "pt string").write.mode("append") \
             .parquet(self.progress_path)
 
