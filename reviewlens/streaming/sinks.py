@@ -38,6 +38,8 @@ class KeyedTable:
             changes = kept.unionByName(changes)
         # Materialise before the buckets being read are overwritten.
         rows = changes.checkpoint(eager=True)
+        if rows.isEmpty():
+            return
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("_bucket").parquet(self.path))
 
