@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.params import RunParams
-from reviewlens.plans import followup, funnels, lifecycle, logs, relisting, reports, snapshots
+from reviewlens.plans import (followup, funnels, lifecycle, logs, relisting, reports, scoring,
+                              snapshots)
 from reviewlens.sources.tables import load_inputs
 
 DEFAULT = RunParams()
@@ -433,3 +434,23 @@ def stream_pending_backlog(spark: SparkSession, data_dir: str,
     cols = ["channel", "open_cnt", "oldest_sbmt_time"]
     df, _ = _stream_to_end(spark, data_dir, "stream_backlog", sj.start_pending_backlog, cols)
     return df
+
+
+def category_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested leaf category of each held-out submission, from its title alone."""
+    inp = load_inputs(spark, data_dir)
+    return scoring.category_from_title(inp.submissions, scoring.held_out_products())
+
+
+def first_rejection_risk(spark: SparkSession, data_dir: str,
+                         params: RunParams = DEFAULT) -> DataFrame:
+    """Chance each eligible reviewed product is rejected at its first review."""
+    _, life = _lifecycle(spark, data_dir, params)
+    return scoring.first_rejection_risk(life, scoring.held_out_products())
+
+
+def resubmission_propensity(spark: SparkSession, data_dir: str,
+                            params: RunParams = DEFAULT) -> DataFrame:
+    """Chance each first-time rejected product is submitted again."""
+    _, life = _lifecycle(spark, data_dir, params)
+    return scoring.resubmission_propensity(life, scoring.held_out_products())
