@@ -67,7 +67,8 @@ def category_from_title(submissions: DataFrame, held_out: Column,
             .groupBy("submission_id")
             .agg(F.min(F.struct("goods_id", "cate_id", "goods_name")).alias("r"))
             .select("submission_id", "r.goods_id", "r.cate_id", "r.goods_name")
-            .withColumn("held_out", held_out))
+            .withColumn("held_out", held_out)
+            .checkpoint(eager=True))
     fit = rows.where(~F.col("held_out"))
     token_counts = (fit.select("cate_id", F.explode(title_tokens(F.col("goods_name"))).alias("token"))
                     .groupBy("token", "cate_id").agg(F.count(F.lit(1)).alias("c"))
@@ -83,40 +84,53 @@ def category_from_title(submissions: DataFrame, held_out: Column,
                            - F.log(F.coalesce(F.col("tokens"), F.lit(0)) + F.lit(alpha * v)))
                           .alias("unseen")))
 
+    # The prediction depends on the title alone, so each distinct title is
+    # scored once, under a numeric id fixed by the checkpoint.  With the
+    # titles partitioned by that id, the per-(title, category) sums need no
+    # further shuffle whenever the token counts are small enough to broadcast.
     test = rows.where(F.col("held_out")).select("submission_id", "goods_id", "goods_name")
-    test_tokens = (test.select("submission_id",
-                               F.explode(F.array_distinct(title_tokens(F.col("goods_name"))))
-                               .alias("token"))
-                   .join(vocabulary, "token"))
-    known = (test.select("submission_id")
-             .join(test_tokens.groupBy("submission_id").agg(F.count(F.lit(1)).alias("known")),
-                   "submission_id", "left")
-             .select("submission_id", F.coalesce(F.col("known"), F.lit(0)).alias("known"))
+    titles = (test.select("goods_name").distinct()
+              .withColumn("title_id", F.monotonically_increasing_id())
+              .repartition("title_id")
+              .checkpoint(eager=True))
+    test_tokens = (titles.select("title_id",
+                                 F.explode(F.array_distinct(title_tokens(F.col("goods_name"))))
+                                 .alias("token"))
+                   .join(vocabulary, "token", "left_semi"))
+    known = (titles
+             .join(test_tokens.groupBy("title_id").agg(F.count(F.lit(1)).alias("known")),
+                   "title_id", "left")
+             .select("title_id", "goods_name", F.coalesce(F.col("known"), F.lit(0)).alias("known"))
              .checkpoint(eager=True))
     k_max = known.agg(F.max("known")).first()[0] or 0
 
     def best(score: Column) -> Column:
         return F.max(F.struct(score.alias("score"), (-F.col("cate_id")).alias("neg")))
 
-    evidenced = (test_tokens.join(token_counts, "token")
-                 .groupBy("submission_id", "cate_id")
-                 .agg(F.sum(F.log(F.col("c") + F.lit(alpha)) - F.lit(math.log(alpha))).alias("gain"))
-                 .join(known, "submission_id")
-                 .join(categories, "cate_id")
-                 .groupBy("submission_id")
-                 .agg(best(F.col("log_docs") + F.col("known") * F.col("unseen") + F.col("gain"))
-                      .alias("evidenced")))
     by_known = (categories
                 .select("cate_id", "log_docs", "unseen",
                         F.explode(F.sequence(F.lit(0), F.lit(int(k_max)))).alias("known"))
                 .groupBy("known")
                 .agg(best(F.col("log_docs") + F.col("known") * F.col("unseen")).alias("prior_best")))
-    return (test.join(known, "submission_id")
-            .join(by_known, "known", "left")
-            .join(evidenced, "submission_id", "left")
-            .select("submission_id", "goods_id",
-                    (-F.greatest(F.col("evidenced"), F.col("prior_best")).getField("neg"))
-                    .cast("bigint").alias("predicted_cate_id")))
+    # A (title, category) pair scoring below the title's prior best can never
+    # win, so it is dropped before the argmax, which then sorts few rows.
+    floor = by_known.select("known", F.col("prior_best.score").alias("floor"))
+    evidenced = (test_tokens.join(token_counts, "token")
+                 .groupBy("title_id", "cate_id")
+                 .agg(F.sum(F.log(F.col("c") + F.lit(alpha)) - F.lit(math.log(alpha))).alias("gain"))
+                 .join(known.select("title_id", "known"), "title_id")
+                 .join(categories, "cate_id")
+                 .join(floor, "known")
+                 .withColumn("score", F.col("log_docs") + F.col("known") * F.col("unseen") + F.col("gain"))
+                 .where(F.col("score") >= F.col("floor"))
+                 .groupBy("title_id")
+                 .agg(best(F.col("score")).alias("evidenced")))
+    predicted = (known.join(by_known, "known", "left")
+                 .join(evidenced, "title_id", "left")
+                 .select("goods_name",
+                         (-F.greatest(F.col("evidenced"), F.col("prior_best")).getField("neg"))
+                         .cast("bigint").alias("predicted_cate_id")))
+    return test.join(predicted, "goods_name").select("submission_id", "goods_id", "predicted_cate_id")
 
 
 # ------------------------------------------------------------------- scoring
@@ -154,10 +168,12 @@ def first_rejection_risk(life: DataFrame, held_out: Column) -> DataFrame:
     and channel.
     """
     keys = ["mall_id", "goods_id"]
+    ensure_checkpoint_dir(life.sparkSession)
     df = (life.where(is_eligible() & F.col("fst_check_status").isin(2, 3))
           .select(*keys, "fst_goods_name", "fst_cate_id", "fst_channel",
                   (F.col("fst_check_status") == 3).cast("int").alias("y"),
-                  (~held_out).alias("fitted"), fold_of(F.col("goods_id"), FOLDS).alias("fold")))
+                  (~held_out).alias("fitted"), fold_of(F.col("goods_id"), FOLDS).alias("fold"))
+          .checkpoint(eager=True))
     prior = _bounded(label_rate(df, "y", "fitted"))
     df = encode_key(df, ["fst_cate_id"], "y", "fitted", "fold", "e_cate", prior)
     df = encode_key(df, ["fst_channel"], "y", "fitted", "fold", "e_channel", prior)
@@ -198,12 +214,17 @@ def resubmission_propensity(life: DataFrame, held_out: Column) -> DataFrame:
     were rejected first time and how many of those it resubmitted.
     """
     keys = ["mall_id", "goods_id"]
+    ensure_checkpoint_dir(life.sparkSession)
+    life = (life.select(*keys, "fst_goods_name", "fst_cate_id", "fst_channel", "fst_is_shop",
+                        "fst_check_status", "fst_sbmt_time", "cnt")
+            .checkpoint(eager=True))
     history = _shop_history(life.where(F.col("mall_id").isNotNull()), ~held_out)
     df = (life.where(is_rejected())
           .select(*keys, "fst_goods_name", "fst_cate_id", "fst_channel",
                   epoch_unix_day(F.col("fst_sbmt_time")).alias("day"),
                   (F.col("cnt") >= 2).cast("int").alias("y"),
-                  (~held_out).alias("fitted"), fold_of(F.col("goods_id"), FOLDS).alias("fold")))
+                  (~held_out).alias("fitted"), fold_of(F.col("goods_id"), FOLDS).alias("fold"))
+          .checkpoint(eager=True))
     prior = _bounded(label_rate(df, "y", "fitted"))
     df = encode_key(df, ["fst_channel"], "y", "fitted", "fold", "e_channel", prior)
     df = encode_key(df, ["fst_cate_id"], "y", "fitted", "fold", "e_cate", prior)

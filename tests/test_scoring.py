@@ -154,13 +154,13 @@ def test_held_out_labels_do_not_reach_the_models(spark, sf0001):
     inp = load_inputs(spark, sf0001)
     life = lifecycle.lifecycle_from_inputs(inp.submissions, inp.mall_flags, RunParams()).cache()
     held = F.pmod(F.col("goods_id"), F.lit(5)) == 0
-    flipped = (life
-               .withColumn("fst_check_status", F.when(held & F.col("fst_check_status").isin(2, 3),
-                                                      5 - F.col("fst_check_status"))
-                           .otherwise(F.col("fst_check_status")))
-               .withColumn("cnt", F.when(held & (F.col("cnt") >= 2), F.lit(1))
-                           .when(held, F.lit(2)).otherwise(F.col("cnt"))))
-    for fn in (scoring.first_rejection_risk, scoring.resubmission_propensity):
+    status_flipped = life.withColumn(
+        "fst_check_status", F.when(held & F.col("fst_check_status").isin(2, 3),
+                                   5 - F.col("fst_check_status")).otherwise(F.col("fst_check_status")))
+    count_flipped = life.withColumn(
+        "cnt", F.when(held & (F.col("cnt") >= 2), F.lit(1)).when(held, F.lit(2)).otherwise(F.col("cnt")))
+    for fn, flipped in ((scoring.first_rejection_risk, status_flipped),
+                        (scoring.resubmission_propensity, count_flipped)):
         a = {(r.mall_id, r.goods_id): r.score for r in fn(life, scoring.held_out_products()).collect()}
         b = {(r.mall_id, r.goods_id): r.score for r in fn(flipped, scoring.held_out_products()).collect()}
         assert set(a) == set(b) and a
