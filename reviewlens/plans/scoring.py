@@ -158,7 +158,11 @@ def _token_evidence(df: DataFrame, title: str, label: str, fitted: str, fold: st
     enc = encode_key(toks, ["token"], label, fitted, fold, "_t", prior)
     per_row = enc.groupBy(*keys).agg(F.sum(F.col("_t") - F.lit(math.log(prior / (1 - prior))))
                                      .alias(out))
-    return df.join(per_row, list(keys), "left").fillna({out: 0.0})
+    # Null-safe on the keys: a product without a shop keeps its title evidence.
+    per_row = per_row.select(*[F.col(k).alias(f"_k_{k}") for k in keys], out)
+    on = [df[k].eqNullSafe(per_row[f"_k_{k}"]) for k in keys]
+    return (df.join(per_row, on, "left").drop(*[f"_k_{k}" for k in keys])
+            .fillna({out: 0.0}))
 
 
 def first_rejection_risk(life: DataFrame, held_out: Column) -> DataFrame:

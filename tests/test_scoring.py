@@ -166,3 +166,16 @@ def test_held_out_labels_do_not_reach_the_models(spark, sf0001):
         assert set(a) == set(b) and a
         assert all(abs(a[k] - b[k]) < 1e-9 for k in a)
     life.unpersist()
+
+
+def test_products_without_a_shop_keep_their_title_evidence(spark, data_root):
+    inp = load_inputs(spark, f"{data_root}/odd")
+    life = lifecycle.lifecycle_from_inputs(inp.submissions, inp.mall_flags, RunParams()).cache()
+    placeholder = life.withColumn("mall_id", F.coalesce(F.col("mall_id"), F.lit(-1)))
+    a = {r.goods_id: r.score for r in scoring.first_rejection_risk(
+        life, scoring.held_out_products()).where(F.col("mall_id").isNull()).collect()}
+    b = {r.goods_id: r.score for r in scoring.first_rejection_risk(
+        placeholder, scoring.held_out_products()).where(F.col("mall_id") == -1).collect()}
+    assert a and set(a) == set(b)
+    assert all(abs(a[k] - b[k]) < 1e-6 for k in a)
+    life.unpersist()
