@@ -1,6 +1,6 @@
 """Reading the inputs, staging run tables and writing day-partitioned output."""
 
-from reviewlens.sources.tables import (  # noqa: F401
+from reviewlens.sources.tables import (
     Inputs,
     StagedTable,
     load_inputs,
@@ -10,3 +10,14 @@ from reviewlens.sources.tables import (  # noqa: F401
     scratch_root,
     write_partitioned,
 )
+
+__all__ = [
+    "Inputs",
+    "StagedTable",
+    "load_inputs",
+    "read_table",
+    "scan_partition_range",
+    "scan_snapshot",
+    "scratch_root",
+    "write_partitioned",
+]
