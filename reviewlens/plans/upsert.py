@@ -1,14 +1,19 @@
 """A stored product lifecycle table kept current one landed day at a time.
 
-Spark has no MERGE for plain Parquet, so the stored state is split into
-buckets by a hash of goods_id and a merge rewrites only the buckets its day
-touches.  A product's lifecycle depends on all of its rows (a late row may
-become its first attempt), so the state keeps the product's deduplicated
-log rows beside its lifecycle row, and a merge recomputes the lifecycle of
-every product in a touched bucket from those rows.
-
-Merging is idempotent: rows are deduplicated by submission_id, so a day
-merged twice gives the same buckets.  Progress is a small table of merged
+Spark has no MERGE for plain Parquet, so the state is two tables under one
+folder:
+
+- the log, append-only, one partition per merged day (`landed=<day>`).  A
+  merge writes only its own day's rows, so old days are never rewritten,
+  and merging a day again overwrites exactly that day's partition;
+- the lifecycle, split into buckets by a hash of goods_id.  A product's
+  lifecycle depends on all of its rows (a late row may become its first
+  attempt), so a merge recomputes every product in the buckets its day
+  touches from their log rows, and overwrites only those buckets.
+
+The log is read and the lifecycle written, never the same files, so no
+lineage cut is needed.  Repeated deliveries are dropped while ranking, so
+the result equals a fresh computation.  Progress is a small table of merged
 days, appended after each day's buckets are committed; a restart resumes
 with the first unmerged day.
 """
@@ -29,10 +34,11 @@ from reviewlens.plans.lifecycle import (
     rank_attempts,
 )
 from reviewlens.functions.expressions import channel_of
-from reviewlens.sources.tables import ensure_checkpoint_dir, path_exists
+from reviewlens.sources.tables import path_exists
+
 
 class LifecycleStore:
-    """Buckets of (log rows, lifecycle rows) under state_dir, keyed by goods_id."""
+    """An append-only log by merged day and lifecycle buckets by goods_id, under state_dir."""
 
     def __init__(self, spark: SparkSession, state_dir: str, mall_flags: DataFrame,
                  params: RunParams = RunParams(), buckets: int = 64):
@@ -66,30 +72,25 @@ class LifecycleStore:
     def merge_day(self, day_rows: DataFrame, day: str) -> None:
         """Merge one landed day (the raw rows whose pt is day).
 
-        The touched buckets' stored rows and the day's rows are partitioned
-        once by bucket; deduplication, ranking and collapsing all reuse that
-        partitioning, and each bucket is written as one file.
+        The touched buckets' log rows are partitioned once by bucket;
+        deduplication, ranking and collapsing all reuse that partitioning,
+        and each bucket is written as one file.
         """
-        ensure_checkpoint_dir(self.spark)
         cols = [f.name for f in schemas.SUBMISSIONS.fields]
-        new = day_rows.select(*cols).withColumn("bucket", self._bucket())
-        rows = new
+        (day_rows.select(*cols).withColumn("landed", F.lit(day))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("landed").parquet(self.log_path))
         if path_exists(self.spark, self.log_path):
-            touched = new.select("bucket").distinct()
-            stored = self.spark.read.schema(_log_schema()).parquet(self.log_path) \
-                .join(touched, "bucket", "left_semi")
-            rows = stored.unionByName(new)
-        by_bucket = rows.repartition(self.buckets, "bucket")
-        # Ranking drops repeated deliveries (copies sort next to each other).
-        # Cut lineage to the stored files before overwriting them.
-        ranked = rank_attempts(by_bucket, ("bucket",)).checkpoint(eager=True)
-        merged = ranked.select(*cols, "bucket")
-        life = collapse_attempts(ranked, F.col("src"), ("bucket",))
-        life = life.withColumn("fst_channel", channel_of("fst_channel"))
-        life = exclude_keys(life, excluded_shops(self.mall_flags, self.params.run_date),
-                            ["mall_id"])
-        self._overwrite(merged, self.log_path)
-        self._overwrite(life.select(*LIFECYCLE_COLUMNS, "bucket"), self.lifecycle_path)
+            log = (self.spark.read.schema(_log_schema()).parquet(self.log_path)
+                   .withColumn("bucket", self._bucket()))
+            touched = log.where(F.col("landed") == day).select("bucket").distinct()
+            rows = log.join(touched, "bucket", "left_semi").select(*cols, "bucket")
+            ranked = rank_attempts(rows.repartition(self.buckets, "bucket"), ("bucket",))
+            life = collapse_attempts(ranked, F.col("src"), ("bucket",))
+            life = life.withColumn("fst_channel", channel_of("fst_channel"))
+            life = exclude_keys(life, excluded_shops(self.mall_flags, self.params.run_date),
+                                ["mall_id"])
+            self._overwrite(life.select(*LIFECYCLE_COLUMNS, "bucket"), self.lifecycle_path)
         self.spark.createDataFrame([(day,)], "pt string").write.mode("append") \
             .parquet(self.progress_path)
 
@@ -112,7 +113,7 @@ class LifecycleStore:
 
 
 def _log_schema() -> T.StructType:
-    return T.StructType(schemas.SUBMISSIONS.fields + [T.StructField("bucket", T.IntegerType())])
+    return T.StructType(schemas.SUBMISSIONS.fields + [T.StructField("landed", T.StringType())])
 
 
 def _lifecycle_schema() -> T.StructType:
