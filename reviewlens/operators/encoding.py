@@ -5,7 +5,8 @@ towards the overall rate by `strength` pseudo-rows.  Rows that the model is
 fitted on get out-of-fold encodings (their own fold's rows left out), so the
 fitted weights see the noise that unseen rows will have; every other row is
 encoded with all fitted rows.  Statistics are one pre-aggregated row per
-key, so a hot key costs one small group, never a large one.
+key (per-fold sums side by side, combined map-side), so a hot key costs one
+small group, never a large one.
 """
 
 from __future__ import annotations
@@ -33,24 +34,26 @@ def fold_of(key: Column, folds: int) -> Column:
 
 
 def encode_key(df: DataFrame, keys: Sequence[str], label: str, fitted: str, fold: str,
-               out: str, prior: float, strength: float = 20.0) -> DataFrame:
+               out: str, prior: float, folds: int, strength: float = 20.0) -> DataFrame:
     """Add column `out`: smoothed label log-odds of the row's key values.
 
     fitted is a boolean column (rows whose labels may be used), fold the
-    row's fold number.  Rows with a null key get the prior's log-odds.
+    row's fold number in [0, folds).  Rows with a null key get the prior's
+    log-odds.  The per-fold sums are fixed-width columns of one hash
+    aggregate, so each key costs one small row and one shuffle.
     """
     keys = list(keys)
     lab = F.col(label).cast("double")
-    per_fold = (df.where(F.col(fitted))
-                .groupBy(*keys, fold).agg(F.sum(lab).alias("_a"), F.count(F.lit(1)).alias("_n")))
-    per_key = per_fold.groupBy(*keys).agg(
-        F.sum("_a").alias("_A"), F.sum("_n").alias("_N"),
-        F.map_from_entries(F.collect_list(F.struct(F.col(fold), F.struct("_a", "_n")))).alias("_by_fold"))
-    own = F.element_at(F.col("_by_fold"), F.col(fold))
-    leave_out = F.col(fitted) & own.isNotNull()
-    a = F.coalesce(F.when(leave_out, F.col("_A") - own["_a"]).otherwise(F.col("_A")), F.lit(0.0))
-    n = F.coalesce(F.when(leave_out, F.col("_N") - own["_n"]).otherwise(F.col("_N")), F.lit(0))
+    in_fold = [F.col(fold) == f for f in range(folds)]
+    per_key = (df.where(F.col(fitted)).groupBy(*keys).agg(
+        F.sum(lab).alias("_A"), F.count(F.lit(1)).alias("_N"),
+        *[F.sum(F.when(c, lab)).alias(f"_a{f}") for f, c in enumerate(in_fold)],
+        *[F.count(F.when(c, F.lit(1))).alias(f"_n{f}") for f, c in enumerate(in_fold)]))
+    own_a = F.get(F.array(*[F.coalesce(F.col(f"_a{f}"), F.lit(0.0)) for f in range(folds)]), F.col(fold))
+    own_n = F.get(F.array(*[F.col(f"_n{f}") for f in range(folds)]), F.col(fold))
+    leave_out = F.col(fitted) & F.col("_N").isNotNull()
+    a = F.coalesce(F.when(leave_out, F.col("_A") - own_a).otherwise(F.col("_A")), F.lit(0.0))
+    n = F.coalesce(F.when(leave_out, F.col("_N") - own_n).otherwise(F.col("_N")), F.lit(0))
     rate = (a + F.lit(strength * prior)) / (n + F.lit(strength))
-    return (df.join(per_key, keys, "left")
-            .withColumn(out, logit(rate))
-            .drop("_A", "_N", "_by_fold"))
+    temp = ["_A", "_N", *[f"_a{f}" for f in range(folds)], *[f"_n{f}" for f in range(folds)]]
+    return df.join(per_key, keys, "left").withColumn(out, logit(rate)).drop(*temp)

@@ -155,7 +155,7 @@ def _token_evidence(df: DataFrame, title: str, label: str, fitted: str, fold: st
     """Sum over a row's distinct title tokens of (token log-odds - prior log-odds)."""
     toks = df.select(*keys, label, fitted, fold,
                      F.explode(F.array_distinct(title_tokens(F.col(title)))).alias("token"))
-    enc = encode_key(toks, ["token"], label, fitted, fold, "_t", prior)
+    enc = encode_key(toks, ["token"], label, fitted, fold, "_t", prior, FOLDS)
     per_row = enc.groupBy(*keys).agg(F.sum(F.col("_t") - F.lit(math.log(prior / (1 - prior))))
                                      .alias(out))
     # Null-safe on the keys: a product without a shop keeps its title evidence.
@@ -179,9 +179,10 @@ def first_rejection_risk(life: DataFrame, held_out: Column) -> DataFrame:
                   (~held_out).alias("fitted"), fold_of(F.col("goods_id"), FOLDS).alias("fold"))
           .checkpoint(eager=True))
     prior = _bounded(label_rate(df, "y", "fitted"))
-    df = encode_key(df, ["fst_cate_id"], "y", "fitted", "fold", "e_cate", prior)
-    df = encode_key(df, ["fst_channel"], "y", "fitted", "fold", "e_channel", prior)
-    df = encode_key(df, ["fst_cate_id", "fst_channel"], "y", "fitted", "fold", "e_cate_channel", prior)
+    df = encode_key(df, ["fst_cate_id"], "y", "fitted", "fold", "e_cate", prior, FOLDS)
+    df = encode_key(df, ["fst_channel"], "y", "fitted", "fold", "e_channel", prior, FOLDS)
+    df = encode_key(df, ["fst_cate_id", "fst_channel"], "y", "fitted", "fold", "e_cate_channel",
+                    prior, FOLDS)
     df = _token_evidence(df, "fst_goods_name", "y", "fitted", "fold", prior, keys, "e_title")
     return _fit_and_score(df, ["e_cate", "e_channel", "e_cate_channel", "e_title"], "y", "fitted", keys)
 
@@ -230,8 +231,8 @@ def resubmission_propensity(life: DataFrame, held_out: Column) -> DataFrame:
                   (~held_out).alias("fitted"), fold_of(F.col("goods_id"), FOLDS).alias("fold"))
           .checkpoint(eager=True))
     prior = _bounded(label_rate(df, "y", "fitted"))
-    df = encode_key(df, ["fst_channel"], "y", "fitted", "fold", "e_channel", prior)
-    df = encode_key(df, ["fst_cate_id"], "y", "fitted", "fold", "e_cate", prior)
+    df = encode_key(df, ["fst_channel"], "y", "fitted", "fold", "e_channel", prior, FOLDS)
+    df = encode_key(df, ["fst_cate_id"], "y", "fitted", "fold", "e_cate", prior, FOLDS)
     df = _token_evidence(df, "fst_goods_name", "y", "fitted", "fold", prior, keys, "e_title")
     df = df.join(history, ["mall_id", "day"], "left").fillna(0, subset=[
         "h_products", "h_rej", "h_rej_fit", "h_resub"])
