@@ -157,6 +157,25 @@ def test_upsert_equals_fresh_lifecycle_and_resumes(spark, sf0001):
     assert bag(store.lifecycle().collect()) == bag(fresh.collect())
 
 
+def test_upsert_never_rewrites_earlier_days(spark, sf0001):
+    inp = load_inputs(spark, sf0001)
+    state = tempfile.mkdtemp(prefix="upsert-")
+    days = P.period_days()
+    store = LifecycleStore(spark, state, inp.mall_flags, P, buckets=4)
+    store.merge_days(inp.submissions, days[:3])
+
+    def files_of(day):
+        folder = os.path.join(store.log_path, f"landed={day}")
+        return {f: os.stat(os.path.join(folder, f)).st_mtime_ns
+                for f in os.listdir(folder) if f.endswith(".parquet")}
+
+    before = {d: files_of(d) for d in days[:2]}
+    store.merge_day(inp.submissions.where(F.col("pt") == days[2]), days[2])
+    store.merge_days(inp.submissions, days[:4])
+    assert {d: files_of(d) for d in days[:2]} == before
+    assert all(before.values())
+
+
 def test_ingest_is_idempotent_and_partitions_rows(spark, sf001):
     a = bag(jobs.ingest_submission_log(spark, sf001).collect())
     b = bag(jobs.ingest_submission_log(spark, sf001).collect())
