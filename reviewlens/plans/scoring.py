@@ -58,6 +58,9 @@ def category_from_title(submissions: DataFrame, held_out: Column,
     best of `log docs(c) + k * unseen(c)` over all categories, which depends
     on k alone and is one small aggregate per distinct k.  The argmax is
     therefore exact over all categories; ties go to the smallest cate_id.
+
+    held_out may use submission_id, goods_id, cate_id and goods_name; labels
+    of the rows it selects are never read for fitting.
     """
     spark = submissions.sparkSession
     ensure_checkpoint_dir(spark)
