@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reviewlens.sources.tables import scratch_root, unique_name
 
 TEXT_BYTES_AT_ONCE = 2_000_000
+BROADCAST_ROWS = 300_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +68,19 @@ def text_bytes(texts: pa.Array):
     if data is None or offsets[-1] == offsets[0]:
         return np.zeros(0, np.uint8), offsets - offsets[0]
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents whose doc_id is not in `gone`; columns as they came.
+
+    A short list of ids is sent to all tasks, so the texts stay where they are;
+    a list over BROADCAST_ROWS rows meets them in a shuffle instead.
+    """
+    gone = stored(gone.select("doc_id").where("doc_id IS NOT NULL").distinct(), "dropped_ids")
+    return docs.join(sized(gone), "doc_id", "left_anti").select(*docs.columns)
+
+
+def sized(lookup: DataFrame, rows: int | None = None) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if it is small, else for the build side of a shuffle join."""
+    small = (lookup.count() if rows is None else rows) <= BROADCAST_ROWS
+    return lookup.hint("broadcast" if small else "shuffle_hash")

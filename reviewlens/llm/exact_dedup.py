@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.corpus import read_table, stored, text_of
+from reviewlens.llm.corpus import read_table, stored, text_of, without
 
 FAN_IN = 32
 TEXT_KEY = ["digest", "n_bytes", "second_hash"]
@@ -67,8 +67,7 @@ def exact_duplicates(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents without later copies; columns as they came."""
-    gone = exact_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, exact_duplicates(docs).where(~F.col("kept")))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.corpus import read_table, text_batches, text_bytes, text_of
+from reviewlens.llm.corpus import read_table, text_batches, text_bytes, text_of, without
 from reviewlens.llm.word_hashes import mixed, word_hashes
 
 ROWS_PER_LABEL = 8_000
@@ -151,8 +151,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents that score below the threshold; columns as they came."""
-    gone = score(docs, fit(docs, labels)).where(F.col("score") >= threshold).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, score(docs, fit(docs, labels)).where(F.col("score") >= threshold))
 
 
 def held_out(part: int, of: int) -> Column:
