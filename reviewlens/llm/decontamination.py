@@ -32,12 +32,18 @@ UNITS = ["mm", "cm", "m", "km", "mg", "g", "kg", "t", "ml", "l", "s", "min", "h"
 SLOTS = ["#", "@", "~"]
 
 
-def template_words(text: Column) -> Column:
-    """Words in lower case; numbers, names and units carry the mark of their slot in front."""
-    marked = F.regexp_replace(text, r"[#@~]", " ")
-    marked = F.regexp_replace(marked, r"(?<=[\p{Ll},;] )(\p{Lu}\p{Ll}+)", "@$1")
-    marked = F.regexp_replace(marked, r"(?<![\p{L}\p{N}])(\p{N}+(?:[.,]\p{N}+)*)(?:\s?(" + "|".join(UNITS) + r")\b)?", " #$1 ~$2 ")
-    return F.filter(F.split(F.lower(marked), r"[^\p{L}\p{N}#@~]+"), lambda w: ~w.isin("", *SLOTS))
+def template_words(text: Column, values: bool = True) -> Column:
+    """Words in lower case, slots by their mark: with the value behind it, or the mark alone.
+
+    Each pattern starts with the character that it looks for and checks what
+    stands before it afterwards, which saves most of the work on plain text.
+    """
+    value = "$1" if values else ""
+    marked = F.translate(text, "".join(SLOTS), " " * len(SLOTS))
+    marked = F.regexp_replace(marked, r"(\p{Lu}(?<=[\p{Ll},;] .)\p{Ll}+)", f"@{value}")
+    marked = F.regexp_replace(marked, r"(\p{N}+)(?:[.,]\p{N}+)*", f" #{value} ")
+    marked = F.regexp_replace(marked, r"#(\p{N}*) {1,2}(" + "|".join(UNITS) + r")\b", "#$1 ~" + ("$2" if values else ""))
+    return F.array_remove(F.split(F.lower(marked), r"[^\p{L}\p{N}#@~]+"), "")
 
 
 def _template(word: Column) -> Column:
@@ -46,10 +52,15 @@ def _template(word: Column) -> Column:
 
 
 def _windows(table: DataFrame, key: str) -> DataFrame:
-    """(key, at, window): the hash of every window of template words."""
-    names = table.select(key, F.transform(template_words(text_of("text")), lambda w: F.xxhash64(_template(w))).alias("names"))
-    windows = F.transform(F.sequence(F.lit(1), F.size("names") - WINDOW + 1), lambda i: F.xxhash64(F.slice("names", i, WINDOW)))
-    return names.where(F.size("names") >= WINDOW).select(key, F.posexplode(windows).alias("at", "window"))
+    """(key, at, window): the hash of every window of template words.
+
+    The outer form of explode keeps Spark from filtering on the windows first,
+    which would compute them twice.
+    """
+    names = table.select(key, F.transform(template_words(text_of("text"), values=False), lambda w: F.xxhash64(w)).alias("names"))
+    windows = F.when(F.size("names") >= WINDOW, F.transform(
+        F.sequence(F.lit(1), F.size("names") - WINDOW + 1), lambda i: F.xxhash64(F.slice("names", i, WINDOW))))
+    return names.select(key, F.posexplode_outer(windows).alias("at", "window")).where("window IS NOT NULL")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
@@ -60,7 +71,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = LEA
     """
     items = benchmark.where("item_id IS NOT NULL").select("item_id", "text").dropDuplicates(["item_id", "text"])
     slots = [F.xxhash64(F.lit(s)) for s in SLOTS]
-    names = F.transform(template_words(text_of("text")), lambda w: F.xxhash64(_template(w)))
+    names = F.transform(template_words(text_of("text"), values=False), lambda w: F.xxhash64(w))
     # A window needs as many plain words as slots, or any list of names would match it.
     plain = items.select("item_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(names) - WINDOW, F.lit(0))),
@@ -75,8 +86,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = LEA
     found = stored(lined_up.join(words, "item_id")
                    .where(F.col("windows") + WINDOW - 1 >= least_share * F.size("item_words"))
                    .select(F.col("doc_id").alias("found_id"), "item_id", "shift", "item_words"), "benchmark_candidates")
-    texts = docs.select("doc_id", text_of("text").alias("text")).join(sized(found), F.col("doc_id") == F.col("found_id")) \
-        .select("doc_id", "item_id", "shift", "item_words", template_words(F.col("text")).alias("words"))
+    texts = stored(docs.select("doc_id", text_of("text").alias("text"))
+                   .join(sized(found), F.col("doc_id") == F.col("found_id"))
+                   .select("doc_id", "item_id", "shift", "item_words", template_words(F.col("text")).alias("words")),
+                   "candidate_words")
     pairs = F.filter(F.transform("item_words", lambda w, i: F.struct(w.alias("item"), F.get("words", F.col("shift") + i).alias("doc"))),
                      lambda p: _template(p["item"]) == _template(p["doc"]))
     filled = F.array_distinct(F.filter("pairs", lambda p: F.substring(p["item"], 1, 1).isin(*SLOTS)))

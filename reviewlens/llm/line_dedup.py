@@ -50,7 +50,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def shortest_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(name, doc_id, start, end): from each line the shortest run with enough words, in line places."""
+    """(doc_id, start, end, name): from each line the shortest run with enough words, end exclusive."""
     levels = max(1, (min_words - 1).bit_length())
     rows = _lines(docs).withColumn("b0", F.transform("lines", lambda x: F.struct(x["name"].alias("name"), x["words"].alias("words"))))
     for k in range(levels):
@@ -68,9 +68,11 @@ def shortest_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
         return F.aggregate(steps, run, longer, lambda run: _extended(run, F.get(F.col("b0"), run["end"]), F.lit(1)))
 
-    runs = F.transform("lines", lambda line, i: F.struct(i.alias("start"), run_from(i).alias("run")))
-    return rows.select("doc_id", F.explode(runs).alias("r")).where("r.run.words IS NOT NULL") \
-        .select("doc_id", F.col("r.start").alias("start"), F.col("r.run.end").alias("end"), F.col("r.run.name").alias("name"))
+    runs = F.transform("lines", lambda line, i: F.struct(line["at"].alias("start"), run_from(i).alias("run")))
+    # The outer form keeps Spark from filtering on the runs first, which would compute them twice.
+    return rows.select("doc_id", "lines", F.explode_outer(runs).alias("r")).where("r.run.words IS NOT NULL") \
+        .select("doc_id", F.col("r.start").alias("start"),
+                (F.get("lines", F.col("r.run.end") - 1)["at"] + 1).alias("end"), F.col("r.run.name").alias("name"))
 
 
 def _extended(run: Column, block: Column, size: Column) -> Column:
@@ -78,33 +80,37 @@ def _extended(run: Column, block: Column, size: Column) -> Column:
                     (run["words"] + block["words"]).alias("words"))
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, places): places of the lines, blank ones not counted, that repeat an earlier run."""
+def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(doc_id, runs): the longest stretches of lines that repeat earlier ones, as (begin, end)."""
     runs = stored(shortest_runs(docs, min_words), "line_runs")
-    place = F.struct("doc_id", "start")
+    place = F.struct("doc_id", "start", "end")
     first = stored(runs.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                    .where("first <> last"), "repeated_runs").select("name", "first")
     # A copy that overlaps the first one in the same text loses only what the first one lacks.
-    begin = F.when(F.col("first.doc_id") == F.col("doc_id"),
-                   F.greatest("start", F.col("first.start") + F.col("end") - F.col("start"))).otherwise(F.col("start"))
+    begin = F.when(F.col("first.doc_id") == F.col("doc_id"), F.greatest("start", "first.end")).otherwise(F.col("start"))
     later = runs.join(first, "name").where(place > F.col("first")).select("doc_id", begin.alias("begin"), "end").where("begin < end")
-    return later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list(
-        F.sequence("begin", F.col("end") - 1)))).alias("places"))
+
+    def joined(done: Column, run: Column) -> Column:
+        last = F.element_at(done, -1)
+        meets = (F.size(done) > 0) & (run["begin"] <= F.get(done, F.size(done) - 1)["end"])
+        longer = F.struct(last["begin"].alias("begin"), F.greatest(last["end"], run["end"]).alias("end"))
+        return F.when(meets, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(run)))
+
+    return later.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("runs")) \
+        .select("doc_id", F.aggregate("runs", F.array().cast("array<struct<begin:int,end:int>>"), joined).alias("runs"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, removed_col: str = "lines_removed") -> DataFrame:
     """Every document with its text less the lines of later copies, and the number of these."""
-    found = repeated_lines(docs, min_words).select(F.col("doc_id").alias("_found_id"), F.col("places").alias("_found_places")) \
-        .hint("shuffle_hash")
-    lines = F.split(text_of("text"), NEWLINE)
-    full = F.filter(F.transform(lines, lambda line, i: F.when(F.trim(F.regexp_replace(line, r"\s+", " ")) != "", i)),
-                    lambda i: i.isNotNull())
-    gone = F.transform("_found_places", lambda p: F.get(full, p))
-    cut = F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i)), NEWLINE)
-    text = F.when(F.col("_found_places").isNull(), text_of("text")).otherwise(cut)
+    found = stored(repeated_runs(docs, min_words).select(F.col("doc_id").alias("_found_id"), F.col("runs").alias("_found_runs")),
+                   "repeated_lines").hint("shuffle_hash")
+    rest = F.filter(F.split(text_of("text"), NEWLINE), lambda line, i: ~F.exists(
+        "_found_runs", lambda r: (r["begin"] <= i) & (i < r["end"])))
+    text = F.when(F.col("_found_runs").isNull(), text_of("text")).otherwise(F.array_join(rest, NEWLINE))
+    removed = F.aggregate("_found_runs", F.lit(0), lambda n, r: n + r["end"] - r["begin"])
     return docs.join(found, docs.doc_id == F.col("_found_id"), "left").select(
         *[text.alias(c) if c == "text" else docs[c] for c in docs.columns if c != removed_col],
-        F.coalesce(F.size("_found_places"), F.lit(0)).alias(removed_col))
+        F.coalesce(removed, F.lit(0)).alias(removed_col))
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
