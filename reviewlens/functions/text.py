@@ -2,7 +2,7 @@
 
 Spark has no Unicode NFKC function, so normalisation runs as an Arrow-batched
 pandas UDF; case folding and white-space collapsing are done in the same
-pass.  It is only applied to the few rows that take part in a title match.
+pass.  Callers apply it to candidate rows only.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.params import RunParams
 from reviewlens.plans import (followup, funnels, lifecycle, logs, relisting, reports, scoring,
                               snapshots)
-from reviewlens.sources.tables import load_inputs
+from reviewlens.sources.tables import load_inputs, scan_partition_range
 
 DEFAULT = RunParams()
 
@@ -73,41 +73,52 @@ def _anchors_and_log(spark: SparkSession, data_dir: str, params: RunParams):
     return inp, lifecycle.abandonment_anchors(life, params.cohort_day), seq
 
 
+def _anchors_and_raw_log(spark: SparkSession, data_dir: str, params: RunParams):
+    """Anchors and the period's log as it landed.
+
+    A later listing counts by its shop, time, category and title alone, so the
+    log needs no ranks, and anchors already leave out excluded shops.
+    """
+    inp, life = _lifecycle(spark, data_dir, params)
+    log = scan_partition_range(inp.submissions, params.start_day, params.end_day)
+    return inp, lifecycle.abandonment_anchors(life, params.cohort_day), log
+
+
 def relisting_report(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
-    _, anchors, seq = _anchors_and_log(spark, data_dir, params)
-    return relisting.relisting_report(anchors, seq, params, relisting.AS_WRITTEN)
+    _, anchors, log = _anchors_and_raw_log(spark, data_dir, params)
+    return relisting.relisting_report(anchors, log, params, relisting.AS_WRITTEN)
 
 
 def relisting_report_strict(spark: SparkSession, data_dir: str,
                             params: RunParams = DEFAULT) -> DataFrame:
-    _, anchors, seq = _anchors_and_log(spark, data_dir, params)
-    return relisting.relisting_report(anchors, seq, params, relisting.STRICT)
+    _, anchors, log = _anchors_and_raw_log(spark, data_dir, params)
+    return relisting.relisting_report(anchors, log, params, relisting.STRICT)
 
 
 def relisting_title_normalized(spark: SparkSession, data_dir: str,
                                params: RunParams = DEFAULT) -> DataFrame:
-    _, anchors, seq = _anchors_and_log(spark, data_dir, params)
-    return relisting.relisting_report(anchors, seq, params, relisting.NORMALIZED)
+    _, anchors, log = _anchors_and_raw_log(spark, data_dir, params)
+    return relisting.relisting_report(anchors, log, params, relisting.NORMALIZED)
 
 
 def relisting_by_window_length(spark: SparkSession, data_dir: str,
                                params: RunParams = DEFAULT) -> DataFrame:
-    _, anchors, seq = _anchors_and_log(spark, data_dir, params)
-    return relisting.relisting_by_window_length(anchors, seq, params)
+    _, anchors, log = _anchors_and_raw_log(spark, data_dir, params)
+    return relisting.relisting_by_window_length(anchors, log, params)
 
 
 def relisting_by_cohort_day(spark: SparkSession, data_dir: str,
                             params: RunParams = DEFAULT) -> DataFrame:
     inp = load_inputs(spark, data_dir)
-    seq = _sequenced(inp, params)
+    log = scan_partition_range(inp.submissions, params.start_day, params.end_day)
     life = lifecycle.lifecycle_from_inputs(inp.submissions, inp.mall_flags, params)
-    return relisting.relisting_by_cohort_day(lifecycle.anchors_by_day(life, params), seq, params)
+    return relisting.relisting_by_cohort_day(lifecycle.anchors_by_day(life, params), log, params)
 
 
 def relisting_by_category_familiarity(spark: SparkSession, data_dir: str,
                                       params: RunParams = DEFAULT) -> DataFrame:
-    inp, anchors, seq = _anchors_and_log(spark, data_dir, params)
-    return relisting.relisting_by_category_familiarity(anchors, seq, inp.goods_catalog, params)
+    inp, anchors, log = _anchors_and_raw_log(spark, data_dir, params)
+    return relisting.relisting_by_category_familiarity(anchors, log, inp.goods_catalog, params)
 
 
 def followup_trail_report(spark: SparkSession, data_dir: str,
@@ -313,7 +324,7 @@ def ingest_submission_log(spark: SparkSession, data_dir: str,
     from reviewlens.sources import ingest
     from reviewlens.sources.tables import table_path
     base = _job_dir(spark, "ingest")
-    return ingest.ingest_submission_log(spark, table_path(data_dir, "submissions"),
+    return ingest.ingest_submission_log(spark, table_path(spark, data_dir, "submissions"),
                                         f"{base}/clean", f"{base}/quarantine")
 
 
@@ -379,16 +390,17 @@ def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def _stream_to_end(spark: SparkSession, data_dir: str, job: str, start, columns):
+def _stream_to_end(spark: SparkSession, data_dir: str, job: str, start, schema: str) -> DataFrame:
+    """Run a stream over everything landed; the table it wrote, empty if it had nothing to write."""
     from reviewlens.sources.tables import table_path
     from reviewlens.streaming import jobs as sj
     out, ckpt = _stream_dirs(spark, job)
-    stream = sj.landed_log(spark, table_path(data_dir, "submissions"))
+    stream = sj.landed_log(spark, table_path(spark, data_dir, "submissions"))
     sj.run_available(start(stream, out, ckpt))
     from reviewlens.sources.tables import path_exists
     if not path_exists(spark, out):
-        return None, out
-    return spark.read.parquet(out).select(*columns), out
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(out).select(*spark.createDataFrame([], schema).columns)
 
 
 def stream_dedup_submissions(spark: SparkSession, data_dir: str,
@@ -396,44 +408,37 @@ def stream_dedup_submissions(spark: SparkSession, data_dir: str,
     """Run the dedup stream over everything landed; return the output table."""
     from reviewlens import schemas
     from reviewlens.streaming import jobs as sj
-    cols = [f.name for f in schemas.SUBMISSIONS.fields]
-    df, _ = _stream_to_end(spark, data_dir, "stream_dedup", sj.start_dedup, cols)
-    return df if df is not None else spark.createDataFrame([], schemas.SUBMISSIONS)
+    return _stream_to_end(spark, data_dir, "stream_dedup", sj.start_dedup, schemas.SUBMISSIONS)
 
 
 def stream_product_lifecycle(spark: SparkSession, data_dir: str,
                              params: RunParams = DEFAULT) -> DataFrame:
     from reviewlens.streaming import jobs as sj
-    cols = ["goods_id", "attempts", "fst_mall_id", "fst_check_status", "fst_sbmt_time",
-            "lst_mall_id", "lst_check_status", "lst_checked_time"]
-    df, _ = _stream_to_end(spark, data_dir, "stream_lifecycle", sj.start_product_lifecycle, cols)
-    return df
+    return _stream_to_end(spark, data_dir, "stream_lifecycle", sj.start_product_lifecycle,
+                          "goods_id bigint, attempts bigint, fst_mall_id bigint, fst_check_status int, "
+                          "fst_sbmt_time bigint, lst_mall_id bigint, lst_check_status int, "
+                          "lst_checked_time bigint")
 
 
 def stream_hourly_review_counts(spark: SparkSession, data_dir: str,
                                 params: RunParams = DEFAULT) -> DataFrame:
     from reviewlens.streaming import jobs as sj
-    cols = ["window_start", "channel", "status", "reviews"]
-    df, _ = _stream_to_end(spark, data_dir, "stream_hourly", sj.start_hourly_review_counts, cols)
-    return df
+    return _stream_to_end(spark, data_dir, "stream_hourly", sj.start_hourly_review_counts,
+                          "window_start string, channel string, status int, reviews bigint")
 
 
 def stream_shop_rejection_alerts(spark: SparkSession, data_dir: str,
                                  params: RunParams = DEFAULT) -> DataFrame:
     from reviewlens.streaming import jobs as sj
-    cols = ["mall_id", "day", "rejected"]
-    df, _ = _stream_to_end(spark, data_dir, "stream_alerts", sj.start_shop_rejection_alerts, cols)
-    if df is None:
-        return spark.createDataFrame([], "mall_id bigint, day string, rejected bigint")
-    return df
+    return _stream_to_end(spark, data_dir, "stream_alerts", sj.start_shop_rejection_alerts,
+                          "mall_id bigint, day string, rejected bigint")
 
 
 def stream_pending_backlog(spark: SparkSession, data_dir: str,
                            params: RunParams = DEFAULT) -> DataFrame:
     from reviewlens.streaming import jobs as sj
-    cols = ["channel", "open_cnt", "oldest_sbmt_time"]
-    df, _ = _stream_to_end(spark, data_dir, "stream_backlog", sj.start_pending_backlog, cols)
-    return df
+    return _stream_to_end(spark, data_dir, "stream_backlog", sj.start_pending_backlog,
+                          "channel string, open_cnt bigint, oldest_sbmt_time bigint")
 
 
 def category_from_title(spark: SparkSession, data_dir: str) -> DataFrame:

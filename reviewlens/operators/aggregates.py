@@ -50,15 +50,3 @@ def exact_quantile(col: str, p: float) -> Column:
     those counts before the shuffle.
     """
     return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{col}`)").cast("long")
-
-
-def salted_partial(df: DataFrame, by: Sequence[str], salt_of: Column, buckets: int,
-                   partial: Sequence[Column], final: Sequence[Column]) -> DataFrame:
-    """Two-stage aggregation for hot keys.
-
-    Stage one groups by (by, salt) so one hot key spreads over `buckets`
-    tasks; stage two combines the partial results per key.  `final` must be
-    the combining aggregates of `partial` (sums of counts, min of mins, ...).
-    """
-    salted = df.withColumn("_salt", F.pmod(salt_of, F.lit(buckets)))
-    return salted.groupBy(*by, "_salt").agg(*partial).groupBy(*by).agg(*final)

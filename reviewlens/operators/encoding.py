@@ -17,6 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+BROADCAST_KEYS = 50_000
+
+
 def logit(p: Column, eps: float = 1e-6) -> Column:
     p = F.least(F.greatest(p, F.lit(eps)), F.lit(1.0 - eps))
     return F.log(p / (F.lit(1.0) - p))
@@ -40,7 +43,8 @@ def encode_key(df: DataFrame, keys: Sequence[str], label: str, fitted: str, fold
     fitted is a boolean column (rows whose labels may be used), fold the
     row's fold number in [0, folds).  Rows with a null key get the prior's
     log-odds.  The per-fold sums are fixed-width columns of one hash
-    aggregate, so each key costs one small row and one shuffle.
+    aggregate, so each key costs one small row and one shuffle.  Up to
+    BROADCAST_KEYS of them go to all tasks, so rows of a hot key stay spread.
     """
     keys = list(keys)
     lab = F.col(label).cast("double")
@@ -56,4 +60,6 @@ def encode_key(df: DataFrame, keys: Sequence[str], label: str, fitted: str, fold
     n = F.coalesce(F.when(leave_out, F.col("_N") - own_n).otherwise(F.col("_N")), F.lit(0))
     rate = (a + F.lit(strength * prior)) / (n + F.lit(strength))
     temp = ["_A", "_N", *[f"_a{f}" for f in range(folds)], *[f"_n{f}" for f in range(folds)]]
+    if per_key.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS:
+        per_key = F.broadcast(per_key)
     return df.join(per_key, keys, "left").withColumn(out, logit(rate)).drop(*temp)

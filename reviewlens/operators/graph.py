@@ -40,7 +40,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node on an edge; component is the smallest node.
 
     edges has columns u and v (non-null, same type); direction is ignored.
@@ -50,11 +50,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     cur = edges.select("u", "v").where(F.col("u") != F.col("v")) \
         .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
     cur = cur.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    size = cur.count()
+    while True:
         nxt = _small_star(_large_star(cur)).checkpoint(eager=True)
-        changed = nxt.exceptAll(cur).limit(1).count() + cur.exceptAll(nxt).limit(1).count()
+        # Both edge lists hold distinct rows, so equal sizes and no new edge mean equal lists.
+        last_size, size = size, nxt.count()
+        settled = size == last_size and nxt.join(cur, ["u", "v"], "left_anti").isEmpty()
         cur = nxt
-        if changed == 0:
+        if settled:
             break
     # Now every edge joins a node to its component's smallest node.
     stars = cur.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("component"))

@@ -10,13 +10,6 @@ from pyspark.sql import functions as F
 from reviewlens.functions.expressions import col_, sample_order
 
 
-def sequence_rows(df: DataFrame, entity: Sequence[str], order: Sequence[Column],
-                  name: str = "rn") -> DataFrame:
-    """Number each entity's rows from 1 in the given order."""
-    w = Window.partitionBy(*entity).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
-
-
 def earliest_per_group(df: DataFrame, by: Sequence[str], order: Sequence) -> DataFrame:
     """The first row of each group under `order`, every column kept.
 

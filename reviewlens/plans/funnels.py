@@ -26,7 +26,6 @@ from reviewlens.params import NEW, OLD, RunParams
 from reviewlens.plans.lifecycle import is_eligible, is_rejected
 from reviewlens.plans.reports import (
     label_shops,
-    new_merchants,
     sold_products,
     with_familiarity,
 )
@@ -181,7 +180,7 @@ def category_gap_by_day(lifecycle: DataFrame, goods_catalog: DataFrame,
                              & F.col("fst_pt").between(params.start_day, params.end_day)) \
         .select(F.col("fst_pt").alias("day"), "mall_id", "fst_cate_id",
                 F.col("fst_channel").alias("channel")) \
-        .withColumn("prev_day", F.date_sub(F.to_date("day"), 1).cast("string"))
+        .withColumn("prev_day", F.date_sub(F.try_to_date("day"), 1).cast("string"))
     cat_days = goods_catalog.select(F.col("pt").alias("prev_day")).distinct()
     failed = failed.join(cat_days, "prev_day", "left_semi")
     on_sale = goods_catalog.where(F.col("is_avlb_buy") == 1) \

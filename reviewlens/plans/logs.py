@@ -26,7 +26,7 @@ from reviewlens.sources.tables import scan_partition_range
 
 
 def distinct_submissions(log: DataFrame) -> DataFrame:
-    """One row per submission_id; copies are identical, the earliest landed is kept."""
+    """One row per submission_id; copies are identical, any one is kept."""
     return log.dropDuplicates(["submission_id"])
 
 

@@ -25,15 +25,15 @@ STRICT = "strict"
 NORMALIZED = "normalized"
 
 
-def candidate_rows(sequenced: DataFrame, first_day: str, last_day: str) -> DataFrame:
-    """Sequenced rows of products not live, submitted (UTC) from first_day to last_day.
+def candidate_rows(log: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Log rows of products not live, submitted (UTC) from first_day to last_day.
 
     The bounds are epoch seconds on the raw column, so Parquet can skip row
     groups by their statistics.
     """
     lo = unix_day(first_day) * SECONDS_PER_DAY
     hi = (unix_day(last_day) + 1) * SECONDS_PER_DAY
-    return (sequenced.where((F.col("is_shop") == 0)
+    return (log.where((F.col("is_shop") == 0)
                             & (F.col("sbmt_time") >= lo) & (F.col("sbmt_time") < hi))
                      .withColumn("cday", epoch_unix_day("sbmt_time")))
 
@@ -45,7 +45,7 @@ def _latest_by_day(cands: DataFrame, key: str, key_expr: Column) -> DataFrame:
                  .agg(F.max("sbmt_time").alias("last_sbmt")))
 
 
-def relisting_offsets(anchors: DataFrame, sequenced: DataFrame, first_day: str,
+def relisting_offsets(anchors: DataFrame, log: DataFrame, first_day: str,
                       last_day: str, max_days: int, title_rule: str = STRICT,
                       anchor_day: Column | None = None) -> DataFrame:
     """Per anchor, the first window day (0 = the anchor's day) with a hit.
@@ -56,7 +56,7 @@ def relisting_offsets(anchors: DataFrame, sequenced: DataFrame, first_day: str,
     used by the as-written title measure).  NULL means no hit within
     max_days.  anchor_day defaults to the day of the anchor's review.
     """
-    cands = candidate_rows(sequenced, first_day, last_day)
+    cands = candidate_rows(log, first_day, last_day)
     if title_rule == NORMALIZED:
         cand_title = normalized_title(F.col("goods_name"))
         anchor_title = normalized_title(F.col("goods_name"))
@@ -101,7 +101,7 @@ def _shop_counts(cat_hit: Column, title_hit: Column):
             count_if(shop & title_hit).alias("same_title_shop_cnt")]
 
 
-def relisting_report(anchors: DataFrame, sequenced: DataFrame, params: RunParams,
+def relisting_report(anchors: DataFrame, log: DataFrame, params: RunParams,
                      title_rule: str = AS_WRITTEN) -> DataFrame:
     """Anchor shops per channel (with a TOTAL) that listed the same category
     or title within followup_days calendar days of the cohort day.
@@ -112,7 +112,7 @@ def relisting_report(anchors: DataFrame, sequenced: DataFrame, params: RunParams
     "normalized" is strict on titles normalised for case, width and spaces.
     """
     last_day = _day_after(params.cohort_day, params.followup_days - 1)
-    offs = relisting_offsets(anchors, sequenced, params.cohort_day, last_day,
+    offs = relisting_offsets(anchors, log, params.cohort_day, last_day,
                              params.followup_days, title_rule,
                              anchor_day=F.lit(unix_day(params.cohort_day)))
     cat_hit, title_hit = hit_columns(params.followup_days, title_rule)
@@ -120,11 +120,11 @@ def relisting_report(anchors: DataFrame, sequenced: DataFrame, params: RunParams
         .orderBy("channel")
 
 
-def relisting_by_window_length(anchors: DataFrame, sequenced: DataFrame, params: RunParams,
+def relisting_by_window_length(anchors: DataFrame, log: DataFrame, params: RunParams,
                                max_days: int = 7) -> DataFrame:
     """Strict relisting counts for windows of 1 to max_days days from the cohort day."""
     last_day = _day_after(params.cohort_day, max_days - 1)
-    offs = relisting_offsets(anchors, sequenced, params.cohort_day, last_day, max_days,
+    offs = relisting_offsets(anchors, log, params.cohort_day, last_day, max_days,
                              STRICT, anchor_day=F.lit(unix_day(params.cohort_day)))
     per_len = offs.withColumn("window_days", F.explode(F.sequence(F.lit(1), F.lit(max_days))))
     cat_hit, title_hit = hit_columns(F.col("window_days"), STRICT)
@@ -132,23 +132,23 @@ def relisting_by_window_length(anchors: DataFrame, sequenced: DataFrame, params:
         .orderBy("window_days", "channel")
 
 
-def relisting_by_cohort_day(day_anchors: DataFrame, sequenced: DataFrame, params: RunParams,
+def relisting_by_cohort_day(day_anchors: DataFrame, log: DataFrame, params: RunParams,
                             window_days: int = 3) -> DataFrame:
     """Strict relisting counts for the anchors of every cohort day of the period."""
     last_day = _day_after(params.end_day, window_days - 1)
-    offs = relisting_offsets(day_anchors, sequenced, params.start_day, last_day, window_days,
-                             STRICT, anchor_day=F.unix_date(F.to_date(F.col("day"))))
+    offs = relisting_offsets(day_anchors, log, params.start_day, last_day, window_days,
+                             STRICT, anchor_day=F.unix_date(F.try_to_date(F.col("day"))))
     cat_hit, title_hit = hit_columns(window_days, STRICT)
     return rollup_labeled(offs, ["day"], "channel", _shop_counts(cat_hit, title_hit)) \
         .orderBy("day", "channel")
 
 
-def relisting_by_category_familiarity(anchors: DataFrame, sequenced: DataFrame,
+def relisting_by_category_familiarity(anchors: DataFrame, log: DataFrame,
                                       goods_catalog: DataFrame, params: RunParams) -> DataFrame:
     """Anchors and same-category relistings, split by whether the shop had the
     anchor's category on sale on catalog_day."""
     last_day = _day_after(params.cohort_day, params.followup_days - 1)
-    offs = relisting_offsets(anchors, sequenced, params.cohort_day, last_day,
+    offs = relisting_offsets(anchors, log, params.cohort_day, last_day,
                              params.followup_days, STRICT,
                              anchor_day=F.lit(unix_day(params.cohort_day)))
     fam = with_familiarity(offs.withColumnRenamed("cate_id", "fst_cate_id"), goods_catalog,

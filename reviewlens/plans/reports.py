@@ -38,14 +38,6 @@ def sold_products(goods_sales: DataFrame, params: RunParams) -> DataFrame:
         .where(F.col("ordr_crt_ordr_cnt_std") > 0).select("goods_id").distinct()
 
 
-def with_merchant_type(df: DataFrame, mall_profile: DataFrame, params: RunParams) -> DataFrame:
-    """Label each row NEW or OLD; a shop without a readable profile time is OLD."""
-    flagged = flag_membership(df, new_merchants(mall_profile, params), [("mall_id", "mall_id")],
-                              "_is_new")
-    return flagged.withColumn("merchant_type", F.when(F.col("_is_new"), NEW).otherwise(OLD)) \
-                  .drop("_is_new")
-
-
 def with_sold(df: DataFrame, goods_sales: DataFrame, params: RunParams) -> DataFrame:
     return flag_membership(df, sold_products(goods_sales, params), [("goods_id", "goods_id")],
                            "sold")

@@ -46,21 +46,38 @@ def quarantine_rows(log: DataFrame) -> DataFrame:
     return one_per_submission(bad).select("submission_id", "pt", "reason")
 
 
+def _replace_days(rows: DataFrame, path: str, days: list[str] | None) -> None:
+    """Write the days' partitions; those left without rows are overwritten with none.
+
+    Dynamic partition overwrite alone would keep the old rows of such days.
+    """
+    spark = rows.sparkSession
+    emptied: list[str] = []
+    if path_exists(spark, path):
+        stored = spark.read.schema("pt string").parquet(path).select("pt").distinct()
+        stored = stored.where(F.col("pt").isin(days)) if days else stored
+        emptied = [r.pt for r in stored.join(rows.select("pt").distinct(), "pt", "left_anti").collect()]
+    write_partitioned(rows, path)
+    for day in emptied:
+        rows.where(F.lit(False)).drop("pt").write.mode("overwrite").parquet(f"{path}/pt={day}")
+
+
 def ingest_submission_log(spark: SparkSession, raw_path: str, clean_path: str,
                           quarantine_path: str, days: list[str] | None = None) -> DataFrame:
     """Load raw day partitions, write clean and quarantined rows, return the clean table.
 
     With `days`, only those partitions are read and replaced; a submission
-    already present in an earlier clean partition is not written again.
+    already present in any other clean partition is not written again.  A
+    processed day that no longer has rows is emptied in the stored table.
     """
     raw = read_table(spark, raw_path, schemas.SUBMISSIONS)
     if days:
         raw = raw.where(F.col("pt").isin(days))
     clean = clean_rows(raw)
     if days and path_exists(spark, clean_path):
-        earlier = read_table(spark, clean_path, schemas.SUBMISSIONS) \
-            .where(F.col("pt") < min(days)).select("submission_id")
-        clean = clean.join(earlier, "submission_id", "left_anti").select(*SUBMISSION_COLUMNS)
-    write_partitioned(clean, clean_path)
-    write_partitioned(quarantine_rows(raw), quarantine_path)
+        elsewhere = read_table(spark, clean_path, schemas.SUBMISSIONS) \
+            .where(~F.col("pt").isin(days)).select("submission_id")
+        clean = clean.join(elsewhere, "submission_id", "left_anti").select(*SUBMISSION_COLUMNS)
+    _replace_days(clean, clean_path, days)
+    _replace_days(quarantine_rows(raw), quarantine_path, days)
     return read_table(spark, clean_path, schemas.SUBMISSIONS).select(*SUBMISSION_COLUMNS)

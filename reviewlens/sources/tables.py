@@ -8,7 +8,6 @@ filters for single Parquet files.
 
 from __future__ import annotations
 
-import os
 import uuid
 from dataclasses import dataclass
 
@@ -33,12 +32,10 @@ def scan_snapshot(df: DataFrame, day: str) -> DataFrame:
     return df.where(F.col("pt") == F.lit(day))
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """`name.parquet` under data_dir when it exists, else a folder called `name`."""
-    p = os.path.join(data_dir, f"{name}.parquet")
-    if "://" in data_dir or os.path.exists(p):
-        return p
-    return os.path.join(data_dir, name)
+    p = f"{data_dir.rstrip('/')}/{name}.parquet"
+    return p if path_exists(spark, p) else f"{data_dir.rstrip('/')}/{name}"
 
 
 @dataclass(frozen=True)
@@ -54,7 +51,7 @@ class Inputs:
 
 def load_inputs(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Inputs:
     """Lazily read the five inputs stored under data_dir."""
-    return Inputs(**{name: read_table(spark, table_path(data_dir, name), schema, fmt)
+    return Inputs(**{name: read_table(spark, table_path(spark, data_dir, name), schema, fmt)
                      for name, schema in schemas.BY_TABLE.items()})
 
 
@@ -92,6 +89,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote itself."""
     fs, p = _hadoop_path(spark, path)

@@ -10,14 +10,13 @@ with a processing-time trigger, or to the end of what has landed with
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens import schemas
 from reviewlens.functions.expressions import channel_of, epoch_day, epoch_hour_text
+from reviewlens.sources.tables import is_file
 from reviewlens.streaming.sinks import KeyedTable
 
 SUBMISSION_COLUMNS = [f.name for f in schemas.SUBMISSIONS.fields]
@@ -25,7 +24,7 @@ SUBMISSION_COLUMNS = [f.name for f in schemas.SUBMISSIONS.fields]
 
 def landed_log(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The submission log as a stream of landed files (a folder or one file)."""
-    if os.path.isfile(path):
+    if is_file(spark, path):
         # A file stream needs a folder or a glob; a one-character class makes
         # the glob match exactly this file.
         path = path[:-1] + "[" + path[-1] + "]"

@@ -29,7 +29,8 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame) -> None:
         ensure_checkpoint_dir(self.spark)
-        changes = changes.withColumn("_bucket", self._bucket())
+        # Stored first: the branches below would each run the stream's aggregate again.
+        changes = changes.withColumn("_bucket", self._bucket()).checkpoint(eager=True)
         if path_exists(self.spark, self.path):
             touched = changes.select("_bucket").distinct()
             old = self.spark.read.parquet(self.path).join(touched, "_bucket", "left_semi")

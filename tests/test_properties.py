@@ -4,7 +4,6 @@ union-find, and stored or streamed state against fresh batch results."""
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
