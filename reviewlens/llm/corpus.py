@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.sources.tables import scratch_root, unique_name
 
-TEXT_BYTES_AT_ONCE = 2_000_000
+TEXT_BYTES_AT_ONCE = 1_000_000
 BROADCAST_ROWS = 300_000
 
 

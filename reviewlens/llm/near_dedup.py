@@ -74,7 +74,7 @@ def order_keys(found: np.ndarray, tables: int = TABLES, length: int = LENGTH) ->
         rng = np.random.default_rng(11)
         factors = rng.integers(1, 2**63, tables, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         masks = rng.integers(0, 2**63, tables, dtype=np.uint64)
-        at_once = max(1, 2_000_000 // len(found))
+        at_once = max(1, 1_000_000 // len(found))
         picked = np.sort(np.concatenate([
             np.argpartition((found ^ masks[a:a + at_once, None]) * factors[a:a + at_once, None], length, axis=1)[:, :length]
             for a in range(0, tables, at_once)]), axis=1)

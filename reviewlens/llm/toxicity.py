@@ -63,10 +63,20 @@ def ngram_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return (np.concatenate(found) >> np.uint64(32)).astype(np.uint32), np.concatenate(owner)
 
 
+def _frequent(rows: list[np.ndarray], least: int, parts: int = 16) -> np.ndarray:
+    """The features that at least `least` rows have, in order; counted in parts of the hash range to save memory."""
+    edges = np.arange(parts + 1, dtype=np.uint64) << np.uint64(28)
+    cuts = [np.searchsorted(row, edges) for row in rows]
+    found = []
+    for k in range(parts):
+        values, counts = np.unique(np.concatenate([row[c[k]:c[k + 1]] for row, c in zip(rows, cuts)]), return_counts=True)
+        found.append(values[counts >= least])
+    return np.concatenate(found)
+
+
 def fit_rows(rows: list[np.ndarray], labels: np.ndarray, settings: FTRL) -> tuple[np.ndarray, np.ndarray, float]:
     """One FTRL-proximal fit over feature lists; returns features, their weights and the intercept."""
-    values, counts = np.unique(np.concatenate(rows), return_counts=True)
-    known = values[counts >= settings.least_documents]
+    known = _frequent(rows, settings.least_documents)
     slots = []
     for row in rows:
         at = np.searchsorted(known, row)

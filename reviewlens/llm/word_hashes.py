@@ -54,6 +54,6 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts = np.flatnonzero(start)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), starts
-    power, inverse = _powers(max(22, int(len(data)).bit_length()))
+    power, inverse = _powers(max(20, int(len(data)).bit_length()))
     values *= power[:len(data)]
     return mixed(np.add.reduceat(values, starts) * inverse[starts]), np.searchsorted(starts, offsets), starts
