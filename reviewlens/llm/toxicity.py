@@ -81,7 +81,7 @@ def fit_rows(rows: list[np.ndarray], labels: np.ndarray, settings: FTRL) -> tupl
     for row in rows:
         at = np.searchsorted(known, row)
         at[at == len(known)] = 0
-        slots.append(np.append(at[known[at] == row] if len(known) else at[:0], len(known)))
+        slots.append(np.append(at[known[at] == row] if len(known) else at[:0], len(known)).astype(np.int32))
     z, n = np.zeros(len(known) + 1), np.zeros(len(known) + 1)
     l1 = np.append(np.full(len(known), settings.l1), 0.0)
 
