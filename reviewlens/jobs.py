@@ -10,11 +10,12 @@ own RunParams to run another period.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlens.params import RunParams
-from reviewlens.plans import (followup, funnels, lifecycle, logs, relisting, reports, scoring,
-                              snapshots)
-from reviewlens.sources.tables import load_inputs, scan_partition_range
+from reviewlens.plans import (followup, funnels, lifecycle, logs, relisting, reports,
+                              score_checks, scoring, snapshots)
+from reviewlens.sources.tables import load_inputs, scan_partition_range, scratch_root, unique_name
 
 DEFAULT = RunParams()
 
@@ -313,7 +314,6 @@ def _job_dir(spark: SparkSession, job: str) -> str:
     run from here always starts from nothing, so its result never depends on
     an earlier call.
     """
-    from reviewlens.sources.tables import scratch_root, unique_name
     return f"{scratch_root(spark)}/reviewlens/{job}/{unique_name('run')}"
 
 
@@ -385,7 +385,6 @@ def title_shop_clusters(spark: SparkSession, data_dir: str, params: RunParams =
 
 def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
     """Fresh output and checkpoint folders for one run of a streaming job."""
-    from reviewlens.sources.tables import scratch_root, unique_name
     base = f"{scratch_root(spark)}/reviewlens/{job}/{unique_name('run')}"
     return f"{base}/out", f"{base}/checkpoint"
 
@@ -459,3 +458,27 @@ def resubmission_propensity(spark: SparkSession, data_dir: str,
     """Chance each first-time rejected product is submitted again."""
     _, life = _lifecycle(spark, data_dir, params)
     return scoring.resubmission_propensity(life, scoring.held_out_products())
+
+
+def category_suggestion_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out submissions per filed and suggested category, to find categories that get mixed up."""
+    inp = load_inputs(spark, data_dir)
+    return score_checks.category_confusion(
+        scoring.filed_and_suggested(inp.submissions, scoring.held_out_products()))
+
+
+def risk_score_calibration(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT,
+                           history: str | None = None) -> DataFrame:
+    """Mean score against observed rate per decile of both risk scores, on held-out products.
+
+    The run's rows join those of earlier run dates in the folder `history`;
+    without one the run starts a history of its own.
+    """
+    _, life = _lifecycle(spark, data_dir, params)
+    held_out = scoring.held_out_products()
+    checks = [score_checks.score_deciles(outcomes(life, held_out).where(held_out))
+              .withColumn("score_name", F.lit(name)).withColumn("run_date", F.lit(params.run_date))
+              for name, outcomes in (("first_rejection_risk", scoring.first_rejection_outcomes),
+                                     ("resubmission_propensity", scoring.resubmission_outcomes))]
+    return score_checks.add_to_history(checks[0].unionByName(checks[1]),
+                                       history or f"{scratch_root(spark)}/{unique_name('score_history')}")

@@ -44,7 +44,13 @@ def held_out_products(buckets: int = 5) -> Column:
 
 def category_from_title(submissions: DataFrame, held_out: Column,
                         alpha: float = 0.1) -> DataFrame:
-    """(submission_id, goods_id, predicted_cate_id) for each held-out submission.
+    """(submission_id, goods_id, predicted_cate_id) for each held-out submission."""
+    return filed_and_suggested(submissions, held_out, alpha).drop("cate_id")
+
+
+def filed_and_suggested(submissions: DataFrame, held_out: Column,
+                        alpha: float = 0.1) -> DataFrame:
+    """As category_from_title, with the category that the shop filed as cate_id.
 
     The score of category c for a title with k distinct known tokens is
 
@@ -91,7 +97,7 @@ def category_from_title(submissions: DataFrame, held_out: Column,
     # scored once, under a numeric id fixed by the checkpoint.  With the
     # titles partitioned by that id, the per-(title, category) sums need no
     # further shuffle whenever the token counts are small enough to broadcast.
-    test = rows.where(F.col("held_out")).select("submission_id", "goods_id", "goods_name")
+    test = rows.where(F.col("held_out")).select("submission_id", "goods_id", "cate_id", "goods_name")
     titles = (test.select("goods_name").distinct()
               .withColumn("title_id", F.monotonically_increasing_id())
               .repartition("title_id")
@@ -133,14 +139,15 @@ def category_from_title(submissions: DataFrame, held_out: Column,
                  .select("goods_name",
                          (-F.greatest(F.col("evidenced"), F.col("prior_best")).getField("neg"))
                          .cast("bigint").alias("predicted_cate_id")))
-    return test.join(predicted, "goods_name").select("submission_id", "goods_id", "predicted_cate_id")
+    return test.join(predicted, "goods_name") \
+        .select("submission_id", "goods_id", "cate_id", "predicted_cate_id")
 
 
 # ------------------------------------------------------------------- scoring
 
 def _fit_and_score(df: DataFrame, features: Sequence[str], label: str, fitted: str,
                    keys: Sequence[str], reg: float = 1e-3) -> DataFrame:
-    """Fit a logistic regression on the fitted rows; score every row."""
+    """Fit a logistic regression on the fitted rows; (keys, score, event) of every row."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     table = (VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
@@ -150,7 +157,8 @@ def _fit_and_score(df: DataFrame, features: Sequence[str], label: str, fitted: s
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
                                maxIter=100, standardization=True).fit(table.where(F.col(fitted)))
     scored = model.transform(table)
-    return scored.select(*keys, vector_to_array("probability")[1].alias("score"))
+    return scored.select(*keys, vector_to_array("probability")[1].alias("score"),
+                         F.col("label").cast("int").alias("event"))
 
 
 def _token_evidence(df: DataFrame, title: str, label: str, fitted: str, fold: str,
@@ -169,7 +177,12 @@ def _token_evidence(df: DataFrame, title: str, label: str, fitted: str, fold: st
 
 
 def first_rejection_risk(life: DataFrame, held_out: Column) -> DataFrame:
-    """(mall_id, goods_id, score): chance the first review rejects the product.
+    """(mall_id, goods_id, score): chance the first review rejects the product."""
+    return first_rejection_outcomes(life, held_out).drop("event")
+
+
+def first_rejection_outcomes(life: DataFrame, held_out: Column) -> DataFrame:
+    """As first_rejection_risk, with event 1 where the first review did reject the product.
 
     Uses only what is known before that review: the first title, category
     and channel.
@@ -215,7 +228,12 @@ def _shop_history(life: DataFrame, fitted: Column) -> DataFrame:
 
 
 def resubmission_propensity(life: DataFrame, held_out: Column) -> DataFrame:
-    """(mall_id, goods_id, score): chance a first-time rejected product is submitted again.
+    """(mall_id, goods_id, score): chance a first-time rejected product is submitted again."""
+    return resubmission_outcomes(life, held_out).drop("event")
+
+
+def resubmission_outcomes(life: DataFrame, held_out: Column) -> DataFrame:
+    """As resubmission_propensity, with event 1 where the shop did submit the product again.
 
     Features are the first attempt's channel, category and title, and the
     shop's record on earlier days: how many products it submitted, how many
