@@ -67,13 +67,6 @@ def category_gap_report(spark: SparkSession, data_dir: str,
     return reports.category_gap_report(life, inp.goods_catalog, params)
 
 
-def _anchors_and_log(spark: SparkSession, data_dir: str, params: RunParams):
-    inp = load_inputs(spark, data_dir)
-    seq = _sequenced(inp, params)
-    life = lifecycle.lifecycle_from_inputs(inp.submissions, inp.mall_flags, params)
-    return inp, lifecycle.abandonment_anchors(life, params.cohort_day), seq
-
-
 def _anchors_and_raw_log(spark: SparkSession, data_dir: str, params: RunParams):
     """Anchors and the period's log as it landed.
 
@@ -124,20 +117,20 @@ def relisting_by_category_familiarity(spark: SparkSession, data_dir: str,
 
 def followup_trail_report(spark: SparkSession, data_dir: str,
                           params: RunParams = DEFAULT) -> DataFrame:
-    _, anchors, seq = _anchors_and_log(spark, data_dir, params)
-    return followup.followup_trail(anchors, seq, params)
+    _, anchors, log = _anchors_and_raw_log(spark, data_dir, params)
+    return followup.followup_trail(anchors, log, params)
 
 
 def followup_trail_keep_unmatched(spark: SparkSession, data_dir: str,
                                   params: RunParams = DEFAULT) -> DataFrame:
-    _, anchors, seq = _anchors_and_log(spark, data_dir, params)
-    return followup.followup_trail(anchors, seq, params, keep_unmatched=True)
+    _, anchors, log = _anchors_and_raw_log(spark, data_dir, params)
+    return followup.followup_trail(anchors, log, params, keep_unmatched=True)
 
 
 def followup_trail_all_anchors(spark: SparkSession, data_dir: str,
                                params: RunParams = DEFAULT) -> DataFrame:
-    _, anchors, seq = _anchors_and_log(spark, data_dir, params)
-    return followup.followup_trail(anchors, seq, params, sampled=False)
+    _, anchors, log = _anchors_and_raw_log(spark, data_dir, params)
+    return followup.followup_trail(anchors, log, params, sampled=False)
 
 
 def funnel_by_category(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
@@ -343,8 +336,7 @@ def lifecycle_daily_upsert(spark: SparkSession, data_dir: str,
     run when given the same folder again."""
     from reviewlens.plans.upsert import LifecycleStore
     inp = load_inputs(spark, data_dir)
-    store = LifecycleStore(spark, _job_dir(spark, "lifecycle_upsert"), inp.mall_flags, params,
-                           buckets=16)
+    store = LifecycleStore(spark, _job_dir(spark, "lifecycle_upsert"), inp.mall_flags, params)
     store.merge_days(inp.submissions, params.period_days())
     return store.lifecycle()
 
@@ -389,17 +381,23 @@ def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def _stream_to_end(spark: SparkSession, data_dir: str, job: str, start, schema: str) -> DataFrame:
-    """Run a stream over everything landed; the table it wrote, empty if it had nothing to write."""
-    from reviewlens.sources.tables import table_path
+def _stream_to_end(spark: SparkSession, data_dir: str, job: str, start, schema: str,
+                   keys: list[str] | None = None) -> DataFrame:
+    """Run a stream over everything landed; the table it wrote, empty if it had nothing to write.
+
+    `keys` are those of a table kept current by key; without them it is append-only.
+    """
+    from reviewlens.sources.tables import path_exists, table_path
     from reviewlens.streaming import jobs as sj
+    from reviewlens.streaming.sinks import KeyedTable
     out, ckpt = _stream_dirs(spark, job)
     stream = sj.landed_log(spark, table_path(spark, data_dir, "submissions"))
     sj.run_available(start(stream, out, ckpt))
-    from reviewlens.sources.tables import path_exists
+    empty = spark.createDataFrame([], schema)
     if not path_exists(spark, out):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(out).select(*spark.createDataFrame([], schema).columns)
+        return empty
+    rows = KeyedTable(spark, out, keys).read() if keys else spark.read.parquet(out)
+    return rows.select(*empty.columns)
 
 
 def stream_dedup_submissions(spark: SparkSession, data_dir: str,
@@ -416,28 +414,29 @@ def stream_product_lifecycle(spark: SparkSession, data_dir: str,
     return _stream_to_end(spark, data_dir, "stream_lifecycle", sj.start_product_lifecycle,
                           "goods_id bigint, attempts bigint, fst_mall_id bigint, fst_check_status int, "
                           "fst_sbmt_time bigint, lst_mall_id bigint, lst_check_status int, "
-                          "lst_checked_time bigint")
+                          "lst_checked_time bigint", sj.PRODUCT_KEY)
 
 
 def stream_hourly_review_counts(spark: SparkSession, data_dir: str,
                                 params: RunParams = DEFAULT) -> DataFrame:
     from reviewlens.streaming import jobs as sj
     return _stream_to_end(spark, data_dir, "stream_hourly", sj.start_hourly_review_counts,
-                          "window_start string, channel string, status int, reviews bigint")
+                          "window_start string, channel string, status int, reviews bigint",
+                          sj.HOURLY_KEY)
 
 
 def stream_shop_rejection_alerts(spark: SparkSession, data_dir: str,
                                  params: RunParams = DEFAULT) -> DataFrame:
     from reviewlens.streaming import jobs as sj
     return _stream_to_end(spark, data_dir, "stream_alerts", sj.start_shop_rejection_alerts,
-                          "mall_id bigint, day string, rejected bigint")
+                          "mall_id bigint, day string, rejected bigint", sj.ALERT_KEY)
 
 
 def stream_pending_backlog(spark: SparkSession, data_dir: str,
                            params: RunParams = DEFAULT) -> DataFrame:
     from reviewlens.streaming import jobs as sj
     return _stream_to_end(spark, data_dir, "stream_backlog", sj.start_pending_backlog,
-                          "channel string, open_cnt bigint, oldest_sbmt_time bigint")
+                          "channel string, open_cnt bigint, oldest_sbmt_time bigint", sj.BACKLOG_KEY)
 
 
 def category_from_title(spark: SparkSession, data_dir: str) -> DataFrame:

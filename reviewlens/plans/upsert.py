@@ -1,30 +1,31 @@
 """A stored product lifecycle table kept current one landed day at a time.
 
-Spark has no MERGE for plain Parquet, so the state is two tables under one
-folder:
+Spark has no MERGE for plain Parquet, so the state is three append-only tables
+under one folder:
 
-- the log, append-only, one partition per merged day (`landed=<day>`).  A
-  merge writes only its own day's rows, so old days are never rewritten,
-  and merging a day again overwrites exactly that day's partition;
-- the lifecycle, split into buckets by a hash of goods_id.  A product's
+- the log, one partition per landed day;
+- the lifecycle, one partition per merge (`version=<n>`).  A product's
   lifecycle depends on all of its rows (a late row may become its first
-  attempt), so a merge recomputes every product in the buckets its day
-  touches from their log rows, and overwrites only those buckets.
-
-The log is read and the lifecycle written, never the same files, so no
-lineage cut is needed.  Repeated deliveries are dropped while ranking, so
-the result equals a fresh computation.  Progress is a small table of merged
-days, appended after each day's buckets are committed; a restart resumes
-with the first unmerged day.
+  attempt), so a merge recomputes the products of its day from their log rows
+  and appends them.  Reading takes each product's latest version;
+- the merges, one row each, appended last.  A version that is not listed there
+  does not count, and the next merge overwrites it, so a stop at any point
+  loses one merge at most and never shows half of one.
+
+A merge shuffles and writes the products of its day, whatever the size of the
+log and of the lifecycle; of the log it reads the columns of merged days.
+Excluded shops are left out on reading, so the store needs no rewrite when the
+flags change.  A store has one writer at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens import schemas
+from reviewlens.functions.expressions import channel_of
 from reviewlens.operators.joins import exclude_keys
 from reviewlens.params import RunParams
 from reviewlens.plans.lifecycle import (
@@ -33,20 +34,21 @@ from reviewlens.plans.lifecycle import (
     excluded_shops,
     rank_attempts,
 )
-from reviewlens.functions.expressions import channel_of
 from reviewlens.sources.tables import path_exists
 
+MERGES_SCHEMA = "pt string, version int"
+
 
 class LifecycleStore:
-    """An append-only log by merged day and lifecycle buckets by goods_id, under state_dir."""
+    """The log by landed day and lifecycles by merge, under state_dir."""
 
     def __init__(self, spark: SparkSession, state_dir: str, mall_flags: DataFrame,
-                 params: RunParams = RunParams(), buckets: int = 64):
+                 params: RunParams = RunParams()):
         self.spark = spark
         self.root = state_dir.rstrip("/")
         self.mall_flags = mall_flags
         self.params = params
-        self.buckets = buckets
+        self._finished: list[tuple[str, int]] | None = None
 
     @property
     def log_path(self) -> str:
@@ -57,46 +59,43 @@ class LifecycleStore:
         return f"{self.root}/lifecycle"
 
     @property
-    def progress_path(self) -> str:
-        return f"{self.root}/merged_days"
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("goods_id"), F.lit(self.buckets)).cast("int")
+    def merges_path(self) -> str:
+        return f"{self.root}/merges"
+
+    def _merges(self) -> list[tuple[str, int]]:
+        """(day, version) of every finished merge: one small row a day, read once for each store object."""
+        if self._finished is None:
+            self._finished = []
+            if path_exists(self.spark, self.merges_path):
+                rows = self.spark.read.schema(MERGES_SCHEMA).parquet(self.merges_path).collect()
+                self._finished = [tuple(r) for r in rows]
+        return self._finished
 
     def merged_days(self) -> list[str]:
-        if not path_exists(self.spark, self.progress_path):
-            return []
-        rows = self.spark.read.parquet(self.progress_path).select("pt").distinct().collect()
-        return sorted(r.pt for r in rows)
+        return sorted({day for day, _ in self._merges()})
 
     def merge_day(self, day_rows: DataFrame, day: str) -> None:
         """Merge one landed day (the raw rows whose pt is day).
 
-        The touched buckets' log rows are partitioned once by bucket;
-        deduplication, ranking and collapsing all reuse that partitioning,
-        and each bucket is written as one file.
+        A day may be merged again, also with rows added; rows once merged are
+        not taken back.
         """
+        merges = self._merges()
+        version = max((v for _, v in merges), default=0) + 1
         cols = [f.name for f in schemas.SUBMISSIONS.fields]
-        (day_rows.select(*cols).withColumn("landed", F.lit(day))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("landed").parquet(self.log_path))
-        if path_exists(self.spark, self.log_path):
-            log = (self.spark.read.schema(_log_schema()).parquet(self.log_path)
-                   .withColumn("bucket", self._bucket()))
-            touched = log.where(F.col("landed") == day).select("bucket").distinct()
-            rows = log.join(touched, "bucket", "left_semi").select(*cols, "bucket")
-            ranked = rank_attempts(rows.repartition(self.buckets, "bucket"), ("bucket",))
-            life = collapse_attempts(ranked, F.col("src"), ("bucket",))
-            life = life.withColumn("fst_channel", channel_of("fst_channel"))
-            life = exclude_keys(life, excluded_shops(self.mall_flags, self.params.run_date),
-                                ["mall_id"])
-            self._overwrite(life.select(*LIFECYCLE_COLUMNS, "bucket"), self.lifecycle_path)
-        self.spark.createDataFrame([(day,)], "pt string").write.mode("append") \
-            .parquet(self.progress_path)
-
-    def _overwrite(self, df: DataFrame, path: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("bucket").parquet(path))
+        day_rows.select(*cols).write.mode("overwrite").parquet(f"{self.log_path}/landed={day}")
+        log = (self.spark.read.schema(_with_field(schemas.SUBMISSIONS, "landed", T.StringType()))
+               .parquet(self.log_path)
+               .where(F.col("landed").isin(sorted({day, *(d for d, _ in merges)}))))
+        touched = log.where(F.col("landed") == day).select("goods_id").distinct()
+        rows = log.join(touched, "goods_id", "left_semi").select(*cols)
+        life = collapse_attempts(rank_attempts(rows), F.col("src")) \
+            .withColumn("fst_channel", channel_of("fst_channel"))
+        life.select(*LIFECYCLE_COLUMNS).write.mode("overwrite") \
+            .parquet(f"{self.lifecycle_path}/version={version}")
+        self.spark.range(1).coalesce(1).select(F.lit(day).alias("pt"), F.lit(version).alias("version")) \
+            .write.mode("append").parquet(self.merges_path)
+        merges.append((day, version))
 
     def merge_days(self, submissions: DataFrame, days: list[str]) -> None:
         """Merge the given days in ascending order, skipping days already merged."""
@@ -106,15 +105,17 @@ class LifecycleStore:
                 self.merge_day(submissions.where(F.col("pt") == day), day)
 
     def lifecycle(self) -> DataFrame:
-        if not path_exists(self.spark, self.lifecycle_path):
+        """Each product's rows of the latest merge that held it, without excluded shops."""
+        versions = [v for _, v in self._merges()]
+        if not versions:
             return self.spark.createDataFrame([], schemas.LIFECYCLE)
-        return self.spark.read.schema(_lifecycle_schema()).parquet(self.lifecycle_path) \
-            .select(*LIFECYCLE_COLUMNS)
-
-
-def _log_schema() -> T.StructType:
-    return T.StructType(schemas.SUBMISSIONS.fields + [T.StructField("landed", T.StringType())])
+        stored = (self.spark.read.schema(_with_field(schemas.LIFECYCLE, "version", T.IntegerType()))
+                  .parquet(self.lifecycle_path).where(F.col("version") <= max(versions)))
+        latest = F.max("version").over(Window.partitionBy("goods_id"))
+        rows = stored.withColumn("_latest", latest).where(F.col("version") == F.col("_latest"))
+        return exclude_keys(rows.select(*LIFECYCLE_COLUMNS),
+                            excluded_shops(self.mall_flags, self.params.run_date), ["mall_id"])
 
 
-def _lifecycle_schema() -> T.StructType:
-    return T.StructType(schemas.LIFECYCLE.fields + [T.StructField("bucket", T.IntegerType())])
+def _with_field(schema: T.StructType, name: str, kind: T.DataType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(name, kind)])

@@ -21,6 +21,15 @@ from reviewlens.streaming.sinks import KeyedTable
 
 SUBMISSION_COLUMNS = [f.name for f in schemas.SUBMISSIONS.fields]
 
+# Keys of the tables that the aggregating streams keep current.
+PRODUCT_KEY = ["goods_id"]
+HOURLY_KEY = ["window_start", "channel", "status"]
+ALERT_KEY = ["mall_id", "day"]
+BACKLOG_KEY = ["channel"]
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def landed_log(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The submission log as a stream of landed files (a folder or one file)."""
@@ -45,9 +54,17 @@ def run_available(query: StreamingQuery) -> None:
 
 
 def _start(df: DataFrame, checkpoint: str, once: bool, sink) -> StreamingQuery:
+    """Start a stream whose state lies in RocksDB: ids are kept for ever, so
+    they must not have to fit in the executors' memory."""
     w = df.writeStream.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="1 minute")
-    return sink(w).start()
+    conf = df.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return sink(w).start()
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def start_dedup(stream: DataFrame, out_path: str, checkpoint: str,
@@ -59,8 +76,8 @@ def start_dedup(stream: DataFrame, out_path: str, checkpoint: str,
 
 
 def _start_keyed(agg: DataFrame, table: KeyedTable, checkpoint: str, once: bool) -> StreamingQuery:
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(batch)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch, batch_id)
     return _start(agg, checkpoint, once, lambda w: w.outputMode("update").foreachBatch(write))
 
 
@@ -115,14 +132,14 @@ def pending_backlog(stream: DataFrame) -> DataFrame:
 def start_product_lifecycle(stream: DataFrame, out_path: str, checkpoint: str,
                             once: bool = True) -> StreamingQuery:
     spark = stream.sparkSession
-    return _start_keyed(product_state(stream), KeyedTable(spark, out_path, ["goods_id"]),
+    return _start_keyed(product_state(stream), KeyedTable(spark, out_path, PRODUCT_KEY),
                         checkpoint, once)
 
 
 def start_hourly_review_counts(stream: DataFrame, out_path: str, checkpoint: str,
                                once: bool = True) -> StreamingQuery:
     spark = stream.sparkSession
-    table = KeyedTable(spark, out_path, ["window_start", "channel", "status"])
+    table = KeyedTable(spark, out_path, HOURLY_KEY)
     return _start_keyed(hourly_review_counts(stream), table, checkpoint, once)
 
 
@@ -135,10 +152,10 @@ def start_shop_rejection_alerts(stream: DataFrame, out_path: str, checkpoint: st
     count, so a restart never repeats it.
     """
     spark = stream.sparkSession
-    table = KeyedTable(spark, out_path, ["mall_id", "day"])
+    table = KeyedTable(spark, out_path, ALERT_KEY)
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(batch.where(F.col("rejected") >= threshold))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch.where(F.col("rejected") >= threshold), batch_id)
     return _start(shop_rejections_per_day(stream), checkpoint, once,
                   lambda w: w.outputMode("update").foreachBatch(write))
 
@@ -146,5 +163,5 @@ def start_shop_rejection_alerts(stream: DataFrame, out_path: str, checkpoint: st
 def start_pending_backlog(stream: DataFrame, out_path: str, checkpoint: str,
                           once: bool = True) -> StreamingQuery:
     spark = stream.sparkSession
-    return _start_keyed(pending_backlog(stream), KeyedTable(spark, out_path, ["channel"]),
+    return _start_keyed(pending_backlog(stream), KeyedTable(spark, out_path, BACKLOG_KEY),
                         checkpoint, once)

@@ -1,59 +1,55 @@
 """A Parquet table kept current by key, for streaming aggregates in update mode.
 
-Each micro-batch carries the new values of the keys it changed.  The table is
-split into buckets by a hash of the key, and a batch rewrites only the buckets
-it touches: rows of untouched keys are copied, touched keys take the batch's
-values.  Replaying a batch after a failure writes the same buckets again, so
-foreachBatch's at-least-once delivery still gives each key exactly one row.
+Each micro-batch carries the new values of the keys it changed and is appended
+as a version named by its batch id; reading takes each key's latest version.
+A batch thus writes only what changed.  Replaying a batch after a failure
+writes the same version again, so foreachBatch's at-least-once delivery still
+gives each key exactly one row.
+
+Every `fold_every` batches a version holds the whole table, and reading starts
+from the latest of these, so the number of files read stays bounded however
+long the stream runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlens.sources.tables import ensure_checkpoint_dir, path_exists
+from reviewlens.sources.tables import path_exists
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_every: int = 100):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.buckets = buckets
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-
-    def upsert(self, changes: DataFrame) -> None:
-        ensure_checkpoint_dir(self.spark)
-        # Stored first: the branches below would each run the stream's aggregate again.
-        changes = changes.withColumn("_bucket", self._bucket()).checkpoint(eager=True)
-        if path_exists(self.spark, self.path):
-            touched = changes.select("_bucket").distinct()
-            old = self.spark.read.parquet(self.path).join(touched, "_bucket", "left_semi")
-            kept = old.join(changes.select(*self.keys), _null_safe_on(old, changes, self.keys),
-                            "left_anti")
-            changes = kept.unionByName(changes)
-        # Materialise before the buckets being read are overwritten.
-        rows = changes.checkpoint(eager=True)
-        if rows.isEmpty():
-            return
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("_bucket").parquet(self.path))
-
-    def read(self, schema_cols: Sequence[str]) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*schema_cols)
+        self.fold_every = fold_every
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch; each key stands in it at most once."""
+        if batch_id and batch_id % self.fold_every == 0 and self.exists():
+            changes = self._latest(
+                self._versions(batch_id).unionByName(changes.withColumn("version", F.lit(batch_id))))
+        changes.write.mode("overwrite").parquet(f"{self.path}/version={batch_id}")
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._latest(self._versions())
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
-
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+    def _versions(self, before: int | None = None) -> DataFrame:
+        rows = self.spark.read.parquet(self.path)
+        if before is not None:
+            rows = rows.where(F.col("version") < before)
+        whole = rows.where(F.col("version") % self.fold_every == 0).agg(F.max("version")).first()[0]
+        return rows if whole is None else rows.where(F.col("version") >= whole)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.col("version").desc())
+        return rows.withColumn("_age", F.row_number().over(newest_first)) \
+            .where(F.col("_age") == 1).drop("_age", "version")

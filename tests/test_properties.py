@@ -12,6 +12,7 @@ from reviewlens.plans import lifecycle
 from reviewlens.plans.upsert import LifecycleStore
 from reviewlens.sources.tables import load_inputs
 from reviewlens.streaming import jobs as sj
+from reviewlens.streaming.sinks import KeyedTable
 
 from tests.compare import duck_rows
 
@@ -145,9 +146,8 @@ def test_upsert_equals_fresh_lifecycle_and_resumes(spark, sf0001):
     state = tempfile.mkdtemp(prefix="upsert-")
     days = P.period_days()
     # A first run that stops after ten days, then a new store object resumes.
-    LifecycleStore(spark, state, inp.mall_flags, P, buckets=8).merge_days(inp.submissions,
-                                                                          days[:10])
-    store = LifecycleStore(spark, state, inp.mall_flags, P, buckets=8)
+    LifecycleStore(spark, state, inp.mall_flags, P).merge_days(inp.submissions, days[:10])
+    store = LifecycleStore(spark, state, inp.mall_flags, P)
     assert store.merged_days() == days[:10]
     store.merge_days(inp.submissions, days)
     assert bag(store.lifecycle().collect()) == bag(fresh.collect())
@@ -160,7 +160,7 @@ def test_upsert_never_rewrites_earlier_days(spark, sf0001):
     inp = load_inputs(spark, sf0001)
     state = tempfile.mkdtemp(prefix="upsert-")
     days = P.period_days()
-    store = LifecycleStore(spark, state, inp.mall_flags, P, buckets=4)
+    store = LifecycleStore(spark, state, inp.mall_flags, P)
     store.merge_days(inp.submissions, days[:3])
 
     def files_of(day):
@@ -225,16 +225,16 @@ def test_streams_survive_restart_and_equal_batch(spark, landing, sf0001):
     assert dedup.count() == log.select("submission_id").distinct().count()
     _, want = duck_rows(sf0001, """
         SELECT goods_id, count(DISTINCT submission_id) FROM submissions GROUP BY 1""")
-    got = {r.goods_id: r.attempts for r in spark.read.parquet(out + "/life").collect()}
+    got = {r.goods_id: r.attempts for r in KeyedTable(spark, out + "/life", sj.PRODUCT_KEY).read().collect()}
     assert got == dict(want)
     _, want = duck_rows(sf0001, """
         WITH d AS (SELECT DISTINCT * FROM submissions)
         SELECT mall_id, CAST(CAST(make_timestamp(checked_time * 1000000) AS DATE) AS VARCHAR),
                count(*) FROM d WHERE mall_id IS NOT NULL AND check_status = 3
                AND checked_time IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 3""")
-    got = {(r.mall_id, r.day): r.rejected for r in spark.read.parquet(out + "/alerts").collect()}
+    got = {(r.mall_id, r.day): r.rejected for r in KeyedTable(spark, out + "/alerts", sj.ALERT_KEY).read().collect()}
     assert got == {(m, d): n for m, d, n in want}
-    hourly = spark.read.parquet(out + "/hourly").agg(F.sum("reviews")).collect()[0][0]
+    hourly = KeyedTable(spark, out + "/hourly", sj.HOURLY_KEY).read().agg(F.sum("reviews")).collect()[0][0]
     assert hourly == log.where(F.col("checked_time").isNotNull()) \
         .select("submission_id").distinct().count()
 
