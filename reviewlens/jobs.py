@@ -4,7 +4,9 @@ Each job takes a SparkSession and the folder holding the five inputs
 (`submissions`, `mall_flags`, `mall_profile`, `goods_sales`,
 `goods_catalog`, as `<name>.parquet` files or day-partitioned folders) and
 returns a lazy DataFrame computed with the default RunParams.  Pass your
-own RunParams to run another period.
+own RunParams to run another period.  In place of the folder, every job over
+batch inputs also takes an `Inputs` object, such as `catalog_inputs` of a
+database or `load_inputs` of ORC folders.
 """
 
 from __future__ import annotations
@@ -276,6 +278,12 @@ def catalog_on_sale_by_shop(spark: SparkSession, data_dir: str,
     return snapshots.catalog_on_sale_by_shop(load_inputs(spark, data_dir).goods_catalog)
 
 
+def on_sale_despite_rejection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products on sale on a snapshot day although the last decision before it was a rejection."""
+    inp = load_inputs(spark, data_dir)
+    return snapshots.on_sale_despite_rejection(inp.submissions, inp.goods_catalog)
+
+
 def snapshot_duplicate_report(spark: SparkSession, data_dir: str,
                               params: RunParams = DEFAULT) -> DataFrame:
     inp = load_inputs(spark, data_dir)

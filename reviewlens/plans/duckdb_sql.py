@@ -716,3 +716,22 @@ WITH d AS (
 )
 SELECT """ + _CHANNEL + """ AS channel, count(*) AS open_cnt, min(sbmt_time) AS oldest_sbmt_time
 FROM d WHERE check_status = 1 AND checked_time IS NULL GROUP BY 1"""
+
+ON_SALE_DESPITE_REJECTION = """
+WITH d AS (
+  SELECT DISTINCT goods_id, submission_id, check_status, checked_time
+  FROM submissions WHERE check_status IN (2, 3) AND checked_time IS NOT NULL
+), c AS (
+  SELECT DISTINCT pt, goods_id, mall_id, cate_id, epoch(TRY_CAST(pt AS DATE)) AS day_start
+  FROM goods_catalog
+  WHERE is_avlb_buy = 1 AND regexp_full_match(pt, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND TRY_CAST(pt AS DATE) IS NOT NULL
+), j AS (
+  SELECT c.*, d.submission_id, d.check_status, d.checked_time,
+    row_number() OVER (PARTITION BY c.pt, c.goods_id
+                       ORDER BY d.checked_time DESC, d.submission_id DESC) AS age,
+    bool_or(d.check_status = 2) OVER (PARTITION BY c.pt, c.goods_id) AS approved_before
+  FROM c JOIN d ON c.goods_id = d.goods_id AND d.checked_time < c.day_start
+)
+SELECT pt, goods_id, mall_id, cate_id, submission_id, checked_time AS rejected_at, approved_before
+FROM j WHERE age = 1 AND check_status = 3"""

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.expressions import count_if
+from reviewlens.functions.expressions import SECONDS_PER_DAY, count_if
+from reviewlens.params import APPROVED, REJECTED
 
 
 def catalog_on_sale_by_shop(goods_catalog: DataFrame) -> DataFrame:
@@ -67,3 +68,34 @@ def shop_flag_changes(mall_flags: DataFrame) -> DataFrame:
                       F.coalesce("state_before", F.lit("ABSENT")).alias("state_before"),
                       F.coalesce("state_after", F.lit("ABSENT")).alias("state_after"))
     return out.where(F.col("state_before") != F.col("state_after")).orderBy("pt", "mall_id")
+
+
+def on_sale_despite_rejection(submissions: DataFrame, goods_catalog: DataFrame) -> DataFrame:
+    """Products on sale on a day although their standing review decision is a rejection.
+
+    A decision stands from the second after it until the next one on the
+    product, under any shop; approved_before tells whether an earlier decision
+    was an approval.  Decisions become such intervals in one window, so each
+    catalog row meets at most one of them and nothing is ranked after the join.
+    Repeated deliveries make empty intervals and need no step of their own.
+    Catalog days that are not real dates are left out.
+    """
+    decisions = submissions.where(F.col("check_status").isin(APPROVED, REJECTED)
+                                  & F.col("checked_time").isNotNull())
+    in_order = Window.partitionBy("goods_id").orderBy("checked_time", "submission_id")
+    approved = F.coalesce(F.col("check_status") == APPROVED, F.lit(False))
+    standing = decisions.select(
+        "goods_id", "submission_id", "check_status", F.col("checked_time").alias("rejected_at"),
+        F.lead("checked_time").over(in_order).alias("_until"),
+        F.max(approved).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .alias("approved_before")).where(F.col("check_status") == REJECTED)
+
+    day = F.when(F.col("pt").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date("pt", "yyyy-MM-dd"))
+    on_sale = goods_catalog.where(F.col("is_avlb_buy") == 1) \
+        .select("pt", "goods_id", "mall_id", "cate_id",
+                (F.unix_date(day).cast("bigint") * SECONDS_PER_DAY).alias("_start")) \
+        .where(F.col("_start").isNotNull()).distinct()
+    stands = (F.col("rejected_at") < F.col("_start")) \
+        & (F.col("_until").isNull() | (F.col("_until") >= F.col("_start")))
+    return on_sale.join(standing, "goods_id").where(stands).select(
+        "pt", "goods_id", "mall_id", "cate_id", "submission_id", "rejected_at", "approved_before")

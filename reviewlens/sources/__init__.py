@@ -3,6 +3,7 @@
 from reviewlens.sources.tables import (
     Inputs,
     StagedTable,
+    catalog_inputs,
     load_inputs,
     read_table,
     scan_partition_range,
@@ -14,6 +15,7 @@ from reviewlens.sources.tables import (
 __all__ = [
     "Inputs",
     "StagedTable",
+    "catalog_inputs",
     "load_inputs",
     "read_table",
     "scan_partition_range",

@@ -49,8 +49,22 @@ class Inputs:
     goods_catalog: DataFrame
 
 
-def load_inputs(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Inputs:
-    """Lazily read the five inputs stored under data_dir."""
+def catalog_inputs(spark: SparkSession, database: str, names: dict[str, str] | None = None) -> Inputs:
+    """The five inputs as tables of a catalog database, in whatever format they are stored.
+
+    `names` gives the table of each input that is not called like it.
+    Columns are cast to the fixed schemas, so `pt` stays text.
+    """
+    names = names or {}
+    return Inputs(**{name: spark.table(f"{database}.{names.get(name, name)}").select(
+        *[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        for name, schema in schemas.BY_TABLE.items()})
+
+
+def load_inputs(spark: SparkSession, data_dir: str | Inputs, fmt: str = "parquet") -> Inputs:
+    """Lazily read the five inputs stored under data_dir; inputs already loaded come back as they are."""
+    if isinstance(data_dir, Inputs):
+        return data_dir
     return Inputs(**{name: read_table(spark, table_path(spark, data_dir, name), schema, fmt)
                      for name, schema in schemas.BY_TABLE.items()})
 

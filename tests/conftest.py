@@ -17,7 +17,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="reviewlens-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reviewlens-ckpt-"))
     yield session
 
 

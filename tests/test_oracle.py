@@ -51,6 +51,7 @@ CASES = {
     "resubmission_changes": duckdb_sql.RESUBMISSION_CHANGES,
     "rejected_after_approval": duckdb_sql.REJECTED_AFTER_APPROVAL,
     "catalog_on_sale_by_shop": duckdb_sql.CATALOG_ON_SALE_BY_SHOP,
+    "on_sale_despite_rejection": duckdb_sql.ON_SALE_DESPITE_REJECTION,
     "snapshot_duplicate_report": duckdb_sql.SNAPSHOT_DUPLICATE_REPORT,
     "shop_flag_changes": duckdb_sql.SHOP_FLAG_CHANGES,
     "quarantine_submissions": duckdb_sql.QUARANTINE_SUBMISSIONS,

@@ -10,7 +10,8 @@ from reviewlens.operators.graph import connected_components
 from reviewlens.plans import funnels
 from reviewlens.params import RunParams
 from reviewlens.sources import ingest
-from reviewlens.sources.tables import load_inputs
+from reviewlens.sources.tables import catalog_inputs, load_inputs
+from reviewlens.streaming.sinks import KeyedTable
 
 
 def _log(spark, rows):
@@ -56,6 +57,28 @@ def test_orc_folders_give_the_same_rows(spark, sf0001, scratch):
     for name in schemas.BY_TABLE:
         a, b = getattr(inp, name), getattr(again, name)
         assert a.exceptAll(b.select(*a.columns)).isEmpty() and a.count() == b.count()
+    assert jobs.review_funnel_report(spark, again).collect() == jobs.review_funnel_report(spark, sf0001).collect()
+
+
+def test_catalog_tables_give_the_same_report(spark, sf0001, scratch):
+    database = f"reviews_{os.path.basename(scratch).replace('-', '_')}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}/tables'")
+    inp = load_inputs(spark, sf0001)
+    for name in schemas.BY_TABLE:
+        getattr(inp, name).write.format("orc").partitionBy("pt").saveAsTable(
+            f"{database}.{'review_log' if name == 'submissions' else name}")
+    tables = catalog_inputs(spark, database, {"submissions": "review_log"})
+    assert jobs.review_funnel_report(spark, tables).collect() == jobs.review_funnel_report(spark, sf0001).collect()
+
+
+def test_a_stream_table_folds_its_versions(spark, scratch):
+    table = KeyedTable(spark, os.path.join(scratch, "keyed"), ["k"], fold_every=2)
+    for batch in range(6):
+        table.upsert(spark.createDataFrame([(batch % 4, batch), (None, batch)], "k int, v int"), batch)
+    table.upsert(spark.createDataFrame([(1, 5), (None, 5)], "k int, v int"), 5)
+    assert {r.k: r.v for r in table.read().collect()} == {0: 4, 1: 5, 2: 2, 3: 3, None: 5}
+    whole = spark.read.parquet(os.path.join(table.path, "version=4"))
+    assert {r.k: r.v for r in whole.collect()} == {0: 4, 1: 1, 2: 2, 3: 3, None: 4}
 
 
 def test_a_long_chain_is_one_component(spark):
