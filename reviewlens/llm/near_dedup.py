@@ -8,11 +8,13 @@ share a key are candidates.  Two texts are linked if an alignment of their
 shingles, within the band that the threshold allows, matches at least
 `similarity` of all their shingles; the classes are the connected texts.
 
-Exact copies are merged first.  Within a key every text is compared with one
-leader, another one for each key, instead of with all others: a group of
-thousands costs a few comparisons each, not all pairs.  A small group shares
-many keys with different leaders, and a passage that many texts share
-seldom makes up a whole key.  Texts move only if they are candidates.
+Exact copies are merged first.  Within a key every text is first compared with
+one leader, another one for each key: this settles a group of thousands of near
+copies with a few comparisons each.  Texts of a key that are not connected
+after that are compared with each other, so what the leader of a key is like
+never decides whether a pair is seen.  Where many different texts share a long
+passage, these comparisons grow with the square of their number.  Texts move
+only if they are candidates.
 
 Defined results: texts under five words are near duplicates only if all their
 words agree; texts without words (null, empty, signs only) form one class;
@@ -78,10 +80,15 @@ def order_keys(found: np.ndarray, tables: int = TABLES, length: int = LENGTH) ->
         picked = np.sort(np.concatenate([
             np.argpartition((found ^ masks[a:a + at_once, None]) * factors[a:a + at_once, None], length, axis=1)[:, :length]
             for a in range(0, tables, at_once)]), axis=1)
+    return np.unique(_named(found, picked))
+
+
+def _named(found: np.ndarray, picked: np.ndarray) -> np.ndarray:
+    """One key for each row of positions."""
     key = np.zeros(len(picked), np.uint64)
     for column in picked.T:
         key = mixed(key * np.uint64(5) + found[column])
-    return np.unique(key)
+    return key
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> float:
@@ -115,12 +122,12 @@ def _keys(docs: DataFrame) -> DataFrame:
         for batch in text_batches(batches):
             found, ends = shingles(*text_bytes(batch.column("text")))
             keys = [order_keys(found[a:b]) for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(ends), pa.int32()), pa.ListArray.from_arrays(
                 pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()), pa.array(np.concatenate(keys).view(np.int64)))],
-                names=["doc_id", "keys"])
+                names=["doc_id", "size", "keys"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.lower(text_of("text")).alias("text")).mapInArrow(run, f"doc_id {kind}, keys array<bigint>")
+    return docs.select("doc_id", F.lower(text_of("text")).alias("text")).mapInArrow(run, f"doc_id {kind}, size int, keys array<bigint>")
 
 
 def _linked(pairs: DataFrame, similarity: float) -> DataFrame:
@@ -135,14 +142,8 @@ def _linked(pairs: DataFrame, similarity: float) -> DataFrame:
     return pairs.select("u", "v", "text_u", "text_v").mapInArrow(run, pairs.select("u", "v").schema)
 
 
-def links(docs: DataFrame, kept: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Verified links (u, v) between different texts; `kept` has the doc_id of one row of each text."""
-    keys = stored(_keys(docs).join(kept, "doc_id").select(F.explode("keys").alias("key"), "doc_id"), "order_keys")
-    leaders = stored(keys.groupBy("key").agg(F.min_by("doc_id", F.xxhash64("doc_id", "key")).alias("leader"),
-                                             F.count("*").alias("n")).where("n > 1").drop("n"), "key_leaders")
-    pairs = stored(keys.join(leaders, "key").where("doc_id <> leader")
-                   .select(F.least("doc_id", "leader").alias("u"), F.greatest("doc_id", "leader").alias("v")).distinct(),
-                   "candidate_pairs")
+def _compared(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The stored pairs (u, v) whose texts reach the similarity."""
     wanted = stored(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "candidate_ids")
     texts = stored(docs.select("doc_id", F.lower(text_of("text")).alias("text")).join(sized(wanted), "doc_id"),
                    "candidate_texts")
@@ -151,6 +152,37 @@ def links(docs: DataFrame, kept: DataFrame, similarity: float = SIMILARITY) -> D
     return stored(_linked(both, similarity), "near_links")
 
 
+def links(docs: DataFrame, kept: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Verified links (u, v) between different texts; `kept` has the doc_id of one row of each text."""
+    keys = stored(_keys(docs).join(kept, "doc_id").select(F.explode("keys").alias("key"), "doc_id", "size"), "order_keys")
+    leaders = stored(keys.groupBy("key").agg(F.min_by("doc_id", F.xxhash64("doc_id", "key")).alias("leader"),
+                                             F.count("*").alias("n")).where("n > 1").drop("n"), "key_leaders")
+    members = stored(keys.join(leaders, "key"), "key_members")
+    pairs = stored(members.where("doc_id <> leader")
+                   .select(F.least("doc_id", "leader").alias("u"), F.greatest("doc_id", "leader").alias("v")).distinct(),
+                   "candidate_pairs")
+    near = _compared(docs, pairs, similarity)
+    return near.unionAll(_compared(docs, _unsettled(members, pairs, near, similarity), similarity))
+
+
+def _unsettled(members: DataFrame, pairs: DataFrame, near: DataFrame, similarity: float) -> DataFrame:
+    """Pairs that share a key, were not compared yet and are not connected by the links so far.
+
+    Texts whose lengths alone keep them under the similarity are left out.
+    """
+    classes = stored(connected_components(near), "leader_classes")
+    members = stored(members.join(classes, F.col("doc_id") == F.col("node"), "left")
+                     .select("key", "doc_id", "size", F.coalesce("component", "doc_id").alias("class")), "classed_members")
+    split = stored(members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+                   .where("low <> high").select("key"), "split_keys")
+    open_members = stored(members.join(split, "key"), "open_members")
+    u, v = (open_members.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "size", "class")]) for side in "uv")
+    return stored(u.join(v, "key").where("doc_id_u < doc_id_v AND class_u <> class_v")
+                  .where(F.least("size_u", "size_v") >= similarity * F.greatest("size_u", "size_v"))
+                  .select(F.col("doc_id_u").alias("u"), F.col("doc_id_v").alias("v")).distinct()
+                  .join(pairs, ["u", "v"], "left_anti"), "unsettled_pairs")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id, kept) of every row; class_id is the smallest doc_id of the class."""
     copies = stored(exact_duplicates(docs).select("doc_id", "keep_id", "kept"), "exact_copies")

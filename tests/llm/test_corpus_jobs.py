@@ -75,6 +75,17 @@ def test_near_copies(docs, empty):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {i for i, c in found.items() if i == c}
 
 
+def test_near_copies_are_found_among_texts_with_a_long_shared_passage(spark):
+    rng = random.Random(6)
+    shared = prose(rng, 92)
+    rows = []
+    for pair in range(30):
+        start = f"a{pair} b{pair}"  # each pair has 90 of 100 shingles in common, other texts 88
+        rows += [(2 * pair + k, f"{shared} {start} n{pair}x{k} {prose(rng, 9)}", 7, "r") for k in (0, 1)]
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: i - i % 2 for i in range(60)}
+
+
 def test_alignment_agrees_with_full_dynamic_programme():
     rng = np.random.default_rng(3)
     for _ in range(60):
