@@ -4,7 +4,8 @@ A text is the sequence of its shingles of five words, case and punctuation
 ignored; repeats of a shingle are told apart by their number.  Each of TABLES
 hash functions picks the LENGTH smallest shingles and keeps them in text order,
 so texts share a key if they agree on shingles and on their order.  Texts that
-share a key are candidates.  Two texts are linked if an alignment of their
+share a key are candidates.  Texts of up to SHORT shingles have further keys,
+with which any two of them that are similar enough share one.  Two texts are linked if an alignment of their
 shingles, within the band that the threshold allows, matches at least
 `similarity` of all their shingles; the classes are the connected texts.
 
@@ -26,6 +27,7 @@ columns are ignored.
 from __future__ import annotations
 
 from bisect import bisect_left
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,7 @@ SIMILARITY = 0.8
 TABLES = 24
 LENGTH = 7
 SPREAD = 8
+SHORT = 14
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,8 +71,12 @@ def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return found, np.searchsorted(text, np.arange(len(offsets)))
 
 
-def order_keys(found: np.ndarray, tables: int = TABLES, length: int = LENGTH) -> np.ndarray:
-    """The distinct keys of one text: its smallest shingles under each hash function, in text order."""
+def order_keys(found: np.ndarray, tables: int = TABLES, length: int = LENGTH, similarity: float = SIMILARITY) -> np.ndarray:
+    """The distinct keys of one text: its smallest shingles under each hash function, in text order.
+
+    A short text also gets a key for every way to leave out as many shingles as
+    the similarity allows.
+    """
     if len(found) <= length:
         picked = np.arange(len(found))[None, :]
     else:
@@ -80,7 +87,12 @@ def order_keys(found: np.ndarray, tables: int = TABLES, length: int = LENGTH) ->
         picked = np.sort(np.concatenate([
             np.argpartition((found ^ masks[a:a + at_once, None]) * factors[a:a + at_once, None], length, axis=1)[:, :length]
             for a in range(0, tables, at_once)]), axis=1)
-    return np.unique(_named(found, picked))
+    keys = [_named(found, picked)]
+    if len(found) <= SHORT:
+        most = int(len(found) * (1 - similarity) + 1e-9)
+        keys += [_named(found, np.array(list(combinations(range(len(found)), len(found) - gone)), np.int64))
+                 for gone in range(most + 1)]
+    return np.unique(np.concatenate(keys))
 
 
 def _named(found: np.ndarray, picked: np.ndarray) -> np.ndarray:
@@ -99,12 +111,12 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, similarity: float = SIMILAR
     """
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    band = (1 - similarity) / (1 + similarity) * (len(a) + len(b))
+    band = (1 - similarity) / (1 + similarity) * (len(a) + len(b)) + 1e-9
     if abs(len(a) - len(b)) > band:
         return 0.0
     _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     near = np.abs(at_a - at_b) <= band
-    if near.sum() * (1 + similarity) < similarity * (len(a) + len(b)):
+    if near.sum() * (1 + similarity) < similarity * (len(a) + len(b)) - 1e-9:
         return 0.0
     path = at_b[near][np.argsort(at_a[near])]
     matched = len(path)
@@ -117,11 +129,11 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, similarity: float = SIMILAR
     return matched / (len(a) + len(b) - matched)
 
 
-def _keys(docs: DataFrame) -> DataFrame:
+def _keys(docs: DataFrame, similarity: float) -> DataFrame:
     def run(batches):
         for batch in text_batches(batches):
             found, ends = shingles(*text_bytes(batch.column("text")))
-            keys = [order_keys(found[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+            keys = [order_keys(found[a:b], similarity=similarity) for a, b in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(ends), pa.int32()), pa.ListArray.from_arrays(
                 pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()), pa.array(np.concatenate(keys).view(np.int64)))],
                 names=["doc_id", "size", "keys"])
@@ -154,7 +166,7 @@ def _compared(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame
 
 def links(docs: DataFrame, kept: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Verified links (u, v) between different texts; `kept` has the doc_id of one row of each text."""
-    keys = stored(_keys(docs).join(kept, "doc_id").select(F.explode("keys").alias("key"), "doc_id", "size"), "order_keys")
+    keys = stored(_keys(docs, similarity).join(kept, "doc_id").select(F.explode("keys").alias("key"), "doc_id", "size"), "order_keys")
     leaders = stored(keys.groupBy("key").agg(F.min_by("doc_id", F.xxhash64("doc_id", "key")).alias("leader"),
                                              F.count("*").alias("n")).where("n > 1").drop("n"), "key_leaders")
     members = stored(keys.join(leaders, "key"), "key_members")

@@ -86,6 +86,16 @@ def test_near_copies_are_found_among_texts_with_a_long_shared_passage(spark):
     assert found == {i: i - i % 2 for i in range(60)}
 
 
+def test_short_near_copies_share_a_class(spark):
+    rng = random.Random(7)
+    rows = []
+    for i, words in enumerate(range(8, 19)):  # 4 to 14 shingles, and the same text with one word added
+        text = " ".join(f"{w}{i}x{k}" for k, w in enumerate(prose(rng, words).split(" ")))
+        rows += [(2 * i, text, 7, "r"), (2 * i + 1, f"{text} more{i}", 7, "r")]
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: i - i % 2 for i in range(22)}
+
+
 def test_alignment_agrees_with_full_dynamic_programme():
     rng = np.random.default_rng(3)
     for _ in range(60):
