@@ -6,8 +6,10 @@ stretches of 2**k lines.  From every line the shortest run of at least
 `min_words` words is then put together from such blocks.  Suffixes that start
 with the same run form an interval of the suffix array whose common prefix is
 at least that long; the first suffix of an interval keeps its run and the
-others lose theirs.  Overlapping runs join, so whole repeated stretches go,
-whatever their length, and shorter repeats such as headings stay.
+others lose theirs.  The same is done with the shortest run that ends at every
+line, which reaches the last lines of a stretch when too few words follow them.
+Overlapping runs join, so whole repeated stretches go, whatever their length,
+and shorter repeats such as headings stay.
 
 Everything but two narrow shuffles happens inside a document's row: runs are
 counted by name, with partial sums for frequent ones, and findings return to
@@ -50,33 +52,43 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def shortest_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, start, end, name): from each line the shortest run with enough words, end exclusive."""
+    """(doc_id, start, end, name): the shortest runs with enough words from each line and up to each line, end exclusive.
+
+    A run up to a line is left out if it is also the shortest from its first line.
+    """
     levels = max(1, (min_words - 1).bit_length())
     rows = _lines(docs).withColumn("b0", F.transform("lines", lambda x: F.struct(x["name"].alias("name"), x["words"].alias("words"))))
     for k in range(levels):
         rows = rows.withColumn(f"b{k + 1}", _doubled(F.col(f"b{k}"), 1 << k))
 
-    def run_from(i: Column) -> Column:
+    def run_from(edge: Column, back: bool) -> Column:
         """Add the largest blocks that leave the run short of the words, then one line more."""
-        run = F.struct(i.alias("end"), F.lit(0).cast("long").alias("name"), F.lit(0).alias("words"))
+        run = F.struct(edge.alias("end"), F.lit(int(back)).cast("long").alias("name"), F.lit(0).alias("words"))
         steps = F.array(*[F.struct(F.lit(1 << k).alias("size"), F.col(f"b{k}").alias("blocks")) for k in range(levels, -1, -1)])
 
         def longer(run, step):
-            block = F.get(step["blocks"], run["end"])
+            block = F.get(step["blocks"], run["end"] - step["size"] if back else run["end"])
             fits = block.isNotNull() & (run["words"] + block["words"] < min_words)
-            return F.when(fits, _extended(run, block, step["size"])).otherwise(run)
+            return F.when(fits, _extended(run, block, step["size"], back)).otherwise(run)
 
-        return F.aggregate(steps, run, longer, lambda run: _extended(run, F.get(F.col("b0"), run["end"]), F.lit(1)))
+        return F.aggregate(steps, run, longer, lambda run: _extended(
+            run, F.get(F.col("b0"), run["end"] - 1 if back else run["end"]), F.lit(1), back))
 
-    runs = F.transform("lines", lambda line, i: F.struct(line["at"].alias("start"), run_from(i).alias("run")))
+    # `spare` are the words that a run must have beyond the least number.
+    onward = F.transform("b0", lambda line, i: F.struct(
+        i.alias("edge"), F.lit(0).alias("spare"), run_from(i, False).alias("run")))
+    back = F.transform("b0", lambda line, i: F.struct(
+        (i + 1).alias("edge"), line["words"].alias("spare"), run_from(i + 1, True).alias("run")))
+    first, end = F.least("r.edge", "r.run.end"), F.greatest("r.edge", "r.run.end")
     # The outer form keeps Spark from filtering on the runs first, which would compute them twice.
-    return rows.select("doc_id", "lines", F.explode_outer(runs).alias("r")).where("r.run.words IS NOT NULL") \
-        .select("doc_id", F.col("r.start").alias("start"),
-                (F.get("lines", F.col("r.run.end") - 1)["at"] + 1).alias("end"), F.col("r.run.name").alias("name"))
+    return rows.select("doc_id", "lines", F.explode_outer(F.concat(onward, back)).alias("r")) \
+        .where(F.col("r.run.words") - F.col("r.spare") >= min_words) \
+        .select("doc_id", F.get("lines", first)["at"].alias("start"), (F.get("lines", end - 1)["at"] + 1).alias("end"),
+                F.col("r.run.name").alias("name"))
 
 
-def _extended(run: Column, block: Column, size: Column) -> Column:
-    return F.struct((run["end"] + size).alias("end"), F.xxhash64(run["name"], block["name"], size).alias("name"),
+def _extended(run: Column, block: Column, size: Column, back: bool) -> Column:
+    return F.struct((run["end"] - size if back else run["end"] + size).alias("end"), F.xxhash64(run["name"], block["name"], size).alias("name"),
                     (run["words"] + block["words"]).alias("words"))
 
 

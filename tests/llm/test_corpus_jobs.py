@@ -192,6 +192,16 @@ def test_repeated_runs_lose_later_copies(spark, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_repeated_runs_go_up_to_their_last_line(spark):
+    rng = random.Random(9)
+    run = [prose(rng, n) for n in (60, 10, 10)]
+    own = [prose(rng, 15) for _ in range(4)]
+    texts = {1: [own[0], *run, own[1]], 2: [own[2], *run, own[3]], 3: [*run[1:], own[0]], 4: [*run[::-1]]}
+    left = {r.doc_id: r.text.split("\n") for r in line_dedup.drop_repeated_lines(
+        spark.createDataFrame([(i, "\n".join(t), 7, "r") for i, t in texts.items()], SCHEMA)).collect()}
+    assert left == {1: texts[1], 2: own[2:], 3: texts[3], 4: run[:0:-1]}
+
+
 def test_benchmark_items_are_found_with_other_values(spark, empty):
     item = "On Monday the baker Anton sold 12 loaves and 30 rolls, then Anton carried 5 kg of flour to the mill by noon."
     other = item.replace("Anton", "Maria").replace("12", "44").replace("5 kg", "9 miles")
