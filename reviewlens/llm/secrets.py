@@ -11,7 +11,8 @@ near 0 for names, paths and words.
 How many ordinary strings pass by luck depends on length and encoding.  For
 each class of these, the share of random strings in the whole corpus follows
 from the upper half of its p-values, and the lowest p-value is accepted at
-which the estimated share of ordinary strings stays below `false_share`.
+which the estimated share of ordinary strings stays below `false_share`.  Every
+distinct string counts once there, however often it was copied.
 
 Texts are read once; what is found is stored, and thresholds come from a
 histogram whose size is fixed.
@@ -23,6 +24,7 @@ table; other columns are ignored.  Spans are in code points, end exclusive.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 
@@ -93,22 +95,27 @@ def randomness(s: str, encoding: str) -> float:
     return math.exp(-half) * (1 + half + half * half / 2)
 
 
-def find_spans(text: str) -> list[tuple[int, int, int, str, float]]:
-    """(start, kind, end, class, p) of everything found; known forms have an empty class."""
-    found = [(m.start(), 0, m.end(), "", 1.0) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
-    found += [(m.start(), 1, m.end(), "", 1.0) for m in ACCESS.finditer(text)]
-    found += [(m.start(), 2, m.end(), "", 1.0) for m in HEX.finditer(text)]
+def _digest(s: str) -> int:
+    return int.from_bytes(hashlib.blake2b(s.encode(), digest_size=8).digest(), "big", signed=True)
+
+
+def find_spans(text: str) -> list[tuple[int, int, int, str, float, int]]:
+    """(start, kind, end, class, p, digest) of everything found; known forms have an empty class and no digest."""
+    found = [(m.start(), 0, m.end(), "", 1.0, 0) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
+    found += [(m.start(), 1, m.end(), "", 1.0, 0) for m in ACCESS.finditer(text)]
+    found += [(m.start(), 2, m.end(), "", 1.0, 0) for m in HEX.finditer(text)]
     known = list(found)
     for m in LONG.finditer(text):
         encoding = encoding_of(m[0])
-        if encoding and not any(a <= m.start() and m.end() <= b for a, _, b, _, _ in known):
-            found.append((m.start(), 3, m.end(), f"{encoding}:{int(2 * math.log2(len(m[0])))}", randomness(m[0], encoding)))
+        if encoding and not any(a <= m.start() and m.end() <= b for a, _, b, *_ in known):
+            found.append((m.start(), 3, m.end(), f"{encoding}:{int(2 * math.log2(len(m[0])))}", randomness(m[0], encoding),
+                          _digest(m[0])))
     return sorted(found)
 
 
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()),
-                            ("class", pa.string()), ("p", pa.float64())]))
-SPANS_SQL = "array<struct<start: bigint, kind: int, end: bigint, class: string, p: double>>"
+                            ("class", pa.string()), ("p", pa.float64()), ("digest", pa.int64())]))
+SPANS_SQL = "array<struct<start: bigint, kind: int, end: bigint, class: string, p: double, digest: bigint>>"
 
 
 def candidates(docs: DataFrame) -> DataFrame:
@@ -143,7 +150,8 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
     """(doc_id, spans) of every row: known forms and strings accepted as random."""
     found = stored(candidates(docs), "secret_candidates")
     tested = found.select(F.explode("spans").alias("s")).where(F.col("s.kind") == 3) \
-        .groupBy(F.col("s.class").alias("class"), F.least(F.floor(F.col("s.p") * BINS), F.lit(BINS - 1)).alias("bin")).count()
+        .select(F.col("s.class").alias("class"), F.least(F.floor(F.col("s.p") * BINS), F.lit(BINS - 1)).alias("bin"), "s.digest") \
+        .distinct().groupBy("class", "bin").count()
     classes: dict[str, list[int]] = {}
     for r in tested.collect():  # at most BINS rows for each encoding and length class
         classes.setdefault(r["class"], [0] * BINS)[r.bin] = r["count"]

@@ -228,6 +228,21 @@ def test_secrets_by_form_and_by_randomness(spark, empty):
     assert secrets.find_secrets(empty).count() == 0
 
 
+def test_copies_of_a_random_string_do_not_change_what_is_accepted(spark):
+    rng = random.Random(3)
+    letters = secrets.ALPHABETS["base64"][:62]
+    keys = ["".join(rng.choice(letters) for _ in range(40)) for _ in range(100)]  # made up, no real credentials
+    copied = next(k for k in keys if 0.2 < secrets.randomness(k, "base64") < 0.25)
+    rows = [(i, f"key {k} end", 7, "r") for i, k in enumerate(keys)]
+
+    def accepted(rows):
+        return {r.doc_id for r in secrets.find_secrets(spark.createDataFrame(rows, SCHEMA)).collect() if r.spans}
+
+    alone = accepted(rows)
+    assert keys.index(copied) in alone
+    assert accepted([*rows, (100, f"{copied} " * 5000, 7, "r")]) == alone | {100}
+
+
 def _auc(scores, labels):
     order = np.argsort(np.argsort(scores))
     good = labels == 1
