@@ -131,7 +131,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows_per_label
         yield pa.RecordBatch.from_arrays([pa.array([*features.tolist(), -1], pa.int64()),
                                           pa.array([*weights, intercept], pa.float64())], names=["feature", "weight"])
 
-    table = sample.coalesce(1).mapInArrow(run, "feature bigint, weight double").toPandas().sort_values("feature")
+    # The shuffle lets all tasks read the documents; only the sample meets in one.
+    table = sample.repartition(1).mapInArrow(run, "feature bigint, weight double").toPandas().sort_values("feature")
     if table.empty:
         return ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), -math.inf)
     used = {k: min(n, rows_per_label) for k, n in shares.items()}

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from reviewlens.llm import (bpe_codec, decontamination, exact_dedup, line_dedup, near_dedup, quality, secrets,
@@ -269,3 +270,13 @@ def test_scores_hold_on_held_out_documents(spark, empty):
     assert toxicity.score(empty, toxicity.fit(docs, known.limit(0))).count() == 0
     assert quality.score(quality.statistics(empty), quality.fit(stats, known.limit(0))).count() == 0
     assert toxicity.drop_toxic(docs, seen).columns == docs.columns
+
+
+def test_documents_are_read_in_parallel_for_the_fit(spark, scratch):
+    def read(batches):
+        open(os.path.join(scratch, str(TaskContext.get().partitionId())), "w").close()
+        yield from batches
+
+    docs = spark.range(0, 40, 1, 4).selectExpr("id AS doc_id", "'some text' AS text").mapInArrow(read, "doc_id bigint, text string")
+    toxicity.fit(docs, spark.range(40).selectExpr("id AS doc_id", "int(id % 2) AS toxic"))
+    assert sorted(os.listdir(scratch)) == ["0", "1", "2", "3"]
