@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.params import RunParams
-from reviewlens.plans import (followup, funnels, lifecycle, logs, relisting, reports,
+from reviewlens.plans import (followup, funnels, lifecycle, logs, matches, relisting, reports,
                               score_checks, scoring, snapshots)
 from reviewlens.sources.tables import load_inputs, scan_partition_range, scratch_root, unique_name
 
@@ -135,6 +135,12 @@ def followup_trail_all_anchors(spark: SparkSession, data_dir: str,
     return followup.followup_trail(anchors, log, params, sampled=False)
 
 
+def relisted_product_matches(spark: SparkSession, data_dir: str,
+                             params: RunParams = DEFAULT) -> DataFrame:
+    """The new product under which each abandoned rejection was most likely listed again."""
+    return matches.relisted_product_matches(_lifecycle(spark, data_dir, params)[1], params)
+
+
 def funnel_by_category(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
     return funnels.funnel_by_category(_lifecycle(spark, data_dir, params)[1])
 
