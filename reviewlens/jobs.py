@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.params import RunParams
-from reviewlens.plans import (followup, funnels, lifecycle, logs, matches, relisting, reports,
-                              score_checks, scoring, snapshots)
+from reviewlens.plans import (aftermath, followup, funnels, lifecycle, logs, matches, relisting,
+                              reports, score_checks, scoring, snapshots)
 from reviewlens.sources.tables import load_inputs, scan_partition_range, scratch_root, unique_name
 
 DEFAULT = RunParams()
@@ -135,6 +135,13 @@ def followup_trail_all_anchors(spark: SparkSession, data_dir: str,
     return followup.followup_trail(anchors, log, params, sampled=False)
 
 
+def rejection_aftermath(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """What shops did after every first-time rejection of the period, per channel."""
+    inp, life = _lifecycle(spark, data_dir, params)
+    log = scan_partition_range(inp.submissions, params.start_day, params.end_day)
+    return aftermath.rejection_aftermath(life, log, params)
+
+
 def relisted_product_matches(spark: SparkSession, data_dir: str,
                              params: RunParams = DEFAULT) -> DataFrame:
     """The new product under which each abandoned rejection was most likely listed again."""
@@ -355,6 +362,33 @@ def lifecycle_daily_upsert(spark: SparkSession, data_dir: str,
     return store.lifecycle()
 
 
+def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every snapshot day, in order, into a history of validity periods and return it.
+
+    The history starts from nothing here; CatalogHistory goes on with a stored
+    one when given the same folder again."""
+    from reviewlens.plans.catalog_history import CatalogHistory
+    store = CatalogHistory(spark, _job_dir(spark, "catalog_history"))
+    store.merge_days(load_inputs(spark, data_dir).goods_catalog)
+    return store.history()
+
+
+def publish_report_run(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Publish the six reports of the run date as tables and return the figures read back from them.
+
+    The inputs under data_dir are registered as tables of a new database, which
+    also takes the reports.  Where they are tables already, call
+    plans.publish.publish_run with catalog_inputs.
+    """
+    from reviewlens.plans import publish
+    from reviewlens.sources.tables import catalog_inputs, register_tables
+    database = unique_name("review_run")
+    spark.sql(f"CREATE DATABASE {database}")
+    register_tables(spark, data_dir, database)
+    publish.publish_run(spark, catalog_inputs(spark, database), database, params)
+    return publish.published_figures(spark, database, params.run_date)
+
+
 def approx_distinct_shops_by_day(spark: SparkSession, data_dir: str,
                                  params: RunParams = DEFAULT) -> DataFrame:
     from reviewlens.plans import approx

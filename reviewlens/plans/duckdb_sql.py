@@ -735,3 +735,33 @@ WITH d AS (
 )
 SELECT pt, goods_id, mall_id, cate_id, submission_id, checked_time AS rejected_at, approved_before
 FROM j WHERE age = 1 AND check_status = 3"""
+
+REJECTION_AFTERMATH = "WITH " + LIFECYCLE_CTE + """,
+rejected AS (SELECT *, fst_checked_time // 86400 AS day FROM elig WHERE fst_check_status = 3),
+listings AS (
+  SELECT DISTINCT mall_id, goods_id, goods_name, cate_id, sbmt_time, sbmt_time // 86400 AS day FROM seq WHERE is_shop = 0
+),
+fate AS (
+  SELECT r.fst_channel AS channel,
+         CASE WHEN r.cnt >= 2 THEN 'RESUBMITTED'
+              WHEN bool_or(l.goods_name = r.fst_goods_name) THEN 'SAME_TITLE'
+              WHEN bool_or(l.cate_id = r.fst_cate_id) THEN 'SAME_CATEGORY'
+              WHEN count(l.goods_id) > 0 THEN 'OTHER_LISTING' ELSE 'NO_LISTING' END AS aftermath
+  FROM rejected r LEFT JOIN listings l
+    ON l.mall_id = r.mall_id AND l.goods_id <> r.goods_id AND l.sbmt_time > r.fst_checked_time AND l.day <= r.day + 2
+  GROUP BY r.mall_id, r.goods_id, r.fst_channel, r.cnt
+),
+counts AS (
+  SELECT channel, aftermath, count(*) AS products FROM fate GROUP BY ALL
+  UNION ALL SELECT 'TOTAL', aftermath, count(*) FROM fate GROUP BY ALL
+)
+SELECT channel, aftermath, products, products / sum(products) OVER (PARTITION BY channel) AS share FROM counts"""
+
+CATALOG_HISTORY = """
+WITH days AS (SELECT pt, row_number() OVER (ORDER BY pt) AS n FROM (SELECT DISTINCT pt FROM goods_catalog)),
+states AS (SELECT DISTINCT goods_id, mall_id, cate_id, is_avlb_buy, pt, n FROM goods_catalog JOIN days USING (pt)),
+runs AS (
+  SELECT *, n - row_number() OVER (PARTITION BY goods_id, mall_id, cate_id, is_avlb_buy ORDER BY n) AS run FROM states
+)
+SELECT goods_id, mall_id, cate_id, is_avlb_buy, min(pt) AS valid_from, max(pt) AS valid_to
+FROM runs GROUP BY goods_id, mall_id, cate_id, is_avlb_buy, run"""

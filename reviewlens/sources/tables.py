@@ -61,6 +61,12 @@ def catalog_inputs(spark: SparkSession, database: str, names: dict[str, str] | N
         for name, schema in schemas.BY_TABLE.items()})
 
 
+def register_tables(spark: SparkSession, data_dir: str, database: str, fmt: str = "parquet") -> None:
+    """Make the five inputs stored under data_dir tables of a catalog database; their files stay where they are."""
+    for name, schema in schemas.BY_TABLE.items():
+        spark.catalog.createTable(f"{database}.{name}", table_path(spark, data_dir, name), fmt, schema)
+
+
 def load_inputs(spark: SparkSession, data_dir: str | Inputs, fmt: str = "parquet") -> Inputs:
     """Lazily read the five inputs stored under data_dir; inputs already loaded come back as they are."""
     if isinstance(data_dir, Inputs):

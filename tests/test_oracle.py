@@ -57,6 +57,8 @@ CASES = {
     "quarantine_submissions": duckdb_sql.QUARANTINE_SUBMISSIONS,
     "ingest_submission_log": duckdb_sql.INGEST_SUBMISSION_LOG,
     "lifecycle_daily_upsert": duckdb_sql.LIFECYCLE_DAILY_UPSERT,
+    "rejection_aftermath": duckdb_sql.REJECTION_AFTERMATH,
+    "catalog_history": duckdb_sql.CATALOG_HISTORY,
     "stream_dedup_submissions": duckdb_sql.STREAM_DEDUP_SUBMISSIONS,
     "stream_product_lifecycle": duckdb_sql.STREAM_PRODUCT_LIFECYCLE,
     "stream_hourly_review_counts": duckdb_sql.STREAM_HOURLY_REVIEW_COUNTS,
