@@ -10,12 +10,13 @@ shingles, within the band that the threshold allows, matches at least
 `similarity` of all their shingles; the classes are the connected texts.
 
 Exact copies are merged first.  Within a key every text is first compared with
-one leader, another one for each key: this settles a group of thousands of near
-copies with a few comparisons each.  Texts of a key that are not connected
-after that are compared with each other, so what the leader of a key is like
-never decides whether a pair is seen.  Where many different texts share a long
-passage, these comparisons grow with the square of their number.  Texts move
-only if they are candidates.
+the shortest one: if two similar texts have nothing in common that it lacks, both are
+similar to it, too.  This settles thousands of near copies, or of short texts around
+one passage, with a few comparisons each.  Among the texts whose keys are not settled
+by that, all similar ones are found through their rarest shingles, so what the leader
+of a key is like never decides whether a pair is seen, and texts that only have a
+passage in common are not compared with each other.  Texts move only if they are
+candidates.
 
 Defined results: texts under five words are near duplicates only if all their
 words agree; texts without words (null, empty, signs only) form one class;
@@ -31,7 +32,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.corpus import read_table, sized, stored, text_batches, text_bytes, text_of, without
@@ -45,6 +46,8 @@ TABLES = 24
 LENGTH = 7
 SPREAD = 8
 SHORT = 14
+PARTNERS = 1000
+ROUNDING = 1e-9
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,40 +162,115 @@ def _compared(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame
     wanted = stored(pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct(), "candidate_ids")
     texts = stored(docs.select("doc_id", F.lower(text_of("text")).alias("text")).join(sized(wanted), "doc_id"),
                    "candidate_texts")
-    both = pairs.join(texts.select(F.col("doc_id").alias("u"), F.col("text").alias("text_u")), "u") \
-        .join(texts.select(F.col("doc_id").alias("v"), F.col("text").alias("text_v")), "v")
+    # A text with very many partners is sent out once for every PARTNERS of them.
+    parts = stored(pairs.groupBy("v").agg(F.ceil(F.count("*") / PARTNERS).cast("int").alias("parts")), "partner_counts")
+    second = texts.join(sized(parts), F.col("doc_id") == F.col("v")).select(
+        "v", F.col("text").alias("text_v"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    both = pairs.join(sized(parts), "v").withColumn("part", F.pmod(F.xxhash64("u"), F.col("parts")).cast("int")) \
+        .join(texts.select(F.col("doc_id").alias("u"), F.col("text").alias("text_u")), "u").join(second, ["v", "part"])
     return stored(_linked(both, similarity), "near_links")
 
 
 def links(docs: DataFrame, kept: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Verified links (u, v) between different texts; `kept` has the doc_id of one row of each text."""
     keys = stored(_keys(docs, similarity).join(kept, "doc_id").select(F.explode("keys").alias("key"), "doc_id", "size"), "order_keys")
-    leaders = stored(keys.groupBy("key").agg(F.min_by("doc_id", F.xxhash64("doc_id", "key")).alias("leader"),
-                                             F.count("*").alias("n")).where("n > 1").drop("n"), "key_leaders")
+    leaders = stored(keys.groupBy("key").agg(F.min(F.struct("size", "doc_id")).alias("first"), F.count("*").alias("n"))
+                     .where("n > 1").select("key", F.col("first.doc_id").alias("leader")), "key_leaders")
     members = stored(keys.join(leaders, "key"), "key_members")
-    pairs = stored(members.where("doc_id <> leader")
-                   .select(F.least("doc_id", "leader").alias("u"), F.greatest("doc_id", "leader").alias("v")).distinct(),
-                   "candidate_pairs")
+    pairs = stored(members.where("doc_id <> leader").select(F.col("doc_id").alias("u"), F.col("leader").alias("v")).distinct(), "candidate_pairs")
     near = _compared(docs, pairs, similarity)
-    return near.unionAll(_compared(docs, _unsettled(members, pairs, near, similarity), similarity))
+    members = _classed(members, near)
+    split = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("key")
+    unsettled = stored(members.join(split, "key").select("doc_id", "class").distinct(), "unsettled_texts")
+    rare = stored(_rarest_shingles(docs, unsettled, similarity), "rarest_shingles")
+    while True:
+        able = _able_to_link(rare, similarity)
+        # Most pairs of a large group connect texts that a few comparisons connect, too.
+        texts, pairs = able.agg(F.count("*"), F.sum(F.when(~F.col("in_main"), F.col("n")))).first()
+        last = (pairs or 0) <= texts
+        met = _with_others(able, similarity) if last else _with_leaders(able, similarity)
+        new = _compared(docs, stored(met.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct(), "unsettled_pairs"),
+                        similarity)
+        near = near.unionAll(new)
+        if last:
+            return near
+        if new.isEmpty():
+            return near.unionAll(_compared(docs, stored(_with_others(able, similarity).distinct(), "last_pairs"), similarity))
+        rare = _classed(rare.drop("class"), near)
+
+
+def _classed(rows: DataFrame, near: DataFrame) -> DataFrame:
+    """Add `class`, the texts that the links so far connect, by their smallest doc_id."""
+    classes = stored(connected_components(near), "link_classes")
+    return stored(rows.join(classes, F.col("doc_id") == F.col("node"), "left")
+                  .select(*rows.columns, F.coalesce("component", "doc_id").alias("class")), "classed_texts")
+
+
+def _in_common(size: str, other: str, similarity: float) -> Column:
+    """Shingles that similar texts of these sizes have in common at least."""
+    return (F.col(size) + F.col(other)) * (similarity / (1 + similarity)) - ROUNDING
+
+
+def _able_to_link(rare: DataFrame, similarity: float) -> DataFrame:
+    """The texts of each rare shingle that can be similar to one of another class, with the number `n` of all and
+    whether they are in the shingle's largest class."""
+    groups = rare.groupBy("shingle", "class").agg(F.count("*").alias("n"), F.min("size").alias("least")).groupBy("shingle").agg(
+        F.max_by("class", "n").alias("main"), F.sum("n").alias("n"), F.count("*").alias("classes"), F.min("least").alias("least"))
+    return stored(rare.join(groups.where("classes > 1"), "shingle").where(F.col("left") >= _in_common("size", "least", similarity))
+                  .select(*rare.columns, "n", (F.col("class") == F.col("main")).alias("in_main")), "meeting_shingles")
+
+
+def _possible(pairs: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of different classes whose first common shingle may be the one they meet by."""
+    return pairs.where("class_u <> class_v").where(F.least("left_u", "left_v") >= _in_common("size_u", "size_v", similarity)) \
+        .select(F.col("doc_id_u").alias("u"), F.col("doc_id_v").alias("v"))
+
+
+def _with_leaders(able: DataFrame, similarity: float) -> DataFrame:
+    """The texts outside a shingle's largest class with the text of that class that has the fewest rarer shingles.
+
+    Such a text is close to what all copies come from, so a copy that is similar to any is similar to it most likely.
+    """
+    text = ["doc_id", "class", "size", "left"]
+    leaders = able.where("in_main").groupBy("shingle").agg(F.max_by(F.struct(*text), F.struct(F.col("left") / F.col("size"), F.xxhash64("doc_id", "shingle"))).alias("l")) \
+        .select("shingle", *[F.col(f"l.{c}").alias(f"{c}_v") for c in text])
+    outside = able.where("NOT in_main").select("shingle", *[F.col(c).alias(f"{c}_u") for c in text])
+    return _possible(outside.join(leaders, "shingle"), similarity)
+
 
+def _with_others(able: DataFrame, similarity: float) -> DataFrame:
+    """The texts outside a shingle's largest class with all others."""
+    u, v = (able.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "class", "size", "left", "in_main")]) for side in "uv")
+    return _possible(u.where("NOT in_main_u").join(v, "shingle"), similarity)
 
-def _unsettled(members: DataFrame, pairs: DataFrame, near: DataFrame, similarity: float) -> DataFrame:
-    """Pairs that share a key, were not compared yet and are not connected by the links so far.
 
-    Texts whose lengths alone keep them under the similarity are left out.
+def _rarest_shingles(docs: DataFrame, wanted: DataFrame, similarity: float) -> DataFrame:
+    """(doc_id, class, size, shingle, left): the rarest shingles of each text that texts of other classes have, too.
+
+    With a text's n shingles in order of frequency, any text that is similar to it has
+    one of the first n - ceil(similarity * n) + 1.  Two texts whose first common
+    shingle is this one have at most the `left` shingles from there on in common, which
+    rules out texts that only share a passage.
     """
-    classes = stored(connected_components(near), "leader_classes")
-    members = stored(members.join(classes, F.col("doc_id") == F.col("node"), "left")
-                     .select("key", "doc_id", "size", F.coalesce("component", "doc_id").alias("class")), "classed_members")
-    split = stored(members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-                   .where("low <> high").select("key"), "split_keys")
-    open_members = stored(members.join(split, "key"), "open_members")
-    u, v = (open_members.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "size", "class")]) for side in "uv")
-    return stored(u.join(v, "key").where("doc_id_u < doc_id_v AND class_u <> class_v")
-                  .where(F.least("size_u", "size_v") >= similarity * F.greatest("size_u", "size_v"))
-                  .select(F.col("doc_id_u").alias("u"), F.col("doc_id_v").alias("v")).distinct()
-                  .join(pairs, ["u", "v"], "left_anti"), "unsettled_pairs")
+    def run(batches):
+        for batch in text_batches(batches):
+            found, ends = shingles(*text_bytes(batch.column("text")))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "class")), pa.ListArray.from_arrays(
+                pa.array(ends, pa.int32()), pa.array(found.view(np.int64)))], names=["doc_id", "class", "shingles"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = docs.select("doc_id", F.lower(text_of("text")).alias("text")).join(sized(wanted), "doc_id")
+    lists = stored(texts.mapInArrow(run, f"doc_id {kind}, class {kind}, shingles array<bigint>"), "unsettled_shingles")
+    single = lists.select("doc_id", "class", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    counts = stored(single.groupBy("shingle").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+                    .where("low <> high").select("shingle", "n"), "shared_shingles")
+    # Shingles of one class alone come first in the order and lead nowhere.
+    shared = single.join(sized(counts), "shingle").groupBy("doc_id", "class", "size") \
+        .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    first = F.size("shared") - F.ceil(similarity * F.col("size") - ROUNDING) + 1
+    return shared.select("doc_id", "class", "size", F.size("shared").alias("all"),
+                         F.posexplode(F.slice("shared", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))).alias("at", "s")) \
+        .select("doc_id", "class", "size", F.col("s.shingle").alias("shingle"), (F.col("all") - F.col("at")).alias("left"))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

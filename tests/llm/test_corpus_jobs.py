@@ -280,3 +280,28 @@ def test_documents_are_read_in_parallel_for_the_fit(spark, scratch):
     docs = spark.range(0, 40, 1, 4).selectExpr("id AS doc_id", "'some text' AS text").mapInArrow(read, "doc_id bigint, text string")
     toxicity.fit(docs, spark.range(40).selectExpr("id AS doc_id", "int(id % 2) AS toxic"))
     assert sorted(os.listdir(scratch)) == ["0", "1", "2", "3"]
+
+
+def test_classes_equal_a_comparison_of_all_pairs(spark):
+    """Copies with random edits, and different texts around one long passage, as boilerplate has it."""
+    rng = random.Random(21)
+    passage, base = prose(rng, 60), prose(rng, 150).split()
+    texts = [f"{prose(rng, rng.randint(1, 40))} {passage} {prose(rng, rng.randint(0, 5))}" for _ in range(150)]
+    for _ in range(100):
+        words = list(base)
+        for _ in range(rng.randint(0, 5)):
+            words[rng.randrange(len(words))] = prose(rng, 1)
+        texts.append(" ".join(words))
+    texts += [prose(rng, rng.randint(1, 12)) for _ in range(30)]
+    found, ends = near_dedup.shingles(*text_bytes(pa.array(texts)))
+    sets = [found[a:b] for a, b in zip(ends, ends[1:])]
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if near_dedup.aligned_similarity(sets[i], sets[j]) >= 0.8 and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(df).collect()}
+    assert [got[i] for i in range(len(texts))] == root
+    assert 100 < len(set(root)) < 200
