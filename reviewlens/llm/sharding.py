@@ -11,7 +11,8 @@ digest with k - 1 constants: no join, and a group with a third of all rows
 is as cheap as any other.  Slots number the rows of a shard through cells of
 bounded size, counted first and numbered in parallel.
 
-Defined results: a null text counts as an empty one; repeated rows each get a
+Defined results: shards are empty only if there are fewer different texts than
+shards, or the smallest capacity leaves no other cuts; a null text counts as an empty one; repeated rows each get a
 slot; an empty table gives an empty table; other columns are ignored.
 """
 
@@ -29,7 +30,7 @@ ROWS_PER_CELL = 100_000
 
 
 def _running_totals(groups: DataFrame) -> DataFrame:
-    """(digest, end): the summed sizes up to and with each group, in digest order.
+    """(digest, bytes, before, end): the summed sizes before and with each group, in digest order.
 
     The first four hex digits of the digest make 65,536 even cells; only their
     totals are added up in one place.
@@ -38,7 +39,8 @@ def _running_totals(groups: DataFrame) -> DataFrame:
     before = cells.groupBy("cell").agg(F.sum("bytes").alias("total")) \
         .withColumn("before", F.sum("total").over(Window.orderBy("cell")) - F.col("total")).drop("total")
     return cells.withColumn("inside", F.sum("bytes").over(Window.partitionBy("cell").orderBy("digest"))) \
-        .join(before, "cell").select("digest", "bytes", (F.col("before") + F.col("inside")).alias("end"))
+        .join(before, "cell").withColumn("end", F.col("before") + F.col("inside")) \
+        .select("digest", "bytes", (F.col("end") - F.col("bytes")).alias("before"), "end")
 
 
 class _Ends:
@@ -62,11 +64,12 @@ class _Ends:
         last = {r.mark: r.end for r in found}
         return [last.get(i, 0) for i in range(len(marks))]
 
-    def ceiling(self, mark: int) -> int:
-        """The first total that reaches the mark, 0 for a mark of 0 or less."""
-        if mark <= 0:
-            return 0
-        return self.totals.where(F.col("end").between(mark, mark + self.largest)).agg(F.min("end")).first()[0]
+    def ceiling(self, marks: list[int]) -> list[int]:
+        """For each mark the first total that reaches it, 0 for a mark of 0 or less; no mark is above the last total."""
+        below = self.floor([m - 1 for m in marks])
+        near = self.totals.where(F.col("before").isin(below)).select("before", "end").collect()
+        following = {r.before: r.end for r in near}
+        return [following[b] if m > 0 else 0 for m, b in zip(marks, below)]
 
 
 def _capacity(ends: _Ends, total: int, shards: int) -> int:
@@ -89,15 +92,46 @@ def _cuts(ends: _Ends, total: int, shards: int, capacity: int) -> list[int]:
     """Totals at which shards end: within the capacity, and as near to equal shares as it allows."""
     earliest = [total]  # from the right: a cut before this leaves more than the rest can hold
     for _ in range(shards - 1):
-        earliest.append(ends.ceiling(earliest[-1] - capacity))
+        earliest += ends.ceiling([earliest[-1] - capacity])
     cuts, base = [], 0
     for left in range(shards, 1, -1):
         share = base + -(-(total - base) // left)
         base = ends.floor([min(base + capacity, max(share, earliest[left - 1]))])[0]
         cuts.append(base)
+    least = min(end - begin for begin, end in zip([0, *cuts], [*cuts, total]))
+    if 2 * least < total // shards:
+        # A group above an even share has left some shards short.
+        return _fullest(ends, total, shards, capacity, earliest, least) or cuts
     return cuts
 
 
+def _fullest(ends: _Ends, total: int, shards: int, capacity: int, earliest: list[int], least: int) -> list[int] | None:
+    """Cuts within the capacity whose smallest shard is as large as possible, to about 1 / PROBES**2 of a share;
+    None if no shard can be larger than `least`."""
+    low, high, found = least + 1, total // shards, None
+    for _ in range(2):
+        if low > high:
+            break
+        tried = sorted({low + (high - low) * i // PROBES for i in range(PROBES + 1)})
+        latest = [[total] * len(tried)]  # from the right: a cut after this leaves too little for the rest
+        for _ in range(shards - 1):
+            latest.append(ends.floor([max(end - size, 0) for end, size in zip(latest[-1], tried)]))
+        base, able, cuts = [0] * len(tried), [True] * len(tried), []
+        for left in range(shards - 1, 0, -1):
+            first = ends.ceiling([min(max(b + size, earliest[left]), total) for b, size in zip(base, tried)])
+            able = [a and f <= min(b + capacity, end) for a, f, b, end in zip(able, first, base, latest[left])]
+            base = first
+            cuts.append(base)
+        good = [i for i, a in enumerate(able) if a]
+        if not good:
+            high = tried[0] - 1 if found else tried[min(1, len(tried) - 1)] - 1
+            continue
+        best = good[-1]
+        found = [c[best] for c in cuts]
+        low, high = tried[best] + 1, tried[min(best + 1, len(tried) - 1)] - 1
+    return found
+
+
 def even_shards(docs: DataFrame, shards: int) -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot) of every row; copies of a text share a shard."""
     text = text_of("text")
@@ -113,7 +147,8 @@ def even_shards(docs: DataFrame, shards: int) -> DataFrame:
         cuts = _cuts(ends, total, shards, _capacity(ends, total, shards))
         last = {r.end: r.digest for r in totals.where(F.col("end").isin(cuts)).collect()}
         for cut in cuts:
-            shard = shard + (F.col("digest") > last[cut]).cast("int")
+            # A shard that ends before the first group is empty.
+            shard = shard + ((F.col("digest") > last[cut]).cast("int") if cut else 1)
     return _with_slots(rows.withColumn("shard", shard), -(-n_rows // ROWS_PER_CELL))
 
 

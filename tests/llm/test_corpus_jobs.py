@@ -1,5 +1,6 @@
 """Corpus operators against brute force on small rows made up for these tests."""
 
+import functools
 import hashlib
 import os
 import random
@@ -305,3 +306,29 @@ def test_classes_equal_a_comparison_of_all_pairs(spark):
     got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(df).collect()}
     assert [got[i] for i in range(len(texts))] == root
     assert 100 < len(set(root)) < 200
+
+
+@pytest.mark.parametrize("sizes", [[5], [3, 1, 2, 2], [60_000] + [100] * 60, [40] * 7 + [9_000, 8_000], [0] * 9])
+def test_shards_of_few_and_of_giant_texts(spark, sizes):
+    rows = [(i, "x" * (n - 4) + f"{i:04d}" if n > 4 else "abc"[:n] + str(i)) for i, n in enumerate(sizes)]
+    got = sharding.even_shards(spark.createDataFrame(rows, "doc_id bigint, text string"), 8).collect()
+    filled = defaultdict(int)
+    for r in got:
+        filled[r.shard] += r.size
+    order = sorted(got, key=lambda r: hashlib.sha256(dict(rows)[r.doc_id].encode()).hexdigest())
+    assert [r.shard for r in order] == sorted(r.shard for r in got) and set(filled) <= set(range(8))
+    ends = np.cumsum([0] + [r.size for r in order])
+
+    def best(shards, begin, capacity):
+        """The largest smallest shard of all cuts within the capacity."""
+        if shards == 1:
+            size = int(ends[-1] - ends[begin])
+            return size if size <= capacity else -1
+        return max((min(int(ends[cut] - ends[begin]), rest) for cut in range(begin, len(ends)) if ends[cut] - ends[begin] <= capacity
+                    for rest in [memo(shards - 1, cut, capacity)] if rest >= 0), default=-1)
+
+    memo = functools.lru_cache(None)(best)
+    capacity = max(filled.values())
+    assert best(8, 0, capacity - 1) < 0
+    least = min(filled[s] for s in range(8))
+    assert least >= 0.9 * best(8, 0, capacity)
