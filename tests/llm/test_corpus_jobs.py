@@ -332,3 +332,16 @@ def test_shards_of_few_and_of_giant_texts(spark, sizes):
     assert best(8, 0, capacity - 1) < 0
     least = min(filled[s] for s in range(8))
     assert least >= 0.9 * best(8, 0, capacity)
+
+
+def test_benchmark_items_are_found_with_longer_names_and_as_lists(spark):
+    item = "On Monday the old baker Anton sold twelve warm loaves to Berta and then some rolls to Carl by the mill."
+    sums = "What is 12 + 7 * 3 - 4 + 18 / 6 + 5?"
+    names = "we saw Anna, Bert, Carl, Dora, Emil, Fritz, Gerd, Hanna, Ida and Karl"
+    bench = spark.createDataFrame([(1, item), (2, sums), (3, names)], "item_id bigint, text string")
+    rows = {10: item.replace("Anton", "Mary Ann").replace("Berta", "John Paul Lee"), 11: f"It says: {sums} Nothing else.",
+            12: "What is 13 + 8 * 2 - 9 + 11 / 4 + 7?", 13: "we saw Olaf, Paul, Rita, Sven, Tina, Udo, Vera, Willi, Xaver and Zita",
+            14: item.replace("warm loaves", "warm and fresh loaves"), 15: f"Then {names} there."}
+    found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(
+        spark.createDataFrame(list(rows.items()), "doc_id bigint, text string"), bench).collect()}
+    assert found == {(10, 1), (11, 2), (14, 1), (15, 3)}
