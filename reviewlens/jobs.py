@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from reviewlens.params import RunParams
 from reviewlens.plans import (aftermath, followup, funnels, lifecycle, logs, matches, relisting,
                               reports, score_checks, scoring, snapshots)
-from reviewlens.sources.tables import load_inputs, scan_partition_range, scratch_root, unique_name
+from reviewlens.sources.tables import (ensure_checkpoint_dir, load_inputs, scan_partition_range,
+                                       scratch_root, unique_name)
 
 DEFAULT = RunParams()
 
@@ -389,6 +390,38 @@ def publish_report_run(spark: SparkSession, data_dir: str, params: RunParams = D
     return publish.published_figures(spark, database, params.run_date)
 
 
+def _shop_activity(spark: SparkSession, data_dir: str):
+    from reviewlens.plans.activity import ShopActivity
+    ensure_checkpoint_dir(spark)
+    activity = ShopActivity(spark, _job_dir(spark, "shop_activity"))
+    activity.add_days(load_inputs(spark, data_dir).submissions)
+    return activity
+
+
+def rolling_active_shops(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Exact number of shops active in the seven days up to each day of the period, per channel."""
+    return _shop_activity(spark, data_dir).active_in_windows(params.start_day, params.end_day)
+
+
+def returning_shops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of shops active in one week that came back in each later week."""
+    return _shop_activity(spark, data_dir).returning_by_week()
+
+
+def resubmission_survival(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """How the share of rejected products not yet submitted again falls with waiting time."""
+    from reviewlens.plans import significance
+    inp = load_inputs(spark, data_dir)
+    return significance.resubmission_survival(_sequenced(inp, params), inp.mall_profile, params)
+
+
+def rejection_rate_tests(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Leaf categories whose rejection rate differs significantly from comparable products."""
+    from reviewlens.plans import significance
+    inp, life = _lifecycle(spark, data_dir, params)
+    return significance.rejection_rate_tests(life, inp.mall_profile, params)
+
+
 def approx_distinct_shops_by_day(spark: SparkSession, data_dir: str,
                                  params: RunParams = DEFAULT) -> DataFrame:
     from reviewlens.plans import approx
