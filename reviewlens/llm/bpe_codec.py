@@ -29,7 +29,7 @@ TOKENIZER = "byte_bpe_50k.json"
 
 @functools.lru_cache(maxsize=2)
 def encoder(definition: str) -> ByteBPE:
-    """One encoder for each tokenizer and Python worker."""
+    """One encoder for each tokenizer and Python process."""
     return ByteBPE(definition)
 
 
@@ -37,21 +37,24 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
-def _shared_definition(spark: SparkSession, tokenizer: str):
-    """The tokenizer file, read once on the driver; it has a few MB whatever the corpus."""
+def _shared_encoder(spark: SparkSession, tokenizer: str):
+    """The encoder, made once on the driver: a few MB of arrays whatever the corpus.
+
+    Reading the tokenizer file takes many times that, which every Python worker would hold.
+    """
     with open(tokenizer, encoding="utf-8") as f:
-        return spark.sparkContext.broadcast(f.read())
+        return spark.sparkContext.broadcast(encoder(f.read()))
 
 
 def encode(docs: DataFrame, tokenizer: str, ids_col: str = "token_ids") -> DataFrame:
     """Add the token ids of each text, as an array of int."""
-    definition = _shared_definition(docs.sparkSession, tokenizer)
+    shared = _shared_encoder(docs.sparkSession, tokenizer)
     docs = docs.drop(ids_col)
     schema = T.StructType([*docs.schema.fields, T.StructField(ids_col, T.ArrayType(T.IntegerType()))])
     work = docs.withColumn(ids_col, text_of("text"))
 
     def run(batches):
-        bpe = encoder(definition.value)
+        bpe = shared.value
         for batch in text_batches(batches, ids_col):
             ids, offsets = bpe.encode(*text_bytes(batch.column(ids_col)))
             yield _replaced(batch, ids_col, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32())))
@@ -62,14 +65,14 @@ def encode(docs: DataFrame, tokenizer: str, ids_col: str = "token_ids") -> DataF
 def decode(encoded: DataFrame, tokenizer: str, ids_col: str = "token_ids",
            text_col: str = "decoded") -> DataFrame:
     """Replace the ids of each row by the text they stand for; special tokens keep their strings."""
-    definition = _shared_definition(encoded.sparkSession, tokenizer)
+    shared = _shared_encoder(encoded.sparkSession, tokenizer)
     work = encoded.drop(text_col).withColumnRenamed(ids_col, text_col) \
         .withColumn(text_col, F.coalesce(F.col(text_col), F.array().cast("array<int>")))
     schema = T.StructType([T.StructField(text_col, T.StringType()) if f.name == text_col else f
                            for f in work.schema.fields])
 
     def run(batches):
-        bpe = encoder(definition.value)
+        bpe = shared.value
         for batch in batches:
             for part in _by_tokens(batch, text_col):
                 lists = part.column(text_col)
