@@ -422,6 +422,12 @@ def rejection_rate_tests(spark: SparkSession, data_dir: str, params: RunParams =
     return significance.rejection_rate_tests(life, inp.mall_profile, params)
 
 
+def review_shift_days(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Days on which a leaf category's first-time rejection rate changed level."""
+    from reviewlens.plans import shifts
+    return shifts.review_shift_days(_lifecycle(spark, data_dir, params)[1])
+
+
 def approx_distinct_shops_by_day(spark: SparkSession, data_dir: str,
                                  params: RunParams = DEFAULT) -> DataFrame:
     from reviewlens.plans import approx
