@@ -428,6 +428,12 @@ def review_shift_days(spark: SparkSession, data_dir: str, params: RunParams = DE
     return shifts.review_shift_days(_lifecycle(spark, data_dir, params)[1])
 
 
+def frequent_attempt_paths(spark: SparkSession, data_dir: str, params: RunParams = DEFAULT) -> DataFrame:
+    """Frequent sequences of changes and outcomes after a first rejection, and how many end in approval."""
+    from reviewlens.plans import paths
+    return paths.frequent_attempt_paths(_sequenced(load_inputs(spark, data_dir), params))
+
+
 def approx_distinct_shops_by_day(spark: SparkSession, data_dir: str,
                                  params: RunParams = DEFAULT) -> DataFrame:
     from reviewlens.plans import approx
