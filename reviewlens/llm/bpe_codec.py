@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.llm.byte_bpe import ByteBPE
-from reviewlens.llm.corpus import read_table, text_batches, text_bytes, text_of
+from reviewlens.llm.corpus import read_table, text_batches, text_bytes
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -51,15 +51,16 @@ def encode(docs: DataFrame, tokenizer: str, ids_col: str = "token_ids") -> DataF
     shared = _shared_encoder(docs.sparkSession, tokenizer)
     docs = docs.drop(ids_col)
     schema = T.StructType([*docs.schema.fields, T.StructField(ids_col, T.ArrayType(T.IntegerType()))])
-    work = docs.withColumn(ids_col, text_of("text"))
 
     def run(batches):
         bpe = shared.value
-        for batch in text_batches(batches, ids_col):
-            ids, offsets = bpe.encode(*text_bytes(batch.column(ids_col)))
-            yield _replaced(batch, ids_col, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32())))
+        for batch in text_batches(batches):
+            ids, offsets = bpe.encode(*text_bytes(batch.column("text").fill_null("")))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))],
+                names=[*batch.schema.names, ids_col])
 
-    return work.mapInArrow(run, schema)
+    return docs.mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, tokenizer: str, ids_col: str = "token_ids",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.sources.tables import scratch_root, unique_name
 
-TEXT_BYTES_AT_ONCE = 1_000_000
+TEXT_BYTES_AT_ONCE = 250_000
 BROADCAST_ROWS = 300_000
 
 
@@ -49,6 +49,8 @@ def text_batches(batches: Iterator[pa.RecordBatch], column: str = "text",
             end = max(begin + 1, int(ends.searchsorted(base + at_once, "right")))
             yield batch.slice(begin, end - begin)
             begin = end
+    # Workers live on between tasks; what they keep is missing elsewhere on the machine.
+    pa.default_memory_pool().release_unused()
 
 
 def _offsets(texts: pa.Array):
