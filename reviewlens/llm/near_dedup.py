@@ -65,7 +65,7 @@ def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     found, text = found[whole], text[whole]
     order = np.lexsort((found, text))
     same = (found[order][1:] == found[order][:-1]) & (text[order][1:] == text[order][:-1])
-    if same.any():
+    if len(found):
         index = np.arange(len(order))
         first = np.maximum.accumulate(np.where(np.concatenate(([True], ~same)), index, 0))
         number = np.empty(len(order), np.uint64)

@@ -345,3 +345,10 @@ def test_benchmark_items_are_found_with_longer_names_and_as_lists(spark):
     found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(
         spark.createDataFrame(list(rows.items()), "doc_id bigint, text string"), bench).collect()}
     assert found == {(10, 1), (11, 2), (14, 1), (15, 3)}
+
+
+def test_shingles_do_not_depend_on_the_other_texts_of_a_batch():
+    texts = ["one two three four five six seven", "la la la la la la la la", ""]
+    alone = [near_dedup.shingles(*text_bytes(pa.array([t])))[0].tolist() for t in texts]
+    found, ends = near_dedup.shingles(*text_bytes(pa.array(texts)))
+    assert [found[a:b].tolist() for a, b in zip(ends, ends[1:])] == alone
