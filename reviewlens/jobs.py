@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.params import RunParams
-from reviewlens.plans import (aftermath, followup, funnels, lifecycle, logs, matches, relisting,
+from reviewlens.params import RunParams, shift_day
+from reviewlens.plans import (aftermath, consistency, followup, funnels, lifecycle, logs, matches, relisting,
                               reports, score_checks, scoring, snapshots)
 from reviewlens.sources.tables import (ensure_checkpoint_dir, load_inputs, scan_partition_range,
                                        scratch_root, unique_name)
@@ -54,6 +54,22 @@ def review_funnel_report(spark: SparkSession, data_dir: str,
     return reports.review_funnel_report(life, inp.mall_profile, inp.goods_sales, params)
 
 
+def funnel_run_reconciliation(spark: SparkSession, data_dir: str,
+                              params: RunParams = DEFAULT) -> DataFrame:
+    """Why the review funnel of the run date differs from that of the day before."""
+    inp = load_inputs(spark, data_dir)
+    before = params.with_(run_date=shift_day(params.run_date, -1))
+    return consistency.funnel_run_reconciliation(
+        lifecycle.lifecycle_of_all_shops(inp.submissions, params), inp.mall_flags, inp.mall_profile,
+        inp.goods_sales, before, params)
+
+
+def inconsistent_review_decisions(spark: SparkSession, data_dir: str,
+                                  params: RunParams = DEFAULT) -> DataFrame:
+    """Listings with one title and category that were approved here and rejected there."""
+    return consistency.inconsistent_review_decisions(_lifecycle(spark, data_dir, params)[1])
+
+
 def resubmission_report(spark: SparkSession, data_dir: str,
                         params: RunParams = DEFAULT) -> DataFrame:
     return reports.resubmission_report(_lifecycle(spark, data_dir, params)[1])
@@ -532,6 +548,17 @@ def stream_pending_backlog(spark: SparkSession, data_dir: str,
                           "channel string, open_cnt bigint, oldest_sbmt_time bigint", sj.BACKLOG_KEY)
 
 
+def stream_unanswered_rejections(spark: SparkSession, data_dir: str,
+                                 params: RunParams = DEFAULT) -> DataFrame:
+    """Rejections whose product was not submitted again within three days."""
+    from reviewlens.streaming import jobs as sj
+    rejections = _stream_to_end(
+        spark, data_dir, "stream_unanswered", sj.start_unanswered_rejections,
+        "submission_id bigint, mall_id bigint, goods_id bigint, rejected_at bigint, last_day string, "
+        "answered boolean", sj.REJECTION_KEY)
+    return sj.unanswered_rejections(rejections)
+
+
 def category_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested leaf category of each held-out submission, from its title alone."""
     inp = load_inputs(spark, data_dir)

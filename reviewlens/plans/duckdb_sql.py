@@ -765,3 +765,16 @@ runs AS (
 )
 SELECT goods_id, mall_id, cate_id, is_avlb_buy, min(pt) AS valid_from, max(pt) AS valid_to
 FROM runs GROUP BY goods_id, mall_id, cate_id, is_avlb_buy, run"""
+
+STREAM_UNANSWERED_REJECTIONS = """
+WITH log AS (
+  SELECT DISTINCT submission_id, mall_id, goods_id, check_status, sbmt_time, checked_time FROM submissions
+)
+SELECT submission_id, mall_id, goods_id, checked_time AS rejected_at,
+       CAST(CAST(make_timestamp(checked_time * 1000000) AS DATE) + 2 AS VARCHAR) AS last_day
+FROM log r
+WHERE check_status = 3 AND checked_time IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM log a
+  WHERE a.goods_id = r.goods_id AND a.submission_id <> r.submission_id AND a.sbmt_time > r.checked_time
+    AND CAST(make_timestamp(a.sbmt_time * 1000000) AS DATE)
+        <= CAST(make_timestamp(r.checked_time * 1000000) AS DATE) + 2)"""

@@ -120,10 +120,15 @@ def lifecycle_from_inputs(submissions: DataFrame, mall_flags: DataFrame,
     the aggregate, which keeps the aggregate on numbers when a report needs
     no text column.
     """
+    return exclude_keys(lifecycle_of_all_shops(submissions, params),
+                        excluded_shops(mall_flags, params.run_date), ["mall_id"])
+
+
+def lifecycle_of_all_shops(submissions: DataFrame, params: RunParams) -> DataFrame:
+    """product_lifecycle of the period with excluded shops still in it."""
     log = scan_partition_range(submissions, params.start_day, params.end_day)
     collapsed = collapse_attempts(rank_attempts(log), F.col("src"))
-    life = collapsed.withColumn("fst_channel", channel_of("fst_channel")).select(*LIFECYCLE_COLUMNS)
-    return exclude_keys(life, excluded_shops(mall_flags, params.run_date), ["mall_id"])
+    return collapsed.withColumn("fst_channel", channel_of("fst_channel")).select(*LIFECYCLE_COLUMNS)
 
 
 # Predicates on lifecycle rows.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens import schemas
-from reviewlens.functions.expressions import channel_of, epoch_day, epoch_hour_text
+from reviewlens.functions.expressions import channel_of, epoch_day, epoch_hour_text, epoch_unix_day
 from reviewlens.sources.tables import is_file
 from reviewlens.streaming.sinks import KeyedTable
 
@@ -26,6 +26,7 @@ PRODUCT_KEY = ["goods_id"]
 HOURLY_KEY = ["window_start", "channel", "status"]
 ALERT_KEY = ["mall_id", "day"]
 BACKLOG_KEY = ["channel"]
+REJECTION_KEY = ["submission_id"]
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -129,6 +130,38 @@ def pending_backlog(stream: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("open_cnt"), F.min("sbmt_time").alias("oldest_sbmt_time"))
 
 
+def answered_rejections(stream: DataFrame, days: int = 3) -> DataFrame:
+    """Every rejection, and whether its product was submitted again in time.
+
+    In time means later than the review, and on its UTC date or one of the
+    days - 1 dates after it.  The state holds four numbers for each attempt of a
+    product, so an answer counts however late it lands, or if it lands before
+    the rejection; copies of a submission are equal and fall together.
+    """
+    attempt = F.struct("submission_id", "mall_id", "sbmt_time",
+                       F.when(F.col("check_status") == 3, F.col("checked_time")).alias("rejected_at"))
+    products = stream.groupBy("goods_id").agg(F.collect_set(attempt).alias("attempts"))
+    rejections = products.select("goods_id", "attempts", F.explode(
+        F.filter("attempts", lambda a: a["rejected_at"].isNotNull())).alias("r"))
+    last_day = epoch_unix_day("r.rejected_at") + (days - 1)
+    answered = F.exists("attempts", lambda a: F.coalesce(
+        (a["submission_id"] != F.col("r.submission_id")) & (a["sbmt_time"] > F.col("r.rejected_at"))
+        & (epoch_unix_day(a["sbmt_time"]) <= last_day), F.lit(False)))
+    return rejections.select("r.submission_id", "r.mall_id", "goods_id", "r.rejected_at",
+                             F.date_from_unix_date(last_day).cast("string").alias("last_day"),
+                             answered.alias("answered"))
+
+
+def unanswered_rejections(rejections: DataFrame, today: str | None = None) -> DataFrame:
+    """The report from the table that start_unanswered_rejections keeps.
+
+    A rejection appears on the day after its last_day and goes again if an
+    answer lands late.  Without `today` all days count as over.
+    """
+    due = F.lit(True) if today is None else F.col("last_day") < today
+    return rejections.where(~F.col("answered") & due).drop("answered")
+
+
 def start_product_lifecycle(stream: DataFrame, out_path: str, checkpoint: str,
                             once: bool = True) -> StreamingQuery:
     spark = stream.sparkSession
@@ -165,3 +198,10 @@ def start_pending_backlog(stream: DataFrame, out_path: str, checkpoint: str,
     spark = stream.sparkSession
     return _start_keyed(pending_backlog(stream), KeyedTable(spark, out_path, BACKLOG_KEY),
                         checkpoint, once)
+
+
+def start_unanswered_rejections(stream: DataFrame, out_path: str, checkpoint: str,
+                                once: bool = True) -> StreamingQuery:
+    """Keep a table of rejections current; read it through unanswered_rejections."""
+    table = KeyedTable(stream.sparkSession, out_path, REJECTION_KEY)
+    return _start_keyed(answered_rejections(stream), table, checkpoint, once)

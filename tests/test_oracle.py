@@ -64,6 +64,7 @@ CASES = {
     "stream_hourly_review_counts": duckdb_sql.STREAM_HOURLY_REVIEW_COUNTS,
     "stream_shop_rejection_alerts": duckdb_sql.STREAM_SHOP_REJECTION_ALERTS,
     "stream_pending_backlog": duckdb_sql.STREAM_PENDING_BACKLOG,
+    "stream_unanswered_rejections": duckdb_sql.STREAM_UNANSWERED_REJECTIONS,
 }
 
 
