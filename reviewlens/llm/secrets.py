@@ -27,6 +27,8 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -104,10 +106,12 @@ def find_spans(text: str) -> list[tuple[int, int, int, str, float, int]]:
     found = [(m.start(), 0, m.end(), "", 1.0, 0) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end(), "", 1.0, 0) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end(), "", 1.0, 0) for m in HEX.finditer(text)]
-    known = list(found)
+    known = sorted((start, end) for start, _, end, *_ in found)
+    starts, reach = [start for start, _ in known], list(accumulate((end for _, end in known), max))
     for m in LONG.finditer(text):
         encoding = encoding_of(m[0])
-        if encoding and not any(a <= m.start() and m.end() <= b for a, _, b, *_ in known):
+        before = bisect_right(starts, m.start())
+        if encoding and not (before and reach[before - 1] >= m.end()):
             found.append((m.start(), 3, m.end(), f"{encoding}:{int(2 * math.log2(len(m[0])))}", randomness(m[0], encoding),
                           _digest(m[0])))
     return sorted(found)

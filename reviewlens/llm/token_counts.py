@@ -6,9 +6,10 @@ document of each content that is missing, appends those counts to the cache
 and joins them to all documents.  A new tokenizer file has another digest and
 so never meets counts of an old one.
 
-The text moves once, to meet the list of documents to encode; that list has at
-most one row for each distinct content, so thousands of copies cost one
-encoding and no hot partition.  All later steps carry digests only.
+The list of documents to encode has at most one row for each distinct content,
+so thousands of copies cost one encoding and no hot partition.  Up to FEW_MISSES
+rows it is sent to the texts, which then stay where they are; a longer list meets
+them in a shuffle.  All later steps carry digests only.
 
 Defined results: null text counts as empty (0 bytes, 0 tokens); repeated rows
 come back as often as they came; an empty table gives an empty table; other
@@ -30,6 +31,7 @@ from reviewlens.llm.bpe_codec import default_tokenizer, encoder
 from reviewlens.llm.corpus import read_table, stored, text_batches, text_bytes, text_of
 from reviewlens.sources.tables import path_exists, scratch_root, unique_name
 
+FEW_MISSES = 20_000
 CACHE_SCHEMA = "content_sha256 string, tokenizer_sha256 string, n_tokens bigint"
 
 
@@ -73,7 +75,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     known = _read_cache(spark, cache, version)
     if known is not None:
         wanted = wanted.join(known, "content_sha256", "left_anti")
-    wanted = wanted.withColumnRenamed("content_sha256", "wanted_sha256").hint("shuffle_hash")
+    wanted = stored(wanted.withColumnRenamed("content_sha256", "wanted_sha256"), "content_to_encode")
+    wanted = wanted.hint("broadcast" if wanted.count() <= FEW_MISSES else "shuffle_hash")
 
     def run(batches):
         count = _counter(name, definition.value)
