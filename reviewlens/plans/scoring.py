@@ -5,10 +5,9 @@ fitting, so the scores they produce for those products are honest estimates
 of how the model does on new listings.
 
 - category_from_title is a multinomial naive Bayes over title tokens.  The
-  counts are one group-by over (token, category); scoring joins each
-  held-out row's tokens to the categories those tokens were seen with and
-  sums log-likelihoods per (row, category), and the categories no token
-  points to are covered exactly by a per-token-count best.
+  counts are one group-by over (token, category); scoring brings parts of the
+  held-out titles together with parts of the categories and keeps the best
+  category of each title.
 - first_rejection_risk and resubmission_propensity encode each categorical
   feature as its smoothed label log-odds (out-of-fold on the fitted rows)
   and fit a Spark ML logistic regression on those few dense columns, so the
@@ -20,6 +19,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -33,6 +34,11 @@ from reviewlens.plans.lifecycle import is_eligible, is_rejected
 from reviewlens.sources.tables import ensure_checkpoint_dir
 
 FOLDS = 5
+# Bounds on the memory of one group of titles and categories.
+TITLES_AT_ONCE = 100_000
+COUNTS_AT_ONCE = 2_000_000
+SCORES_AT_ONCE = 4_000_000
+ROUNDING = 1e-9
 
 
 def held_out_products(buckets: int = 5) -> Column:
@@ -58,12 +64,13 @@ def filed_and_suggested(submissions: DataFrame, held_out: Column,
         log(count(t, c) + alpha) - log(alpha)
 
     with unseen(c) = log(alpha) - log(tokens(c) + alpha * |vocabulary|).  The
-    last sum only has terms for (token, category) pairs that occur, so it is
-    a join of the row's tokens with the counts.  Every term of that sum is
-    positive, so the best category is either the best evidenced one or the
-    best of `log docs(c) + k * unseen(c)` over all categories, which depends
-    on k alone and is one small aggregate per distinct k.  The argmax is
-    therefore exact over all categories; ties go to the smallest cate_id.
+    last sum only has terms for (token, category) pairs that occur.  The
+    prediction depends on the title alone, so each distinct title is scored
+    once.  Common words occur in nearly all categories, so a join of titles
+    with categories would store a row for almost every pair; instead, part of
+    the titles meets part of the categories in one group, and only the best
+    category of each title leaves it.  The argmax is exact over all
+    categories; ties go to the smallest cate_id.
 
     held_out may use submission_id, goods_id, cate_id and goods_name; labels
     of the rows it selects are never read for fitting.
@@ -82,67 +89,76 @@ def filed_and_suggested(submissions: DataFrame, held_out: Column,
     token_counts = (fit.select("cate_id", F.explode(title_tokens(F.col("goods_name"))).alias("token"))
                     .groupBy("token", "cate_id").agg(F.count(F.lit(1)).alias("c"))
                     .checkpoint(eager=True))
-    vocabulary = token_counts.select("token").distinct()
+    # Tokens get numbers, fixed by the checkpoint, which are compared faster than text.
+    vocabulary = (token_counts.select("token").distinct()
+                  .withColumn("word", F.monotonically_increasing_id())
+                  .checkpoint(eager=True))
     v = vocabulary.count()
+    evidence = (token_counts.join(vocabulary, "token").groupBy("cate_id")
+                .agg(F.sum("c").alias("tokens"), F.collect_list(F.struct(
+                    "word", (F.log(F.col("c") + F.lit(alpha)) - F.lit(math.log(alpha))).alias("gain"))).alias("seen")))
+    unseen = F.lit(math.log(alpha)) - F.log(F.coalesce(F.col("tokens"), F.lit(0)) + F.lit(alpha * v))
     categories = (fit.groupBy("cate_id").agg(F.count(F.lit(1)).alias("docs"))
-                  .join(token_counts.groupBy("cate_id").agg(F.sum("c").alias("tokens")),
-                        "cate_id", "left")
-                  .select("cate_id",
-                          F.log(F.col("docs")).alias("log_docs"),
-                          (F.lit(math.log(alpha))
-                           - F.log(F.coalesce(F.col("tokens"), F.lit(0)) + F.lit(alpha * v)))
-                          .alias("unseen")))
-
-    # The prediction depends on the title alone, so each distinct title is
-    # scored once, under a numeric id fixed by the checkpoint.  With the
-    # titles partitioned by that id, the per-(title, category) sums need no
-    # further shuffle whenever the token counts are small enough to broadcast.
+                  .join(evidence, "cate_id", "left")
+                  .select("cate_id", F.log(F.col("docs")).alias("log_docs"),
+                          F.coalesce(unseen, F.lit(0.0)).alias("unseen"),
+                          F.coalesce(F.col("seen.word"), F.array().cast("array<bigint>")).alias("words"),
+                          F.coalesce(F.col("seen.gain"), F.array().cast("array<double>")).alias("gains")))
+
     test = rows.where(F.col("held_out")).select("submission_id", "goods_id", "cate_id", "goods_name")
     titles = (test.select("goods_name").distinct()
-              .withColumn("title_id", F.monotonically_increasing_id())
-              .repartition("title_id")
-              .checkpoint(eager=True))
-    test_tokens = (titles.select("title_id",
-                                 F.explode(F.array_distinct(title_tokens(F.col("goods_name"))))
-                                 .alias("token"))
-                   .join(vocabulary, "token", "left_semi"))
-    known = (titles
-             .join(test_tokens.groupBy("title_id").agg(F.count(F.lit(1)).alias("known")),
-                   "title_id", "left")
-             .select("title_id", "goods_name", F.coalesce(F.col("known"), F.lit(0)).alias("known"))
-             .checkpoint(eager=True))
-    k_max = known.agg(F.max("known")).first()[0] or 0
-
-    def best(score: Column) -> Column:
-        return F.max(F.struct(score.alias("score"), (-F.col("cate_id")).alias("neg")))
-
-    by_known = (categories
-                .select("cate_id", "log_docs", "unseen",
-                        F.explode(F.sequence(F.lit(0), F.lit(int(k_max)))).alias("known"))
-                .groupBy("known")
-                .agg(best(F.col("log_docs") + F.col("known") * F.col("unseen")).alias("prior_best")))
-    # A (title, category) pair scoring below the title's prior best can never
-    # win, so it is dropped before the argmax, which then sorts few rows.
-    floor = by_known.select("known", F.col("prior_best.score").alias("floor"))
-    evidenced = (test_tokens.join(token_counts, "token")
-                 .groupBy("title_id", "cate_id")
-                 .agg(F.sum(F.log(F.col("c") + F.lit(alpha)) - F.lit(math.log(alpha))).alias("gain"))
-                 .join(known.select("title_id", "known"), "title_id")
-                 .join(categories, "cate_id")
-                 .join(floor, "known")
-                 .withColumn("score", F.col("log_docs") + F.col("known") * F.col("unseen") + F.col("gain"))
-                 .where(F.col("score") >= F.col("floor"))
-                 .groupBy("title_id")
-                 .agg(best(F.col("score")).alias("evidenced")))
-    predicted = (known.join(by_known, "known", "left")
-                 .join(evidenced, "title_id", "left")
-                 .select("goods_name",
-                         (-F.greatest(F.col("evidenced"), F.col("prior_best")).getField("neg"))
-                         .cast("bigint").alias("predicted_cate_id")))
-    return test.join(predicted, "goods_name") \
+              .select("goods_name", F.explode_outer(F.array_distinct(title_tokens(F.col("goods_name")))).alias("token"))
+              .join(vocabulary, "token", "left")
+              .groupBy("goods_name").agg(F.sort_array(F.collect_list("word")).alias("words")))
+    title_parts = test.count() // TITLES_AT_ONCE + 1
+    category_parts = token_counts.count() // COUNTS_AT_ONCE + 1
+    parts = ["title_part", "category_part"]
+    best = (_met(titles, "goods_name", title_parts, category_parts, parts)
+            .cogroup(_met(categories, "cate_id", category_parts, title_parts, parts[::-1]))
+            .applyInPandas(_best_categories, "goods_name string, cate_id bigint, score double"))
+    predicted = best.groupBy("goods_name").agg(
+        F.max(F.struct("score", (-F.col("cate_id")).alias("neg"))).alias("best")) \
+        .select("goods_name", (-F.col("best.neg")).alias("predicted_cate_id"))
+    return test.join(predicted, "goods_name", "left") \
         .select("submission_id", "goods_id", "cate_id", "predicted_cate_id")
 
 
+def _met(df: DataFrame, key: str, own: int, others: int, parts: Sequence[str]):
+    """df in `own` parts by key, each of them once for every part of the other side."""
+    return (df.withColumn(parts[0], F.pmod(F.xxhash64(key), F.lit(own)))
+            .withColumn(parts[1], F.explode(F.sequence(F.lit(0), F.lit(others - 1)).cast("array<bigint>")))
+            .groupBy(*sorted(parts)))
+
+
+def _best_categories(titles: pd.DataFrame, categories: pd.DataFrame) -> pd.DataFrame:
+    """The best of the given categories for each title, a few titles at a time."""
+    categories = categories.sort_values("cate_id", ignore_index=True)
+    ids, log_docs, unseen = (categories[c].to_numpy() for c in ("cate_id", "log_docs", "unseen"))
+    if titles.empty or not len(ids):
+        return titles[["goods_name"]].head(0).assign(cate_id=0, score=0.0)
+    words, gains = (np.concatenate(categories[c].to_list()) for c in ("words", "gains"))
+    by_word = np.argsort(words, kind="stable")
+    owner = np.repeat(np.arange(len(ids)), categories["words"].map(len))[by_word]
+    words, gains = words[by_word], gains[by_word]
+    known = titles["words"].map(len).to_numpy()
+    step = max(1, SCORES_AT_ONCE // (len(ids) * max(1, known.max())))
+    found, scores = [], []
+    for start in range(0, len(titles), step):
+        k = known[start:start + step]
+        asked = np.concatenate(titles["words"].iloc[start:start + step].to_list())
+        first = np.searchsorted(words, asked, "left")
+        n = np.searchsorted(words, asked, "right") - first
+        pair = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+        cell = np.repeat(np.repeat(np.arange(len(k)), k) * len(ids), n) + owner[pair]
+        gain = np.bincount(cell, gains[pair], len(k) * len(ids)).reshape(len(k), len(ids))
+        score = log_docs + k[:, None] * unseen + gain
+        top = score.max(axis=1)
+        # Equal scores may differ in their last digits, by the order of their terms.
+        found.append(ids[(score >= top[:, None] - ROUNDING).argmax(axis=1)])
+        scores.append(top.round(9))
+    return pd.DataFrame({"goods_name": titles["goods_name"], "cate_id": np.concatenate(found), "score": np.concatenate(scores)})
+
+
 # ------------------------------------------------------------------- scoring
 
 def _fit_and_score(df: DataFrame, features: Sequence[str], label: str, fitted: str,

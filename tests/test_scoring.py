@@ -97,6 +97,15 @@ def test_category_from_title_matches_brute_force(spark):
     assert got[23] == 4
 
 
+def test_titles_and_categories_meet_in_parts(spark, monkeypatch):
+    """Parts of titles and categories give the same suggestions, and no row is made for each pair of them."""
+    monkeypatch.setattr(scoring, "TITLES_AT_ONCE", 3)
+    monkeypatch.setattr(scoring, "COUNTS_AT_ONCE", 10)
+    suggested = scoring.category_from_title(listings_frame(spark), scoring.held_out_products())
+    assert {r.submission_id: r.predicted_cate_id for r in suggested.collect()} == brute_force_categories(spark)
+    assert "FlatMapCoGroupsInPandas" in suggested._jdf.queryExecution().executedPlan().toString()
+
+
 def test_category_from_title_accuracy_on_held_out(spark, sf001):
     got = {r.submission_id: r.predicted_cate_id for r in jobs.category_from_title(spark, sf001).collect()}
     _, want = duck_rows(sf001, """
