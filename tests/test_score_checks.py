@@ -18,6 +18,11 @@ def test_confusion_counts_every_held_out_submission(spark):
         == Counter((r.cate_id, r.predicted_cate_id) for r in rows)
 
 
+def test_confusion_makes_no_row_for_each_title_and_category(spark):
+    counts = score_checks.category_confusion(scoring.filed_and_suggested(listings_frame(spark), scoring.held_out_products()))
+    assert "FlatMapCoGroupsInPandas" in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_deciles_are_even_and_rise_also_when_most_scores_are_equal(spark):
     scores = [(i, 0.5 if i % 3 else i / 1003, i % 2) for i in range(1003)]
     df = spark.createDataFrame(scores, "goods_id bigint, score double, event int").repartition(7)
