@@ -132,3 +132,13 @@ def test_rejection_rates_by_category(spark, data):
     got = {r.cate_id: list(r)[1:] for r in jobs.rejection_rate_tests(spark, data).collect()}
     assert set(got) == set(want) and all(got[c] == pytest.approx(want[c]) for c in want)
     assert all(r[4] >= r[3] for r in got.values())
+
+
+def test_shop_bitmaps_do_not_grow_with_gaps_between_ids(spark, scratch):
+    """300 shops made up for this test, a million ids apart; half of them appear on the second day only."""
+    store = ShopActivity(spark, scratch)
+    shops = spark.range(300).selectExpr("id * 1000003 AS mall_id", "0 AS src", "1635768000L AS sbmt_time", "IF(id < 150, '2021-11-01', '2021-11-02') AS pt")
+    for day in ("2021-11-01", "2021-11-02", "2021-11-02"):
+        store.add_days(shops.where(F.col("pt") == day))
+    assert spark.read.parquet(f"{scratch}/bitmaps").count() <= 32
+    assert {r.active_shops for r in store.active_in_windows("2021-11-01", "2021-11-03").collect()} == {300}
