@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from reviewlens.functions.expressions import SECONDS_PER_DAY, count_if
 from reviewlens.params import APPROVED, REJECTED
 
+ROWS_AT_ONCE = 1_000_000
+
 
 def catalog_on_sale_by_shop(goods_catalog: DataFrame) -> DataFrame:
     """Products and categories, all and on sale, per shop and snapshot day."""
@@ -20,28 +22,31 @@ def catalog_on_sale_by_shop(goods_catalog: DataFrame) -> DataFrame:
         F.count_distinct(F.when(on, F.col("cate_id"))).alias("on_sale_categories"))
 
 
-def _key_rows(df: DataFrame, table: str, key: str) -> DataFrame:
-    others = [c for c in df.columns if c not in (key, "pt")]
-    # Exact text of the other columns; nulls are kept as fields, so two NULLs compare equal.
-    value = F.to_json(F.struct(*others), {"ignoreNullFields": "false"})
-    return df.select(F.lit(table).alias("table_name"), "pt",
-                     F.col(key).cast("bigint").alias("key"), value.alias("value"))
+def _duplicate_counts(df: DataFrame, table: str, key: str) -> DataFrame:
+    """The report's rows for one table.
+
+    Nearly all keys differ, so aggregating before the shuffle would hold whole
+    files in memory and save nothing.  Rows go to parts of bounded size first.
+    """
+    others = F.struct(*[c for c in df.columns if c not in (key, "pt")])
+    parts = df.count() // ROWS_AT_ONCE + 1
+    # In the order of structs two nulls are equal and text is compared exactly.
+    per_key = df.select("pt", F.col(key).cast("bigint").alias("key"), others.alias("value")) \
+        .repartition(parts, "pt", "key").groupBy("pt", "key") \
+        .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("least"), F.max("value").alias("most"))
+    return per_key.groupBy(F.lit(table).alias("table_name"), "pt").agg(
+        F.sum("n").cast("bigint").alias("rows"), F.count("key").alias("keys"),
+        count_if(F.col("n") >= 2).alias("repeated_keys"),
+        count_if(F.col("least") != F.col("most")).alias("conflicting_keys"))
 
 
 def snapshot_duplicate_report(mall_flags: DataFrame, mall_profile: DataFrame,
                               goods_sales: DataFrame, goods_catalog: DataFrame) -> DataFrame:
     """Rows, keys, repeated keys and conflicting keys per snapshot table and day."""
-    rows = (_key_rows(mall_flags, "mall_flags", "mall_id")
-            .unionByName(_key_rows(mall_profile, "mall_profile", "mall_id"))
-            .unionByName(_key_rows(goods_sales, "goods_sales", "goods_id"))
-            .unionByName(_key_rows(goods_catalog, "goods_catalog", "goods_id")))
-    per_value = rows.groupBy("table_name", "pt", "key", "value").agg(F.count(F.lit(1)).alias("n"))
-    per_key = per_value.groupBy("table_name", "pt", "key").agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("variants"))
-    return per_key.groupBy("table_name", "pt").agg(
-        F.sum("n").cast("bigint").alias("rows"), F.count("key").alias("keys"),
-        count_if(F.col("n") >= 2).alias("repeated_keys"),
-        count_if(F.col("variants") >= 2).alias("conflicting_keys")).orderBy("table_name", "pt")
+    return _duplicate_counts(mall_flags, "mall_flags", "mall_id") \
+        .unionByName(_duplicate_counts(mall_profile, "mall_profile", "mall_id")) \
+        .unionByName(_duplicate_counts(goods_sales, "goods_sales", "goods_id")) \
+        .unionByName(_duplicate_counts(goods_catalog, "goods_catalog", "goods_id")).orderBy("table_name", "pt")
 
 
 def shop_states(mall_flags: DataFrame) -> DataFrame:

@@ -105,3 +105,10 @@ def test_shop_totals_split_the_heavy_shop(spark, sf0001):
     text = plan(jobs.shop_submission_totals(spark, sf0001))
     # The log is shuffled by (shop, product); only per-product partial rows are shuffled by shop.
     assert re.search(r"Exchange hashpartitioning\(mall_id#\d+L, goods_id#\d+L, \d+\), REPARTITION", text)
+
+
+def test_snapshot_rows_are_dealt_out_before_they_are_grouped(spark, sf0001):
+    """Grouping whole files before the shuffle would hold nearly every key of a file in memory."""
+    above_scans = plan(jobs.snapshot_duplicate_report(spark, sf0001)).split("FileScan")[:-1]
+    assert len(above_scans) == 4
+    assert all(text.rindex("Exchange") > text.rindex("Aggregate") for text in above_scans)
