@@ -13,7 +13,8 @@ under one folder:
   loses one merge at most and never shows half of one.
 
 A merge shuffles and writes the products of its day, whatever the size of the
-log and of the lifecycle; of the log it reads the columns of merged days.
+log and of the lifecycle; of the log it reads the columns of merged days, and
+a small bit filter drops the rows of nearly all other products as they are read.
 Excluded shops are left out on reading, so the store needs no rewrite when the
 flags change.  A store has one writer at a time.
 """
@@ -37,6 +38,8 @@ from reviewlens.plans.lifecycle import (
 from reviewlens.sources.tables import path_exists
 
 MERGES_SCHEMA = "pt string, version int"
+# Bits of the filter for one day's products: at most half a million words to broadcast.
+FILTER_BITS = 1 << 25
 
 
 class LifecycleStore:
@@ -87,8 +90,8 @@ class LifecycleStore:
         log = (self.spark.read.schema(_with_field(schemas.SUBMISSIONS, "landed", T.StringType()))
                .parquet(self.log_path)
                .where(F.col("landed").isin(sorted({day, *(d for d, _ in merges)}))))
-        touched = log.where(F.col("landed") == day).select("goods_id").distinct()
-        rows = log.join(touched, "goods_id", "left_semi").select(*cols)
+        touched = log.where(F.col("landed") == day).select("goods_id")
+        rows = _possible_rows(log, touched).join(touched, "goods_id", "left_semi").select(*cols)
         life = collapse_attempts(rank_attempts(rows), F.col("src")) \
             .withColumn("fst_channel", channel_of("fst_channel"))
         life.select(*LIFECYCLE_COLUMNS).write.mode("overwrite") \
@@ -117,5 +120,19 @@ class LifecycleStore:
                             excluded_shops(self.mall_flags, self.params.run_date), ["mall_id"])
 
 
+def _possible_rows(log: DataFrame, products: DataFrame) -> DataFrame:
+    """log without most rows of products other than the given ones, found without a shuffle of the log.
+
+    Each given product sets one of FILTER_BITS bits.  A row whose bit is not set
+    belongs to none of them; the few others that share a bit are left to the caller.
+    """
+    place = F.pmod(F.xxhash64("goods_id"), F.lit(FILTER_BITS))
+    marked = products.select(place.alias("_place")).groupBy(F.expr("_place div 64").alias("_word")) \
+        .agg(F.expr("bit_or(shiftleft(1L, cast(_place % 64 AS int)))").alias("_bits"))
+    return log.withColumn("_place", place).withColumn("_word", F.expr("_place div 64")) \
+        .join(F.broadcast(marked), "_word").where(F.getbit("_bits", F.col("_place") % 64) == 1) \
+        .drop("_place", "_word", "_bits")
+
+
 def _with_field(schema: T.StructType, name: str, kind: T.DataType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(name, kind)])

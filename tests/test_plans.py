@@ -112,3 +112,12 @@ def test_snapshot_rows_are_dealt_out_before_they_are_grouped(spark, sf0001):
     above_scans = plan(jobs.snapshot_duplicate_report(spark, sf0001)).split("FileScan")[:-1]
     assert len(above_scans) == 4
     assert all(text.rindex("Exchange") > text.rindex("Aggregate") for text in above_scans)
+
+
+def test_a_merge_filters_the_log_without_shuffling_it(spark):
+    from reviewlens.plans.upsert import _possible_rows
+    log = spark.range(200_000).selectExpr("id % 50000 AS goods_id", "id AS submission_id")
+    rows = _possible_rows(log, spark.range(100).withColumnRenamed("id", "goods_id"))
+    text = plan(rows)
+    assert "BroadcastHashJoin" in text and text.count("Exchange hashpartitioning") == 1  # that of the filter's words
+    assert rows.where("goods_id < 100").count() == 400 and rows.count() < 440 and rows.columns == log.columns
