@@ -1,15 +1,17 @@
 """Relisted products by similar titles, against comparing every pair of products."""
 
 import os
+import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reviewlens import jobs, schemas
 from reviewlens.functions.text import normalize_text
-from reviewlens.operators.similarity import similar_texts
+from reviewlens.operators.similarity import _agreements, _differences, character_pairs, similar_texts
 from reviewlens.params import RunParams
 from reviewlens.plans.matches import relisted_product_matches
 
@@ -81,3 +83,14 @@ def test_similar_texts_miss_no_pair(spark, texts, at_least):
 
     assert got == {(a, b) for a in texts for b in texts if grams(a) and grams(b) and len(a) % 2 == len(b) % 2
                    and len(grams(a) & grams(b)) >= at_least * len(grams(a) | grams(b)) - 1e-9}
+
+
+def test_texts_of_a_large_group_that_share_a_word_rarely_meet(spark):
+    """400 titles of two made-up words each, so that every title shares a word with 38 others."""
+    rng = random.Random(1)
+    first, second = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=10)) for _ in range(20)] for _ in range(2)]
+    titles = spark.createDataFrame([(f"{a} {b}",) for a in first for b in second], "t string")
+    hashes = F.transform(character_pairs(F.col("t")), lambda pair: F.xxhash64(pair))
+    keys = titles.select("t", F.explode(_agreements(hashes, _differences(F.size(hashes), 0.8))).alias("key"))
+    met = keys.join(keys.withColumnRenamed("t", "u"), "key").where("t < u").select("t", "u").distinct().count()
+    assert met < 0.02 * 400 * 399 / 2
