@@ -5,9 +5,9 @@ fitting, so the scores they produce for those products are honest estimates
 of how the model does on new listings.
 
 - category_from_title is a multinomial naive Bayes over title tokens.  The
-  counts are one group-by over (token, category); scoring brings parts of the
-  held-out titles together with parts of the categories and keeps the best
-  category of each title.
+  counts are one group-by over (token, category); scoring joins batches of the
+  held-out titles with packs of categories and keeps the best category of each
+  title.
 - first_rejection_risk and resubmission_propensity encode each categorical
   feature as its smoothed label log-odds (out-of-fold on the fitted rows)
   and fit a Spark ML logistic regression on those few dense columns, so the
@@ -17,7 +17,8 @@ of how the model does on new listings.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -34,11 +35,13 @@ from reviewlens.plans.lifecycle import is_eligible, is_rejected
 from reviewlens.sources.tables import ensure_checkpoint_dir
 
 FOLDS = 5
-# Bounds on the memory of one group of titles and categories.
+# Bounds on the memory of one batch of titles and one pack of categories.
 TITLES_AT_ONCE = 100_000
 COUNTS_AT_ONCE = 2_000_000
 SCORES_AT_ONCE = 4_000_000
 ROUNDING = 1e-9
+# Up to so many words (some 10 MB) go to every executor instead of shuffling the titles to them.
+WORDS_TO_BROADCAST = 200_000
 
 
 def held_out_products(buckets: int = 5) -> Column:
@@ -67,55 +70,43 @@ def filed_and_suggested(submissions: DataFrame, held_out: Column,
     last sum only has terms for (token, category) pairs that occur.  The
     prediction depends on the title alone, so each distinct title is scored
     once.  Common words occur in nearly all categories, so a join of titles
-    with categories would store a row for almost every pair; instead, part of
-    the titles meets part of the categories in one group, and only the best
-    category of each title leaves it.  The argmax is exact over all
-    categories; ties go to the smallest cate_id.
-
-    held_out may use submission_id, goods_id, cate_id and goods_name; labels
-    of the rows it selects are never read for fitting.
+    with categories would store a row for almost every pair; instead, a batch
+    of titles is one row, a pack of categories is another, and only the best
+    category of each title leaves their join.  That join reads both sides
+    where they are stored, so the disk it takes does not grow with titles
+    times categories.  The argmax is exact over all categories; ties go to the
+    smallest cate_id.
+
+    Rows of one submission_id are taken to be copies.  held_out may use
+    submission_id, goods_id, cate_id and goods_name; labels of the rows it
+    selects are never read for fitting.
     """
-    spark = submissions.sparkSession
-    ensure_checkpoint_dir(spark)
-    rows = (submissions
-            .where(F.col("cate_id").isNotNull() & F.col("goods_name").isNotNull()
-                   & (F.col("goods_name") != ""))
-            .groupBy("submission_id")
-            .agg(F.min(F.struct("goods_id", "cate_id", "goods_name")).alias("r"))
-            .select("submission_id", "r.goods_id", "r.cate_id", "r.goods_name")
-            .withColumn("held_out", held_out)
-            .checkpoint(eager=True))
-    fit = rows.where(~F.col("held_out"))
-    token_counts = (fit.select("cate_id", F.explode(title_tokens(F.col("goods_name"))).alias("token"))
+    ensure_checkpoint_dir(submissions.sparkSession)
+    rows = submissions.where(F.col("cate_id").isNotNull() & F.col("goods_name").isNotNull()
+                             & (F.col("goods_name") != ""))
+    fit = _once(rows.where(~held_out), "cate_id", "goods_name")
+    # The null token, one for each submission, counts the submissions of a category.
+    tokens = F.concat(F.array(F.lit(None).cast("string")), title_tokens(F.col("goods_name")))
+    token_counts = (fit.select("cate_id", F.explode(tokens).alias("token"))
                     .groupBy("token", "cate_id").agg(F.count(F.lit(1)).alias("c"))
                     .checkpoint(eager=True))
     # Tokens get numbers, fixed by the checkpoint, which are compared faster than text.
-    vocabulary = (token_counts.select("token").distinct()
+    vocabulary = (token_counts.select("token").where(F.col("token").isNotNull()).distinct()
                   .withColumn("word", F.monotonically_increasing_id())
                   .checkpoint(eager=True))
     v = vocabulary.count()
-    evidence = (token_counts.join(vocabulary, "token").groupBy("cate_id")
-                .agg(F.sum("c").alias("tokens"), F.collect_list(F.struct(
-                    "word", (F.log(F.col("c") + F.lit(alpha)) - F.lit(math.log(alpha))).alias("gain"))).alias("seen")))
-    unseen = F.lit(math.log(alpha)) - F.log(F.coalesce(F.col("tokens"), F.lit(0)) + F.lit(alpha * v))
-    categories = (fit.groupBy("cate_id").agg(F.count(F.lit(1)).alias("docs"))
-                  .join(evidence, "cate_id", "left")
-                  .select("cate_id", F.log(F.col("docs")).alias("log_docs"),
-                          F.coalesce(unseen, F.lit(0.0)).alias("unseen"),
-                          F.coalesce(F.col("seen.word"), F.array().cast("array<bigint>")).alias("words"),
-                          F.coalesce(F.col("seen.gain"), F.array().cast("array<double>")).alias("gains")))
-
-    test = rows.where(F.col("held_out")).select("submission_id", "goods_id", "cate_id", "goods_name")
-    titles = (test.select("goods_name").distinct()
+    packs = _category_packs(token_counts, vocabulary, alpha, v)
+
+    test = _once(rows.where(held_out), "goods_id", "cate_id", "goods_name")
+    titles = (rows.where(held_out).select("goods_name").distinct()
               .select("goods_name", F.explode_outer(F.array_distinct(title_tokens(F.col("goods_name")))).alias("token"))
-              .join(vocabulary, "token", "left")
-              .groupBy("goods_name").agg(F.sort_array(F.collect_list("word")).alias("words")))
-    title_parts = test.count() // TITLES_AT_ONCE + 1
-    category_parts = token_counts.count() // COUNTS_AT_ONCE + 1
-    parts = ["title_part", "category_part"]
-    best = (_met(titles, "goods_name", title_parts, category_parts, parts)
-            .cogroup(_met(categories, "cate_id", category_parts, title_parts, parts[::-1]))
-            .applyInPandas(_best_categories, "goods_name string, cate_id bigint, score double"))
+              .join(F.broadcast(vocabulary) if v <= WORDS_TO_BROADCAST else vocabulary, "token", "left")
+              .groupBy("goods_name").agg(F.sort_array(F.collect_list("word")).alias("words"))
+              .mapInPandas(partial(_title_batches, size=TITLES_AT_ONCE),
+                           "titles array<string>, asked array<bigint>, known array<int>")
+              .checkpoint(eager=True))
+    best = (titles.join(packs.hint("shuffle_replicate_nl"))
+            .mapInPandas(_best_categories, "goods_name string, cate_id bigint, score double"))
     predicted = best.groupBy("goods_name").agg(
         F.max(F.struct("score", (-F.col("cate_id")).alias("neg"))).alias("best")) \
         .select("goods_name", (-F.col("best.neg")).alias("predicted_cate_id"))
@@ -123,40 +114,84 @@ def filed_and_suggested(submissions: DataFrame, held_out: Column,
         .select("submission_id", "goods_id", "cate_id", "predicted_cate_id")
 
 
-def _met(df: DataFrame, key: str, own: int, others: int, parts: Sequence[str]):
-    """df in `own` parts by key, each of them once for every part of the other side."""
-    return (df.withColumn(parts[0], F.pmod(F.xxhash64(key), F.lit(own)))
-            .withColumn(parts[1], F.explode(F.sequence(F.lit(0), F.lit(others - 1)).cast("array<bigint>")))
-            .groupBy(*sorted(parts)))
-
-
-def _best_categories(titles: pd.DataFrame, categories: pd.DataFrame) -> pd.DataFrame:
-    """The best of the given categories for each title, a few titles at a time."""
-    categories = categories.sort_values("cate_id", ignore_index=True)
-    ids, log_docs, unseen = (categories[c].to_numpy() for c in ("cate_id", "log_docs", "unseen"))
-    if titles.empty or not len(ids):
-        return titles[["goods_name"]].head(0).assign(cate_id=0, score=0.0)
-    words, gains = (np.concatenate(categories[c].to_list()) for c in ("words", "gains"))
-    by_word = np.argsort(words, kind="stable")
-    owner = np.repeat(np.arange(len(ids)), categories["words"].map(len))[by_word]
-    words, gains = words[by_word], gains[by_word]
-    known = titles["words"].map(len).to_numpy()
+def _once(rows: DataFrame, *columns: str) -> DataFrame:
+    """(submission_id, *columns) with repeated deliveries of a submission once."""
+    return (rows.groupBy("submission_id").agg(F.min(F.struct(*columns)).alias("r"))
+            .select("submission_id", *[f"r.{c}" for c in columns]))
+
+
+def _category_packs(token_counts: DataFrame, vocabulary: DataFrame, alpha: float, v: int) -> DataFrame:
+    """What scoring needs of the categories, about COUNTS_AT_ONCE token counts in a row.
+
+    Categories are in order of cate_id; words and gains hold those of the
+    first category, then of the second and so on, `seen` of them for each.
+    """
+    parts = token_counts.count() // COUNTS_AT_ONCE + 1
+    counted = F.col("token").isNotNull()
+    gain = F.log(F.col("c") + F.lit(alpha)) - F.lit(math.log(alpha))
+    unseen = F.lit(math.log(alpha)) - F.log(F.col("tokens") + F.lit(alpha * v))
+    return (token_counts.join(vocabulary, "token", "left").groupBy("cate_id")
+            .agg(F.sum(F.when(counted, 0).otherwise(F.col("c"))).alias("docs"),
+                 F.sum(F.when(counted, F.col("c")).otherwise(0)).alias("tokens"),
+                 F.collect_list(F.when(counted, F.struct("word", gain.alias("gain")))).alias("evidence"))
+            .groupBy(F.pmod(F.xxhash64("cate_id"), F.lit(parts)).alias("part"))
+            .agg(F.sort_array(F.collect_list(F.struct(
+                "cate_id", F.log(F.col("docs")).alias("log_docs"), F.coalesce(unseen, F.lit(0.0)).alias("unseen"),
+                F.col("evidence.word").alias("words"), F.col("evidence.gain").alias("gains")))).alias("pack"))
+            .select(F.col("pack.cate_id").alias("cate_ids"), "pack.log_docs", "pack.unseen",
+                    F.flatten("pack.words").alias("words"), F.flatten("pack.gains").alias("gains"),
+                    F.transform("pack.words", F.size).alias("seen"))
+            .checkpoint(eager=True)
+            .coalesce(parts))
+
+
+def _title_batches(frames: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """Rows of up to `size` titles, with the known words of all of them and how many each has."""
+    def batch(titles: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"titles": [titles["goods_name"].to_numpy()],
+                             "asked": [np.concatenate(titles["words"].to_list())],
+                             "known": [titles["words"].map(len).to_numpy("int32")]})
+
+    waiting = pd.DataFrame()
+    for frame in frames:
+        waiting = pd.concat([waiting, frame], ignore_index=True)
+        while len(waiting) >= size:
+            yield batch(waiting.iloc[:size])
+            waiting = waiting.iloc[size:]
+    if len(waiting):
+        yield batch(waiting)
+
+
+def _best_categories(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each batch of titles and pack of categories, the best category of each title."""
+    for frame in frames:
+        for met in frame.itertuples(index=False):
+            yield _best_of_pack(met)
+
+
+def _best_of_pack(met) -> pd.DataFrame:
+    """The best of the pack's categories for each title of the batch, a few titles at a time."""
+    ids, known = met.cate_ids, met.known
+    by_word = np.argsort(met.words, kind="stable")
+    owner = np.repeat(np.arange(len(ids)), met.seen)[by_word]
+    words, gains = met.words[by_word], met.gains[by_word]
+    ends = np.cumsum(known)
     step = max(1, SCORES_AT_ONCE // (len(ids) * max(1, known.max())))
     found, scores = [], []
-    for start in range(0, len(titles), step):
+    for start in range(0, len(known), step):
         k = known[start:start + step]
-        asked = np.concatenate(titles["words"].iloc[start:start + step].to_list())
+        asked = met.asked[ends[start] - k[0]:ends[start + len(k) - 1]]
         first = np.searchsorted(words, asked, "left")
         n = np.searchsorted(words, asked, "right") - first
         pair = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
         cell = np.repeat(np.repeat(np.arange(len(k)), k) * len(ids), n) + owner[pair]
         gain = np.bincount(cell, gains[pair], len(k) * len(ids)).reshape(len(k), len(ids))
-        score = log_docs + k[:, None] * unseen + gain
+        score = met.log_docs + k[:, None] * met.unseen + gain
         top = score.max(axis=1)
         # Equal scores may differ in their last digits, by the order of their terms.
         found.append(ids[(score >= top[:, None] - ROUNDING).argmax(axis=1)])
         scores.append(top.round(9))
-    return pd.DataFrame({"goods_name": titles["goods_name"], "cate_id": np.concatenate(found), "score": np.concatenate(scores)})
+    return pd.DataFrame({"goods_name": met.titles, "cate_id": np.concatenate(found), "score": np.concatenate(scores)})
 
 
 # ------------------------------------------------------------------- scoring

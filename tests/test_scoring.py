@@ -103,7 +103,37 @@ def test_titles_and_categories_meet_in_parts(spark, monkeypatch):
     monkeypatch.setattr(scoring, "COUNTS_AT_ONCE", 10)
     suggested = scoring.category_from_title(listings_frame(spark), scoring.held_out_products())
     assert {r.submission_id: r.predicted_cate_id for r in suggested.collect()} == brute_force_categories(spark)
-    assert "FlatMapCoGroupsInPandas" in suggested._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in suggested._jdf.queryExecution().executedPlan().toString()
+
+
+def test_titles_and_categories_are_not_copied_to_meet(spark, monkeypatch):
+    """Both sides are read where they are stored: no shuffle carries the categories to each batch of titles."""
+    monkeypatch.setattr(scoring, "TITLES_AT_ONCE", 3)
+    monkeypatch.setattr(scoring, "COUNTS_AT_ONCE", 10)
+    suggested = scoring.category_from_title(listings_frame(spark), scoring.held_out_products())
+    plan = suggested._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    top = next(i for i, line in enumerate(plan) if "CartesianProduct" in line)
+    below = next((i for i in range(top + 1, len(plan)) if depth[i] <= depth[top]), len(plan))
+    sides = "\n".join(plan[top + 1:below])
+    assert sides.count("Scan ExistingRDD") == 2
+    assert "Exchange" not in sides and "Generate" not in sides
+
+
+def test_long_vocabularies_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "WORDS_TO_BROADCAST", 0)
+    suggested = scoring.category_from_title(listings_frame(spark), scoring.held_out_products())
+    assert {r.submission_id: r.predicted_cate_id for r in suggested.collect()} == brute_force_categories(spark)
+
+
+def test_no_known_word_and_nothing_to_learn_from(spark):
+    listings = listings_frame(spark)
+    unknown = listings.where((F.col("submission_id") == 24) | (F.col("submission_id") < 20))
+    assert [r.predicted_cate_id for r in scoring.category_from_title(
+        unknown, scoring.held_out_products()).collect()] == [1]
+    alone = listings.where(F.col("submission_id") == 24)
+    assert [r.predicted_cate_id for r in scoring.category_from_title(
+        alone, scoring.held_out_products()).collect()] == [None]
 
 
 def test_category_from_title_accuracy_on_held_out(spark, sf001):
