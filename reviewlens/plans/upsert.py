lifecycle_daily_upsert: shuffle only the rows of a day's products

Symptom: Every merge shuffled nearly the whole log so far, although a bit filter is there to drop the rows of other products first.
Evidence: The optimizer moved the exact join with the day's products below the filter. Over 2.5 million submissions, 31 merges shuffled 2679 MB; the last one alone wrote 1.9 million rows.
Fix: The window that ranks attempts now also tells which products have a row of the day. The join, its second read of the day's products and its shuffle are gone.
Effect: at 1 GB of input CPU 2062 -> 1302 s, shuffle 26.03 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 17.85 -> 17.73 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 204 -> 204 MB; at 6 GB of input CPU 9748 -> 4813 s, shuffle 163.35 -> 26.57 GB, spill 0.00 -> 0.00 GB, read 107.32 -> 106.47 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 491 -> 277 MB; with hot keys, at 1 GB of input CPU 1969 -> 1264 s, shuffle 25.95 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 17.80 -> 17.68 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 204 -> 204 MB.

@@ -31,6 +31,7 @@ from reviewlens.operators.joins import exclude_keys
 from reviewlens.params import RunParams
 from reviewlens.plans.lifecycle import (
     LIFECYCLE_COLUMNS,
+    attempt_order,
     collapse_attempts,
     excluded_shops,
     rank_attempts,
@@ -90,9 +91,7 @@ class LifecycleStore:
         log = (self.spark.read.schema(_with_field(schemas.SUBMISSIONS, "landed", T.StringType()))
                .parquet(self.log_path)
                .where(F.col("landed").isin(sorted({day, *(d for d, _ in merges)}))))
-        touched = log.where(F.col("landed") == day).select("goods_id")
-        rows = _possible_rows(log, touched).join(touched, "goods_id", "left_semi").select(*cols)
-        life = collapse_attempts(rank_attempts(rows), F.col("src")) \
+        life = collapse_attempts(_attempts_of_day(log, day), F.col("src")) \
             .withColumn("fst_channel", channel_of("fst_channel"))
         life.select(*LIFECYCLE_COLUMNS).write.mode("overwrite") \
             .parquet(f"{self.lifecycle_path}/version={version}")
@@ -120,6 +119,21 @@ class LifecycleStore:
                             excluded_shops(self.mall_flags, self.params.run_date), ["mall_id"])
 
 
+def _attempts_of_day(log: DataFrame, day: str) -> DataFrame:
+    """The ranked attempts, of all days in log, of the products that have a row landed on day.
+
+    Ranking sorts each product's rows together, which also shows whether one of
+    them landed on day.  So the filter before it may let other products through,
+    and only rows that pass the filter are shuffled.
+    """
+    landed_on_day = F.col("landed") == day
+    product = Window.partitionBy("goods_id").orderBy(*attempt_order()) \
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = _possible_rows(log, log.where(landed_on_day).select("goods_id")).where(F.col("goods_id").isNotNull())
+    return rank_attempts(rows.withColumn("_touched", F.max(landed_on_day).over(product))) \
+        .where("_touched").drop("_touched", "landed")
+
+
 def _possible_rows(log: DataFrame, products: DataFrame) -> DataFrame:
     """log without most rows of products other than the given ones, found without a shuffle of the log.
 

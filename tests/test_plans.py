@@ -6,10 +6,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlens import RunParams, jobs, schemas
 from reviewlens.plans import lifecycle
 from reviewlens.sources.tables import read_table
+from tests import fixtures
 
 P = RunParams()
 
@@ -121,3 +123,11 @@ def test_a_merge_filters_the_log_without_shuffling_it(spark):
     text = plan(rows)
     assert "BroadcastHashJoin" in text and text.count("Exchange hashpartitioning") == 1  # that of the filter's words
     assert rows.where("goods_id < 100").count() == 400 and rows.count() < 440 and rows.columns == log.columns
+
+
+def test_a_merge_shuffles_only_rows_that_pass_the_filter(spark):
+    from reviewlens.plans.upsert import _attempts_of_day
+    log = spark.createDataFrame(fixtures.submissions_rows(), schemas.SUBMISSIONS).withColumn("landed", F.col("pt"))
+    text = plan(_attempts_of_day(log, "2021-11-02"))
+    shuffles = [line for line in text.splitlines() if "Exchange hashpartitioning(goods_id" in line]
+    assert len(shuffles) == 1 and text.index(shuffles[0]) < text.index("BroadcastHashJoin")

@@ -102,3 +102,18 @@ def test_published_figures_are_those_of_the_reports(spark, sf0001):
     assert got == pytest.approx(want) and len(got) > 100
     sample = spark.table(f"{database}.abandoned_sample_report")
     assert sample.count() == jobs.abandoned_sample_report(spark, sf0001).count()
+
+
+def test_a_merge_stores_the_products_of_its_day_only(spark, scratch, monkeypatch):
+    from reviewlens.plans import upsert
+    monkeypatch.setattr(upsert, "FILTER_BITS", 1)  # the filter lets all products through
+    first, second = "2021-11-01", "2021-11-02"
+    # id, mall, goods, name, cate, src, status, is_shop, created, submitted, checked, pt; made up for the test
+    log = [(1, 1, 10, "cup", 5, 0, 3, 0, 100, 100, 110, first), (2, 1, 11, None, None, 0, 2, 0, None, None, None, first),
+           (3, 1, None, "no id", 5, 0, 2, 0, 100, 100, 110, first), (4, 1, None, "no id", 5, 0, 2, 0, 300, 300, 310, second),
+           (5, 2, 10, "cup", 5, 1, 2, 0, 50, 50, 60, second), (5, 2, 10, "cup", 5, 1, 2, 0, 50, 50, 60, second)]
+    flags = spark.createDataFrame([], schemas.MALL_FLAGS)
+    store = upsert.LifecycleStore(spark, f"{scratch}/state", flags)
+    store.merge_days(spark.createDataFrame(log, schemas.SUBMISSIONS), [first, second])
+    versions = spark.read.parquet(store.lifecycle_path).select("version", "mall_id", "goods_id", "cnt").collect()
+    assert sorted(map(tuple, versions)) == [(1, 1, 10, 1), (1, 1, 11, 1), (2, 1, 10, 2), (2, 2, 10, 1)]
