publish_report_run: build the lifecycles once for all reports

Symptom: Every report of a run built the product lifecycles again from the staged log.
Evidence: Each of the six reports read the staged log, shuffled it and ran the same sorted aggregate. Over a 0.12 GB copy with 2.5 million submissions a run shuffled 615 MB and took 802 CPU seconds a GB.
Fix: A run also stages the lifecycles, on first use, and drops them with the staged log. All reports read them from there.
Effect: at 1 GB of input CPU 1444 -> 1066 s, shuffle 6.21 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 4.01 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5842 -> 3390 s, shuffle 38.02 -> 20.71 GB, spill 0.00 -> 0.00 GB, read 24.57 -> 25.35 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1605 -> 983 s, shuffle 6.56 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 4.10 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -1,9 +1,9 @@
 """One run of the reports over a single staged copy of the sequenced log.
 
-The sequenced log is the expensive step every report shares (a shuffle of
-the period's log by product).  A run stages it once as a dated table under
-the shared checkpoint folder, builds every report from that table, writes
-each report out, and drops the staged table after the last one.
+The sequenced log and the lifecycles built from it are the expensive steps the
+reports share (each a shuffle of the period's log).  A run stages them once as
+dated tables under the shared checkpoint folder, builds every report from those
+tables, writes each report out, and drops the staged tables after the last one.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ class ReportRun:
         self.inputs = inputs
         self.params = params
         self.staged = StagedTable(spark, "sequenced_submissions", params.run_tag)
+        self.staged_lifecycle = StagedTable(spark, "staged_lifecycle", params.run_tag)
         self._seq: DataFrame | None = None
+        self._life: DataFrame | None = None
 
     def __enter__(self) -> "ReportRun":
         seq = lifecycle.sequenced_submissions(self.inputs.submissions, self.inputs.mall_flags,
@@ -37,6 +39,7 @@ class ReportRun:
 
     def __exit__(self, *exc) -> None:
         self.staged.drop()
+        self.staged_lifecycle.drop()
 
     @property
     def sequenced(self) -> DataFrame:
@@ -44,10 +47,13 @@ class ReportRun:
         return self._seq
 
     def lifecycle(self) -> DataFrame:
-        return lifecycle.product_lifecycle(self.sequenced)
+        """One row per shop and product, computed and staged by the first call."""
+        if self._life is None:
+            self._life = self.staged_lifecycle.stage(lifecycle.product_lifecycle(self.sequenced))
+        return self._life
 
     def reports(self) -> dict[str, DataFrame]:
-        """Every report of the run, each built from the staged table."""
+        """Every report of the run, each built from the staged tables."""
         p, inp, seq = self.params, self.inputs, self.sequenced
         life = self.lifecycle()
         anchors = lifecycle.abandonment_anchors(life, p.cohort_day)
@@ -76,6 +82,6 @@ class ReportRun:
 
 def run_reports(spark: SparkSession, data_dir: str, out_dir: str,
                 params: RunParams = RunParams()) -> list[str]:
-    """Stage the sequenced log once, write every report, drop the staged table."""
+    """Stage the sequenced log and lifecycles once, write every report, drop the staged tables."""
     with ReportRun(spark, load_inputs(spark, data_dir), params) as run:
         return run.write_all(out_dir)

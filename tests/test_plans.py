@@ -131,3 +131,15 @@ def test_a_merge_shuffles_only_rows_that_pass_the_filter(spark):
     text = plan(_attempts_of_day(log, "2021-11-02"))
     shuffles = [line for line in text.splitlines() if "Exchange hashpartitioning(goods_id" in line]
     assert len(shuffles) == 1 and text.index(shuffles[0]) < text.index("BroadcastHashJoin")
+
+
+def test_a_report_run_builds_lifecycles_once(spark):
+    from reviewlens.plans.report_run import ReportRun
+    from reviewlens.sources.tables import path_exists
+    with ReportRun(spark, fixtures.inputs(spark), P) as run:
+        reports, stored = run.reports(), run.staged_lifecycle.path
+        for name in ["review_funnel_report", "resubmission_report", "abandoned_sample_report", "category_gap_report"]:
+            text = plan(reports[name])
+            assert run.staged_lifecycle.table_name in text and run.staged.table_name not in text, name
+        assert path_exists(spark, stored)
+    assert not path_exists(spark, stored)
