@@ -24,20 +24,20 @@ LISTINGS = ["SAME_TITLE", "SAME_CATEGORY", "OTHER_LISTING"]
 
 
 def _in_common(title: str, category: str) -> Column:
-    """One (kind, value) for each kind of listing; a null title or category has none."""
+    """One row (kind, value) for each kind of listing, the kind being its place in LISTINGS; a null title or category has none."""
     values = [F.col(title), F.col(category).cast("string"), F.lit("")]
-    kinds = F.array(*[F.struct(F.lit(k).alias("kind"), v.alias("value")) for k, v in zip(LISTINGS, values)])
-    return F.explode(F.filter(kinds, lambda k: k["value"].isNotNull()))
+    kinds = F.array(*[F.struct(F.lit(k).alias("kind"), v.alias("value")) for k, v in enumerate(values)])
+    return F.inline(F.filter(kinds, lambda k: k["value"].isNotNull()))
 
 
 def latest_two_products(log: DataFrame) -> DataFrame:
-    """(mall_id, day, same, latest, other): per shop, day and thing in common, the latest
+    """(mall_id, day, kind, value, latest, other): per shop, day and thing in common, the latest
     submissions (time, goods_id) of two different products; other is null if there is one product."""
     listings = (log.where((F.col("is_shop") == 0) & F.col("mall_id").isNotNull() & F.col("sbmt_time").isNotNull())
                 .groupBy("mall_id", "goods_id", "goods_name", "cate_id", epoch_unix_day("sbmt_time").alias("day"))
                 .agg(F.max("sbmt_time").alias("time")))
-    group = ["mall_id", "day", "same"]
-    by_product = listings.select("*", _in_common("goods_name", "cate_id").alias("same")) \
+    group = ["mall_id", "day", "kind", "value"]
+    by_product = listings.select("mall_id", "day", "goods_id", "time", _in_common("goods_name", "cate_id")) \
         .groupBy(*group, "goods_id").agg(F.max("time").alias("time"))
     first_two = top_n_per_group(by_product, group, [F.col("time").desc(), F.col("goods_id")], 2, "place")
     submission = F.struct("time", "goods_id")
@@ -60,14 +60,13 @@ def rejection_aftermath(lifecycle: DataFrame, log: DataFrame, params: RunParams)
     asked = rejected.where((F.col("cnt") < 2) & F.col("mall_id").isNotNull() & F.col("checked").isNotNull()) \
         .select("mall_id", "goods_id", "checked", F.explode(F.sequence(first_day, first_day + params.followup_days - 1)).alias("day"),
                 "fst_goods_name", "fst_cate_id") \
-        .select("mall_id", "goods_id", "checked", "day", _in_common("fst_goods_name", "fst_cate_id").alias("same"))
+        .select("mall_id", "goods_id", "checked", "day", _in_common("fst_goods_name", "fst_cate_id"))
     two = latest_two_products(log)
     another = F.when(F.col("latest.goods_id") == F.col("goods_id"), F.col("other.time")).otherwise(F.col("latest.time"))
-    closest = F.min(F.array_position(F.array(*map(F.lit, LISTINGS)), F.col("same.kind")))
-    found = asked.join(two, ["mall_id", "day", "same"]).where(another > F.col("checked")) \
-        .groupBy("mall_id", "goods_id").agg(closest.cast("int").alias("closest"))
+    found = asked.join(two, ["mall_id", "day", "kind", "value"]).where(another > F.col("checked")) \
+        .groupBy("mall_id", "goods_id").agg(F.min("kind").alias("closest"))
     aftermath = F.when(F.col("cnt") >= 2, RESUBMITTED) \
-        .otherwise(F.coalesce(F.get(F.array(*map(F.lit, LISTINGS)), F.col("closest") - 1), F.lit(NO_LISTING)))
+        .otherwise(F.coalesce(F.get(F.array(*map(F.lit, LISTINGS)), F.col("closest")), F.lit(NO_LISTING)))
     counts = rejected.join(found, ["mall_id", "goods_id"], "left").groupBy("channel", aftermath.alias("aftermath")) \
         .agg(F.count("*").alias("products"))
     cube = cube_labeled(counts, ["channel", "aftermath"], [F.sum("products").alias("products")]).where(F.col("aftermath") != TOTAL)

@@ -143,3 +143,16 @@ def test_a_report_run_builds_lifecycles_once(spark):
             assert run.staged_lifecycle.table_name in text and run.staged.table_name not in text, name
         assert path_exists(spark, stored)
     assert not path_exists(spark, stored)
+
+
+def test_listings_in_common_are_grouped_by_plain_columns(spark):
+    from reviewlens.plans.aftermath import latest_two_products
+    # id, mall, goods, name, cate, src, status, is_shop, created, submitted, checked, pt; made up for the test
+    log = [(1, 1, 10, "cup", None, 0, 3, 0, 100, 100, 110, "1970-01-01"), (1, 1, 10, "cup", None, 0, 3, 0, 100, 100, 110, "1970-01-01"),
+           (2, 1, 11, None, 5, 0, 2, 0, 200, 200, 210, "1970-01-01"), (3, 1, 12, "cup", 5, 0, 2, 0, 200, 200, 210, "1970-01-01"),
+           (4, None, 13, "cup", 5, 0, 2, 0, 300, 300, 310, "1970-01-01"), (5, 1, 14, "cup", 5, 0, 2, 0, None, None, None, "1970-01-01")]
+    two = latest_two_products(spark.createDataFrame(log, schemas.SUBMISSIONS))
+    keys = ["mall_id", "day", "kind", "value"]
+    assert not any("struct" in kind for name, kind in two.dtypes if name in keys) and two.columns[:4] == keys
+    got = {(r.kind, r.value): (tuple(r.latest), r.other and tuple(r.other)) for r in two.collect()}
+    assert got == {(0, "cup"): ((200, 12), (100, 10)), (1, "5"): ((200, 11), (200, 12)), (2, ""): ((200, 11), (200, 12))}
